@@ -73,8 +73,7 @@ def _layout_values(sheet: str, family: str, entries: Column, value) -> Column:
     return F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
 
 
-def _dense_grid(sheet: str, family: str, entries: Column) -> Column:
-    values = _layout_values(sheet, family, entries, entry_float)
+def _dense_grid(sheet: str, family: str, values: Column) -> Column:
     grid = F.sequence(F.lit(0), F.lit(L.layout_size(sheet, family) - 1))
     return F.transform(
         grid,
@@ -87,11 +86,19 @@ def _dense_grid(sheet: str, family: str, entries: Column) -> Column:
 
 
 def balance_facts(documents: DataFrame, year: str | None = DEFAULT_YEAR) -> DataFrame:
-    """Dense balance facts with staging_id and family, from ``documents_with_family``."""
+    """Dense balance facts with staging_id and family, from ``documents_with_family``.
+
+    The map of layout cells is built in its own projection, once per document, before
+    the grid positions look their values up in it.
+    """
     entries = F.col("entries")
-    rows = documents.select(
+    with_values = documents.select(
+        "staging_id", "file_id", "family",
+        _per_family(BALANCE_SHEET, lambda s, f: _layout_values(s, f, entries, entry_float)).alias("values"),
+    )
+    rows = with_values.select(
         "staging_id", "file_id", "family",
-        F.explode(_per_family(BALANCE_SHEET, lambda s, f: _dense_grid(s, f, entries))).alias("r"),
+        F.explode(_per_family(BALANCE_SHEET, lambda s, f: _dense_grid(s, f, F.col("values")))).alias("r"),
     )
     return rows.select(
         "staging_id", "family",
@@ -161,7 +168,7 @@ def tariff_rows(documents: DataFrame) -> DataFrame:
         return p["k"].isNotNull() & p["k"].between(0, 32 * 40)
 
     values = F.map_from_entries(F.filter(pairs, in_form))
-    numbers = F.map_from_entries(F.filter(F.transform(
+    numbers_map = F.map_from_entries(F.filter(F.transform(
         entries,
         lambda e: F.struct(
             _tariff_index(address_row(e["cell"]), address_col(e["cell"])).alias("k"),
@@ -173,15 +180,16 @@ def tariff_rows(documents: DataFrame) -> DataFrame:
         for level in range(1, L.TARIFF_LEVELS + 1):
             row = level + row_offset
             fields = [
-                (F.try_element_at(values, F.lit(row * 32 + c)) if c is not None
+                (F.try_element_at(F.col("_values"), F.lit(row * 32 + c)) if c is not None
                  else F.lit(None).cast("string")).alias(name)
                 for name, c in columns.items()
             ]
-            volume = F.try_element_at(numbers, F.lit(row * 32 + columns["endverbraucher_wv"]))
+            volume = F.try_element_at(F.col("_numbers"), F.lit(row * 32 + columns["endverbraucher_wv"]))
             grid.append(F.struct(F.lit(f"{prefix}.{level}").alias("ckey"),
                                  F.lit(str(level)).alias("ebene"), *fields,
                                  volume.alias("endverbraucher_number")))
-    rows = documents.select("staging_id", "file_id", F.explode(F.array(*grid)).alias("r"))
+    with_maps = documents.select("staging_id", "file_id", values.alias("_values"), numbers_map.alias("_numbers"))
+    rows = with_maps.select("staging_id", "file_id", F.explode(F.array(*grid)).alias("r"))
     return rows.select(
         "staging_id",
         "r.ckey", "r.ebene", "r.ebene_titel", "r.endverbraucher_wv", "r.einspeiser",

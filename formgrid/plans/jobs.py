@@ -354,3 +354,97 @@ def non_numeric_form_cells(spark: SparkSession, root: str) -> DataFrame:
 def process_status(spark: SparkSession, root: str, failing=()) -> DataFrame:
     """Status and fact counts of every pending file (the plan, without writing)."""
     return P.plan(_documents(spark, root), _ledger(spark, root), failing)["status"]
+
+
+def _store(spark: SparkSession, name: str):
+    from formgrid.session import new_run_dir
+    from formgrid.sinks.store import Store
+    return Store(spark, new_run_dir(spark, name))
+
+
+def ingest_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every upload into a new store: ledger, staging, rejects and archive.
+
+    Returns one row per distinct upload with its outcome.
+    """
+    from formgrid.plans.pipeline import run_ingest
+    store = _store(spark, "ingest")
+    out = run_ingest(spark, read_table(spark, root, "bucket_objects"), store, "ingest-1",
+                     _ledger(spark, root), _documents(spark, root),
+                     archive_root=f"{store.root}/archive")
+    return out.select(*I.OUTCOME_COLUMNS)
+
+
+def process_files(spark: SparkSession, root: str) -> DataFrame:
+    """Process every pending file into the three fact tables of a new store."""
+    from formgrid.plans.pipeline import run_process
+    store = _store(spark, "process")
+    out = run_process(spark, store, "process-1", _ledger(spark, root), _documents(spark, root))
+    return out.select(*P.STATUS_COLUMNS)
+
+
+def update_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger as it stands after processing every pending file."""
+    from formgrid.plans.pipeline import ledger_state, run_process
+    store = _store(spark, "status")
+    ledger = _ledger(spark, root)
+    run_process(spark, store, "process-1", ledger, _documents(spark, root))
+    return ledger_state(store, ledger).select("file_id", "file_name", "hash", "energy", "file_events")
+
+
+def commit_per_file(spark: SparkSession, root: str, failing=()) -> DataFrame:
+    """Process pending files with ``failing`` ids made to fail; per file, its status and
+    the rows it has in the three committed targets afterwards."""
+    from formgrid.plans.pipeline import committed_fact_counts, run_process
+    store = _store(spark, "commit")
+    status = run_process(spark, store, "process-1", _ledger(spark, root), _documents(spark, root),
+                         failing=failing)
+    counts = committed_fact_counts(store)
+    return status.join(counts, "file_id", "left").select(
+        "file_id", "status", F.coalesce("facts", F.lit(0)).cast("long").alias("facts")
+    )
+
+
+# -- user lists ----------------------------------------------------------------
+
+def filter_contains(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """User-export rows whose first name contains a match of ``pattern``."""
+    from formgrid.operators.tabular import filter_contains as keep
+    return keep(_users(spark, root), "first_name", pattern)
+
+
+def sort_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All user-export rows by first name, code-point order, nulls last."""
+    from formgrid.operators.tabular import sort_rows as order
+    return order(_users(spark, root), "first_name", ["export_file", "line_no"])
+
+
+def rename_select(spark: SparkSession, root: str) -> DataFrame:
+    """User exports as one column field_name holding the first name."""
+    from formgrid.operators.tabular import rename_select as project
+    return project(_users(spark, root), "first_name", "field_name")
+
+
+def _load(spark: SparkSession, root: str, sort: bool, pattern: str):
+    from formgrid.plans import csv_load
+    from formgrid.session import new_run_dir
+    target = f"{new_run_dir(spark, 'load')}/{csv_load.DEFAULT_TARGET}"
+    result = csv_load.csv_filter_load(_users(spark, root), target, pattern, sort)
+    return result, csv_load.read_loaded(spark, target, sort)
+
+
+def csv_filter_load(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Append matching first names, unsorted, to a one-column table; returns its rows."""
+    return _load(spark, root, False, pattern)[1]
+
+
+def csv_filter_load_sorted(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Append matching first names, sorted, to a one-column table; returns its rows."""
+    return _load(spark, root, True, pattern)[1]
+
+
+def load_metrics(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Rows written by the user-list load and the target table."""
+    from formgrid.sinks.tables import metrics_frame
+    result, rows = _load(spark, root, False, pattern)
+    return metrics_frame(rows, result)

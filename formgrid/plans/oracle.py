@@ -93,7 +93,7 @@ FROM named
 
 MONTH_CELL_SQL = _UPLOADS + """
 SELECT object_key, uploaded_at, month(timezone('UTC', uploaded_at)) AS month,
-    chr(66 + month(timezone('UTC', uploaded_at))) || '11' AS month_cell
+    chr(CAST(66 + month(timezone('UTC', uploaded_at)) AS INTEGER)) || '11' AS month_cell
 FROM named
 """
 
@@ -195,7 +195,7 @@ balance_keys AS (
 ), balance AS (
     SELECT d.file_id AS file_data_id, '2024' AS "jähr", CAST(m AS VARCHAR) AS monat,
         CAST(k.key_num AS VARCHAR) AS key_data,
-        json_extract(d.json_data, '$."' || chr(64 + k.first_col + m - 1) || k.row_num || '"') AS v
+        json_extract(d.json_data, '$."' || chr(CAST(64 + k.first_col + m - 1 AS INTEGER)) || k.row_num || '"') AS v
     FROM balance_docs d JOIN balance_keys k USING (family), range(1, 13) t(m)
 )
 """

@@ -448,3 +448,51 @@ def load_metrics(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN)
     from formgrid.sinks.tables import metrics_frame
     result, rows = _load(spark, root, False, pattern)
     return metrics_frame(rows, result)
+
+
+# -- streams -------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str):
+    from formgrid.session import new_run_dir
+    from formgrid.sinks.store import Store
+    run = new_run_dir(spark, name)
+    return Store(spark, f"{run}/store"), f"{run}/progress"
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the bucket read as a stream (all available data, then stop); returns the
+    committed outcome of every upload."""
+    from formgrid.streaming.jobs import start_ingest_stream, stream_outcomes
+    store, progress = _stream_folders(spark, "ingest-stream")
+    query = start_ingest_stream(spark, f"{root}/bucket_objects.parquet", store, _ledger(spark, root),
+                                _documents(spark, root), progress,
+                                archive_root=f"{store.root}/archive")
+    query.awaitTermination()
+    return stream_outcomes(store)
+
+
+def process_pending(spark: SparkSession, root: str) -> DataFrame:
+    """Process pending ledger files read as a stream; returns each processed file's status."""
+    from formgrid.streaming.jobs import start_process_stream, stream_status
+    store, progress = _stream_folders(spark, "process-stream")
+    query = start_process_stream(spark, f"{root}/file_registry.parquet", store, _ledger(spark, root),
+                                 _documents(spark, root), progress)
+    query.awaitTermination()
+    return stream_status(store)
+
+
+def ingest_and_process(spark: SparkSession, root: str) -> DataFrame:
+    """New uploads end to end in one streaming job: ledger, staging, facts and archive.
+
+    Returns, per upload, its ingest outcome and (for ingested workbooks) the processing
+    status and fact counts of the file it became.
+    """
+    from formgrid.streaming.jobs import start_ingest_stream
+    store, progress = _stream_folders(spark, "end-to-end")
+    query = start_ingest_stream(spark, f"{root}/bucket_objects.parquet", store, _ledger(spark, root),
+                                _documents(spark, root), progress,
+                                archive_root=f"{store.root}/archive", then_process=True)
+    query.awaitTermination()
+    outcomes = store.read("outcomes").select("object_key", "uploaded_at", "outcome", "file_id")
+    status = store.read("process_status").select("file_id", "status", "bil_rows", "wechsel_rows", "tariff_rows")
+    return outcomes.join(status, "file_id", "left")

@@ -21,3 +21,17 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "
     if key_set.count() <= max_broadcast:
         return rows.join(F.broadcast(key_set), on, how)
     return rows.join(key_set, on, how)
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Give row-heavy work at least one task per core.
+
+    A table stored in few large files scans as few partitions, which would run a
+    per-row decode or explode in one or two tasks. In that case the rows are
+    hash-partitioned by ``keys`` (deterministic under task retries) over the session's
+    default parallelism; a scan that already yields enough partitions is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from formgrid.functions import address_col, address_row
 from formgrid.operators import layouts as L
+from formgrid.operators.joins import spread
 from formgrid.sources.ledger import layout_family
 from formgrid.sources.staged import (
     BALANCE_SHEET,
@@ -45,9 +46,9 @@ def documents_with_family(documents: DataFrame, ledger: DataFrame, sheet: str) -
 
     Documents without a ledger row are left out: they must not borrow a type.
     """
-    docs = documents.where(F.col("sheet_name") == sheet).select(
+    docs = spread(documents.where(F.col("sheet_name") == sheet).select(
         "staging_id", "file_id", "sheet_name", "json_data"
-    )
+    ), ["staging_id"])
     energy = ledger.select("file_id", "energy")
     return (
         docs.join(energy, "file_id")
@@ -119,9 +120,12 @@ def layout_cells(documents: DataFrame, sheet: str) -> DataFrame:
     cells = documents.select(
         "staging_id", "file_id", "family",
         F.explode("entries").alias("e"),
+    ).select(
+        "*",
+        address_row(F.col("e.cell")).alias("row"),
+        address_col(F.col("e.cell")).alias("col"),
     )
-    row = address_row(F.col("e.cell"))
-    col = address_col(F.col("e.cell"))
+    row, col = F.col("row"), F.col("col")
     index = _per_family(sheet, lambda s, f: L.position_index(s, f, row, col))
     with_index = cells.withColumn("layout_index", index).where(F.col("layout_index").isNotNull())
     key = _per_family(sheet, lambda s, f: L.key_of_index(s, f, F.col("layout_index")))

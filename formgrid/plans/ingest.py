@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.operators.ids import assign_ids, next_id
-from formgrid.operators.joins import filter_by_keys
+from formgrid.operators.joins import filter_by_keys, spread
 from formgrid.sources.bucket import UPLOAD_KEY, distinct_uploads, with_names
 from formgrid.sources.csvfile import csv_json, decode_csv
 from formgrid.sources.workbook import (
@@ -47,30 +47,16 @@ def prepared_uploads(raw: DataFrame) -> DataFrame:
     )
 
 
-def spread(uploads: DataFrame) -> DataFrame:
-    """Give decoding at least one task per core.
-
-    A bucket table stored in few large files scans as few partitions, which would
-    decode every file in one or two Python workers. In that case the uploads are
-    hash-partitioned by key (deterministic under task retries) over the session's
-    default parallelism; a scan that already yields enough partitions is left as it is.
-    """
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() >= cores:
-        return uploads
-    return uploads.repartition(cores, *UPLOAD_KEY)
-
-
 def decoded_workbooks(uploads: DataFrame) -> DataFrame:
     """Decoded non-empty workbook uploads, carrying the narrow upload columns."""
     books = uploads.where((F.col("route") == "workbook") & (F.col("size_bytes") > 0))
-    return decode_workbooks(spread(books), CARRY)
+    return decode_workbooks(spread(books, UPLOAD_KEY), CARRY)
 
 
 def decoded_csvs(uploads: DataFrame) -> DataFrame:
     """Decoded non-empty CSV uploads, carrying the narrow upload columns."""
     tables = uploads.where((F.col("route") == "csv") & (F.col("size_bytes") > 0))
-    return decode_csv(spread(tables), CARRY)
+    return decode_csv(spread(tables, UPLOAD_KEY), CARRY)
 
 
 def has_kept_cell(sheets: Column) -> Column:

@@ -344,7 +344,7 @@ def non_numeric_form_cells(spark: SparkSession, root: str) -> DataFrame:
         cells = reshape.layout_cells(docs, sheet)
         out.append(cells.where(F.col("value").isNull()).select(
             "file_id", F.lit(sheet).alias("sheet_name"), F.col("e.cell").alias("cell"),
-            F.col("e.text").alias("raw_value"),
+            F.col("e.decoded").alias("raw_value"),
         ))
     return out[0].unionByName(out[1])
 

@@ -32,11 +32,12 @@ CELL_COLUMNS = ["cell", "row", "col", "value_type", "text", "number", "raw"]
 
 
 def document_entries(json_data: Column) -> Column:
-    """Array of struct(cell, value_type, text, number, raw) for a sheet document.
+    """Array of struct(cell, decoded, raw) for a sheet document, in document order.
 
-    ``raw`` is the value's JSON token; ``text`` holds strings decoded and 'true' or
-    'false'; ``number`` holds JSON numbers. JSON nulls are left out. The array is null
-    when the text is not a JSON object of scalars.
+    ``raw`` is the value's JSON token and ``decoded`` its value as decoded text. The
+    array is null when the text is not a JSON object of scalars. Typed views of an
+    entry (``entry_type``, ``entry_text``, ``entry_number``, ``entry_float``) are plain
+    column expressions, usable on an exploded entry or inside a lambda.
     """
     decoded = F.from_json(json_data, "map<string,string>")
     tokens = F.regexp_extract_all(json_data, F.lit(_PAIR), F.lit(1))
@@ -45,26 +46,29 @@ def document_entries(json_data: Column) -> Column:
         F.map_values(decoded).alias("decoded"),
         tokens.alias("raw"),
     )
-
-    def typed(e: Column) -> Column:
-        first = F.substring(e["raw"], 1, 1)
-        value_type = (
-            F.when(first == '"', F.lit("string"))
-            .when(e["raw"].isin("true", "false"), F.lit("boolean"))
-            .when(e["raw"] == "null", F.lit(None).cast("string"))
-            .otherwise(F.lit("number"))
-        )
-        return F.struct(
-            e["cell"].alias("cell"),
-            value_type.alias("value_type"),
-            F.when(value_type.isin("string", "boolean"), e["decoded"]).alias("text"),
-            F.when(value_type == "number", e["raw"].try_cast("double")).alias("number"),
-            e["raw"].alias("raw"),
-        )
-
-    entries = F.filter(F.transform(zipped, typed), lambda e: e["value_type"].isNotNull())
     aligned = decoded.isNotNull() & (F.size(F.map_keys(decoded)) == F.size(tokens))
-    return F.when(aligned, entries)
+    return F.when(aligned, zipped)
+
+
+def entry_type(e: Column) -> Column:
+    """'string', 'number' or 'boolean' from the entry's JSON token; null for JSON null."""
+    raw = e["raw"]
+    return (
+        F.when(F.substring(raw, 1, 1) == '"', F.lit("string"))
+        .when(raw.isin("true", "false"), F.lit("boolean"))
+        .when(raw == "null", F.lit(None).cast("string"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def entry_text_value(e: Column) -> Column:
+    """Decoded text of string entries and 'true'/'false' of booleans, else null."""
+    return F.when(entry_type(e).isin("string", "boolean"), e["decoded"])
+
+
+def entry_number(e: Column) -> Column:
+    """JSON numbers as doubles, else null."""
+    return F.when(entry_type(e) == "number", e["raw"].try_cast("double"))
 
 
 def with_entries(documents: DataFrame) -> DataFrame:
@@ -78,32 +82,34 @@ def staged_cells(documents: DataFrame) -> DataFrame:
     """One row per stored cell of sheet documents (CSV documents have no sheet name).
 
     Columns: staging_id, file_id, sheet_name, cell, row, col, value_type, text,
-    number, raw.
+    number, raw. Documents are exploded first; the typing is ordinary generated code.
     """
     exploded = documents.where(F.col("sheet_name").isNotNull()).select(
         "staging_id", "file_id", "sheet_name",
         F.explode(document_entries(F.col("json_data"))).alias("e"),
     )
-    return exploded.select(
+    typed = exploded.select(
         "staging_id", "file_id", "sheet_name",
         F.col("e.cell").alias("cell"),
         address_row(F.col("e.cell")).alias("row"),
         address_col(F.col("e.cell")).alias("col"),
-        F.col("e.value_type").alias("value_type"),
-        F.col("e.text").alias("text"),
-        F.col("e.number").alias("number"),
+        entry_type(F.col("e")).alias("value_type"),
+        entry_text_value(F.col("e")).alias("text"),
+        entry_number(F.col("e")).alias("number"),
         F.col("e.raw").alias("raw"),
     )
+    return typed.where(F.col("value_type").isNotNull())
 
 
 def entry_float(e: Column) -> Column:
     """Lenient number of a document entry."""
-    return lenient_float(e["value_type"], e["text"], e["number"])
+    return lenient_float(entry_type(e), entry_text_value(e), entry_number(e))
 
 
 def entry_text(e: Column) -> Column:
-    """Text of a document entry as stored: strings, 'true'/'false', number tokens."""
-    return F.when(e["value_type"] == "string", e["text"]).otherwise(e["raw"])
+    """Text of a document entry as stored: strings decoded, 'true'/'false', number tokens."""
+    kind = entry_type(e)
+    return F.when(kind == "string", e["decoded"]).when(kind.isNotNull(), e["raw"])
 
 
 def sheet_target(sheet_name: Column) -> Column:

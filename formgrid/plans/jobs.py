@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formgrid.operators import reports, reshape
 from formgrid.plans import ingest as I
 from formgrid.plans import process as P
-from formgrid.session import read_table
+from formgrid.session import checkpoint_root, read_table
 from formgrid.sources import csvfile, workbook
 from formgrid.sources.bucket import upload_index
 from formgrid.sources.staged import staged_cells
@@ -180,7 +180,9 @@ def csv_header_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, root: str):
+    checkpoint_root(spark)
     uploads, books, tables = _decoded(spark, root)
+    books, tables = books.checkpoint(eager=True), tables.checkpoint(eager=True)
     status = I.upload_status(uploads, books, tables)
     return I.outcomes(status, _ledger(spark, root)), books, tables
 

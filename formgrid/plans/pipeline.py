@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.plans import ingest as I
+from formgrid.operators import reshape as R
 from formgrid.plans import process as P
 from formgrid.sinks.archive import archive_uploads
 from formgrid.sinks.store import Store
@@ -65,17 +66,15 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
         return store.read_batch("outcomes", batch_id)
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("outcomes", batch_id)
+    uploads = I.prepared_uploads(raw)
+    books = I.decoded_workbooks(uploads).checkpoint(eager=True)
+    tables = I.decoded_csvs(uploads).checkpoint(eager=True)
     if planned.limit(1).count() == 0:
-        uploads = I.prepared_uploads(raw)
-        books, tables = I.decoded_workbooks(uploads), I.decoded_csvs(uploads)
         judged = I.outcomes(I.upload_status(uploads, books, tables), _claimed(store, ledger))
         judged = judged.checkpoint(eager=True)
         ids = I.registrations(judged, ledger).select("object_key", "uploaded_at", "file_id")
         store.write("outcomes", judged.join(ids, ["object_key", "uploaded_at"], "left"), batch_id)
         planned = store.read_batch("outcomes", batch_id)
-    else:
-        uploads = I.prepared_uploads(raw)
-        books, tables = I.decoded_workbooks(uploads), I.decoded_csvs(uploads)
     if crash_after == "plan":
         raise SimulatedCrash("stopped after the plan")
 
@@ -135,10 +134,16 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     batch_ledger = ledger.join(planned.select("file_id"), "file_id", "left_semi").withColumn(
         "file_events", F.lit("Processing")
     )
-    result = P.plan(staging_state(store, seed_documents), batch_ledger, failing)
-    status = result["status"].checkpoint(eager=True)
-    for target in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom"):
-        store.write(target, result[target], batch_id)
+    docs = P.pending_documents(staging_state(store, seed_documents), batch_ledger)
+    failed = P.failed_files(docs, failing).checkpoint(eager=True)
+    good_docs = docs.join(failed, "file_id", "left_anti")
+    balance, switching, tariff = P.facts(good_docs, batch_ledger)
+    store.write("mm_bil", balance.select("staging_id", *R.FACT_COLUMNS), batch_id)
+    store.write("mm_wechsel", switching.select("staging_id", *R.FACT_COLUMNS), batch_id)
+    store.write("mengen_nv_blindstrom", tariff.select("staging_id", *R.TARIFF_COLUMNS), batch_id)
+    written = {t: store.read_batch(t, batch_id) for t in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom")}
+    status = P.file_status(batch_ledger, failed, written["mm_bil"], written["mm_wechsel"],
+                           written["mengen_nv_blindstrom"]).checkpoint(eager=True)
     if crash_after == "facts":
         raise SimulatedCrash("stopped between the fact and the status writes")
     seq = Store.next_seq()

@@ -55,44 +55,51 @@ def facts(documents: DataFrame, ledger: DataFrame, year: str | None = R.DEFAULT_
     return balance, switching, tariff
 
 
-def plan(documents: DataFrame, ledger: DataFrame, failing: Iterable[int] = (),
-         year: str | None = R.DEFAULT_YEAR) -> dict[str, DataFrame]:
-    """Facts to write and the status of every pending file.
-
-    Returns ``mm_bil``, ``mm_wechsel`` and ``mengen_nv_blindstrom`` (rows of successful
-    files only) and ``status`` (file_id, status, bil_rows, wechsel_rows, tariff_rows).
-    ``failing`` names file ids whose writing is made to fail.
-    """
-    pending = pending_ledger(ledger).select("file_id", "energy", "file_events")
-    docs = pending_documents(documents, pending)
-    failed = unreadable_files(docs)
-    failing = sorted({int(f) for f in failing})
-    if failing:
-        spark = documents.sparkSession
-        failed = failed.unionByName(
-            spark.createDataFrame([(f,) for f in failing], "file_id long")
-        ).distinct()
-    good_docs = docs.join(failed, "file_id", "left_anti")
-    balance, switching, tariff = facts(good_docs, pending, year)
+def failed_files(documents: DataFrame, failing: Iterable[int] = ()) -> DataFrame:
+    """Files that must fail: unreadable known-sheet documents, plus the ids in ``failing``."""
+    failed = unreadable_files(documents)
+    ids = sorted({int(f) for f in failing})
+    if ids:
+        given = documents.sparkSession.createDataFrame([(f,) for f in ids], "file_id long")
+        failed = failed.unionByName(given).distinct()
+    return failed
+
+
+def file_status(pending: DataFrame, failed: DataFrame, balance: DataFrame, switching: DataFrame,
+                tariff: DataFrame) -> DataFrame:
+    """Per pending file: Success or Failed and its row count in each target."""
     counts = [
         balance.groupBy(F.col("file_data_id").alias("file_id")).agg(F.count(F.lit(1)).alias("bil_rows")),
         switching.groupBy(F.col("file_data_id").alias("file_id")).agg(F.count(F.lit(1)).alias("wechsel_rows")),
         tariff.groupBy("file_id").agg(F.count(F.lit(1)).alias("tariff_rows")),
     ]
-    status = pending.select("file_id").join(
-        failed.withColumn("_failed", F.lit(True)), "file_id", "left"
-    )
+    status = pending.select("file_id").join(failed.withColumn("_failed", F.lit(True)), "file_id", "left")
     for c in counts:
         status = status.join(c, "file_id", "left")
-    status = status.select(
+    return status.select(
         "file_id",
         F.when(F.col("_failed"), F.lit("Failed")).otherwise(F.lit("Success")).alias("status"),
         *[F.when(F.col("_failed"), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
           for c in ("bil_rows", "wechsel_rows", "tariff_rows")],
     )
+
+
+def plan(documents: DataFrame, ledger: DataFrame, failing: Iterable[int] = (),
+         year: str | None = R.DEFAULT_YEAR) -> dict[str, DataFrame]:
+    """Facts to write and the status of every pending file, without writing anything.
+
+    Returns ``mm_bil``, ``mm_wechsel`` and ``mengen_nv_blindstrom`` (rows of successful
+    files only) and ``status`` (file_id, status, bil_rows, wechsel_rows, tariff_rows).
+    ``failing`` names file ids whose writing is made to fail.
+    """
+    pending = pending_ledger(ledger).select("file_id", "energy", "file_events")
+    docs = pending_documents(documents, pending)
+    failed = failed_files(docs, failing)
+    good_docs = docs.join(failed, "file_id", "left_anti")
+    balance, switching, tariff = facts(good_docs, pending, year)
     return {
         "mm_bil": balance.select("staging_id", *R.FACT_COLUMNS),
         "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),
         "mengen_nv_blindstrom": tariff.select("staging_id", *R.TARIFF_COLUMNS),
-        "status": status,
+        "status": file_status(pending, failed, balance, switching, tariff),
     }

@@ -498,3 +498,18 @@ def ingest_and_process(spark: SparkSession, root: str) -> DataFrame:
     outcomes = store.read("outcomes").select("object_key", "uploaded_at", "outcome", "file_id")
     status = store.read("process_status").select("file_id", "status", "bil_rows", "wechsel_rows", "tariff_rows")
     return outcomes.join(status, "file_id", "left")
+
+
+# -- form analysis -------------------------------------------------------------
+
+def detect_form_family(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged workbook, the layout family its content shows versus its name's."""
+    from formgrid.operators.forms import detect_form_family as detect
+    return detect(_documents(spark, root), _ledger(spark, root))
+
+
+def correction_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Cells that changed between consecutive uploads of the same workbook key."""
+    from formgrid.plans.corrections import correction_diff as diff
+    _, books, _ = _decoded(spark, root)
+    return diff(books)

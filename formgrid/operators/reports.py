@@ -251,8 +251,15 @@ def value_quantiles(switching: DataFrame) -> DataFrame:
 
 
 def tariff_level_totals(tariff: DataFrame) -> DataFrame:
-    number = F.coalesce(F.col("endverbraucher_number"), lenient_text_float(F.col("endverbraucher_wv"))) \
-        if "endverbraucher_number" in tariff.columns else lenient_text_float(F.col("endverbraucher_wv"))
+    """Per tariff block and level: documents, numeric end-consumer volumes and their total.
+
+    Rows from ``reshape.tariff_rows`` carry the volume converted like balance values
+    (``endverbraucher_number``); plain tariff rows are converted from their text.
+    """
+    if "endverbraucher_number" in tariff.columns:
+        number = F.col("endverbraucher_number")
+    else:
+        number = lenient_text_float(F.col("endverbraucher_wv"))
     return tariff.withColumn("_n", number).groupBy("ckey").agg(
         F.count(F.lit(1)).alias("documents"), F.count("_n").alias("numeric"), F.sum("_n").alias("total")
     )

@@ -334,7 +334,8 @@ def value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def tariff_level_totals(spark: SparkSession, root: str) -> DataFrame:
     """End-consumer volumes per tariff block and level over all files."""
-    return reports.tariff_level_totals(extract_tariff_blocks(spark, root))
+    docs = reshape.documents_with_family(_documents(spark, root), _ledger(spark, root), reshape.TARIFF_SHEET)
+    return reports.tariff_level_totals(reshape.tariff_rows(docs))
 
 
 def non_numeric_form_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -23,13 +23,12 @@ from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from formgrid.functions import content_hash, file_name
 from formgrid.operators.joins import filter_by_keys
 from formgrid.sources.bucket import UPLOAD_KEY, distinct_uploads
 
-ARCHIVE_LOG_SCHEMA = StructType.fromDDL(
+ARCHIVE_LOG_SCHEMA = (
     "source string, uploaded_at timestamp, archive_path string, hash string, verified boolean"
 )
 

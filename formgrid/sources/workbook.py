@@ -388,8 +388,8 @@ def workbook_cells(workbooks: DataFrame) -> DataFrame:
         "object_key", "uploaded_at",
         F.col("s.sheet_index").alias("sheet_index"),
         F.col("s.sheet_name").alias("sheet_name"),
-        F.explode(F.filter("s.cells", kept_cell)).alias("c"),
-    )
+        F.explode("s.cells").alias("c"),
+    ).where(kept_cell(F.col("c")))
     return cells.select(
         "object_key", "uploaded_at", "sheet_index", "sheet_name",
         F.col("c.row").alias("row"),

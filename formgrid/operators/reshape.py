@@ -117,10 +117,12 @@ def layout_cells(documents: DataFrame, sheet: str) -> DataFrame:
     One row per present cell with its entry ``e``, ``layout_index``, ``key_data``,
     ``month`` and lenient ``value``.
     """
+    # explode_outer: a plain explode makes the optimizer infer a size(entries) > 0
+    # filter and push it to the scan, which would parse every document twice.
     cells = documents.select(
         "staging_id", "file_id", "family",
-        F.explode("entries").alias("e"),
-    ).select(
+        F.explode_outer("entries").alias("e"),
+    ).where(F.col("e").isNotNull()).select(
         "*",
         address_row(F.col("e.cell")).alias("row"),
         address_col(F.col("e.cell")).alias("col"),
@@ -225,8 +227,8 @@ def extract_tariff_blocks(documents: DataFrame, ledger: DataFrame) -> DataFrame:
 def balance_totals(documents: DataFrame) -> DataFrame:
     """Annual-total cells of balance documents (with family): file_id, key_data, total."""
     cells = documents.select(
-        "file_id", "family", F.explode("entries").alias("e")
-    )
+        "file_id", "family", F.explode_outer("entries").alias("e")
+    ).where(F.col("e").isNotNull())
     row = address_row(F.col("e.cell"))
     col = address_col(F.col("e.cell"))
     key = _per_family(BALANCE_SHEET, lambda s, f: L.key_of_total_cell(s, f, row, col))

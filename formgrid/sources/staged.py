@@ -86,8 +86,8 @@ def staged_cells(documents: DataFrame) -> DataFrame:
     """
     exploded = documents.where(F.col("sheet_name").isNotNull()).select(
         "staging_id", "file_id", "sheet_name",
-        F.explode(document_entries(F.col("json_data"))).alias("e"),
-    )
+        F.explode_outer(document_entries(F.col("json_data"))).alias("e"),
+    ).where(F.col("e").isNotNull())
     typed = exploded.select(
         "staging_id", "file_id", "sheet_name",
         F.col("e.cell").alias("cell"),

@@ -17,14 +17,24 @@ class LoadResult:
     path: str
 
 
-def append_table(df: DataFrame, path: str, target_table: str) -> LoadResult:
-    """Append ``df`` to the Parquet table at ``path``, creating it when missing.
-
-    A rerun appends again. The row count is observed on the write itself, so the data
-    is not read twice.
+def append_table(df: DataFrame, path: str, target_table: str, format: str = "parquet",
+                 options: dict[str, str] | None = None) -> LoadResult:
+    """Append ``df`` to the table at ``path``, creating it when missing.
+
+    ``format`` is any Spark writer format: ``parquet`` (default) and other file formats
+    take a folder, ``jdbc`` takes the connection in ``options`` (url, dbtable, user, ...)
+    and appends at least once (a retried task can append its rows again). A rerun
+    appends again. The row count is observed on the write itself, so the data is not
+    read twice.
     """
     observed = Observation(f"load_{target_table}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").format(format)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if format == "jdbc":
+        writer.save()
+    else:
+        writer.save(path)
     return LoadResult(target_table, int(observed.get["rows"]), path)
 
 

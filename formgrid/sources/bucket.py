@@ -28,7 +28,7 @@ def read_bucket(spark: SparkSession, path: str) -> DataFrame:
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (any Hadoop file system URI) as an upload event.
 
-    The path relative to ``root`` becomes the object key and the modification time the
+    The path below ``root`` becomes the object key and the modification time the
     upload time. Spark's binary file source skips empty files and names starting with
     '_' or '.', and reads files up to 2 GiB.
     """
@@ -37,9 +37,13 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    prefix = root.rstrip("/") + "/"
+    # binaryFile reports fully qualified, URL-encoded paths; the key is the decoded
+    # text after the root folder's own name.
+    folder = root.rstrip("/").rsplit("/", 1)[-1] + "/"
+    decoded = F.url_decode(F.col("path"))
+    key = F.substring(decoded, F.instr(decoded, folder) + len(folder), 1 << 30)
     return files.select(
-        F.expr(f"substr(path, instr(path, '{prefix.split('://')[-1]}') + {len(prefix.split('://')[-1])})").alias("object_key"),
+        key.alias("object_key"),
         F.lit(None).cast("string").alias("uploaded_by"),
         F.col("modificationTime").alias("uploaded_at"),
         F.col("length").alias("size_bytes"),

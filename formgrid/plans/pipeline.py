@@ -98,13 +98,15 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
         store.write("staged", docs, batch_id)
     if crash_after == "staged":
         raise SimulatedCrash("stopped after staging")
-    store.write("ledger", ingested.withColumn("file_events", F.lit("Processing")), batch_id)
     seq = Store.next_seq()
     csv_done = ingested.where(F.col("extension") == "csv").select(
         "file_id", F.lit("Success").alias("file_events"), F.lit(seq).alias("seq")
     )
-    store.write("events", csv_done, batch_id)
-    store.write("rejects", I.rejects(planned), batch_id)
+    store.write_all({
+        "ledger": ingested.withColumn("file_events", F.lit("Processing")),
+        "events": csv_done,
+        "rejects": I.rejects(planned),
+    }, batch_id)
     store.commit(batch_id, "ingest")
     if archive_root is not None:
         plan = I.archive_plan(planned)
@@ -138,18 +140,21 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     failed = P.failed_files(docs, failing).checkpoint(eager=True)
     good_docs = docs.join(failed, "file_id", "left_anti")
     balance, switching, tariff = P.facts(good_docs, batch_ledger)
-    store.write("mm_bil", balance.select("staging_id", *R.FACT_COLUMNS), batch_id)
-    store.write("mm_wechsel", switching.select("staging_id", *R.FACT_COLUMNS), batch_id)
-    store.write("mengen_nv_blindstrom", tariff.select("staging_id", *R.TARIFF_COLUMNS), batch_id)
+    store.write_all({
+        "mm_bil": balance.select("staging_id", *R.FACT_COLUMNS),
+        "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),
+        "mengen_nv_blindstrom": tariff.select("staging_id", *R.TARIFF_COLUMNS),
+    }, batch_id)
     written = {t: store.read_batch(t, batch_id) for t in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom")}
     status = P.file_status(batch_ledger, failed, written["mm_bil"], written["mm_wechsel"],
                            written["mengen_nv_blindstrom"]).checkpoint(eager=True)
     if crash_after == "facts":
         raise SimulatedCrash("stopped between the fact and the status writes")
     seq = Store.next_seq()
-    store.write("events", status.select("file_id", F.col("status").alias("file_events"),
-                                        F.lit(seq).alias("seq")), batch_id)
-    store.write("process_status", status, batch_id)
+    store.write_all({
+        "events": status.select("file_id", F.col("status").alias("file_events"), F.lit(seq).alias("seq")),
+        "process_status": status,
+    }, batch_id)
     store.commit(batch_id, "process")
     return store.read_batch("process_status", batch_id)
 

@@ -15,6 +15,7 @@ CSV documents), ``outcomes`` and ``rejects`` (per upload), ``archive_log``, ``mm
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,18 @@ class Store:
             .parquet(self.path(table))
         )
 
+    def write_all(self, tables: dict[str, DataFrame], batch_id: str) -> None:
+        """Write several tables of one batch as concurrent Spark jobs.
+
+        The writes are independent; running them side by side keeps the cluster busy
+        while a small table waits for its last task. Any failure is raised after all
+        writes finished, before the caller can commit.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = [pool.submit(self.write, t, rows, batch_id) for t, rows in tables.items()]
+            for future in futures:
+                future.result()
+
     def commit(self, batch_id: str, kind: str) -> None:
         """Mark a batch committed; written after all of its other rows."""
         marker = self.spark.createDataFrame(

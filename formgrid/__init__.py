@@ -14,7 +14,7 @@ Subpackages:
 * ``operators`` - layouts, reshaping, deduplication, id assignment, reports.
 * ``sinks``     - table appends with metrics, atomic batch writes, archiving.
 * ``plans``     - the end-to-end jobs (ingest, process, CSV load) and table-level jobs.
-* ``streaming`` - Structured Streaming drivers for ingest and processing.
+* ``streaming`` - Structured Streaming jobs for ingest and processing.
 """
 
 __version__ = "0.1.0"

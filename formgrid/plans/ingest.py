@@ -96,7 +96,7 @@ def outcomes(status: DataFrame, ledger: DataFrame) -> DataFrame:
         F.min(F.struct("uploaded_at", "object_key")).alias("_first")
     )
     claimed = claimed_hashes(ledger).withColumn("_claimed", F.lit(True))
-    judged = status.join(first, "hash", "left").join(claimed, "hash", "left")
+    decided = status.join(first, "hash", "left").join(claimed, "hash", "left")
     is_first = (F.col("_first.uploaded_at") == F.col("uploaded_at")) & (
         F.col("_first.object_key") == F.col("object_key")
     )
@@ -106,7 +106,7 @@ def outcomes(status: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(is_first, F.lit("ingested"))
         .otherwise(F.lit("duplicate"))
     )
-    return judged.withColumn("outcome", outcome).drop("_first", "_claimed")
+    return decided.withColumn("outcome", outcome).drop("_first", "_claimed")
 
 
 def ingest_outcomes(raw: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -116,9 +116,9 @@ def ingest_outcomes(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     return outcomes(status, ledger)
 
 
-def registrations(judged: DataFrame, ledger: DataFrame) -> DataFrame:
+def registrations(decided: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows for ingested uploads: new consecutive ids in upload order."""
-    ingested = judged.where(F.col("outcome") == "ingested").select(
+    ingested = decided.where(F.col("outcome") == "ingested").select(
         "object_key", "uploaded_at", "file_name", "hash", "energy", "extension"
     )
     start = next_id(ledger, "file_id")
@@ -126,16 +126,16 @@ def registrations(judged: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.withColumn("file_events", F.lit("Processing"))
 
 
-def rejects(judged: DataFrame) -> DataFrame:
+def rejects(decided: DataFrame) -> DataFrame:
     """Uploads that cannot be ingested, with the reason; they stay in the bucket."""
-    return judged.where(F.col("outcome") == "rejected").select(
+    return decided.where(F.col("outcome") == "rejected").select(
         F.col("object_key").alias("path"), "uploaded_at", "reason"
     )
 
 
-def archive_plan(judged: DataFrame) -> DataFrame:
+def archive_plan(decided: DataFrame) -> DataFrame:
     """Moves of ingested and duplicate uploads to ``<hash>/<file name>``."""
-    return judged.where(F.col("outcome").isin("ingested", "duplicate")).select(
+    return decided.where(F.col("outcome").isin("ingested", "duplicate")).select(
         F.col("object_key").alias("source"),
         "uploaded_at",
         F.concat_ws("/", "hash", "file_name").alias("archive_path"),
@@ -167,9 +167,9 @@ def csv_documents(csvs: DataFrame) -> DataFrame:
     )
 
 
-def ingested_only(decoded: DataFrame, judged: DataFrame) -> DataFrame:
+def ingested_only(decoded: DataFrame, decided: DataFrame) -> DataFrame:
     """Decoded files whose outcome is ingested (the key set is broadcast when small)."""
-    keys = judged.where(F.col("outcome") == "ingested").select(*UPLOAD_KEY)
+    keys = decided.where(F.col("outcome") == "ingested").select(*UPLOAD_KEY)
     return filter_by_keys(decoded, keys, UPLOAD_KEY)
 
 

@@ -179,7 +179,7 @@ def csv_header_families(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, root: str):
+def _decided(spark: SparkSession, root: str):
     checkpoint_root(spark)
     uploads, books, tables = _decoded(spark, root)
     books, tables = books.checkpoint(eager=True), tables.checkpoint(eager=True)
@@ -189,34 +189,34 @@ def _judged(spark: SparkSession, root: str):
 
 def list_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Uploads that cannot be ingested, with the reason."""
-    judged, _, _ = _judged(spark, root)
-    return I.rejects(judged)
+    decided, _, _ = _decided(spark, root)
+    return I.rejects(decided)
 
 
 def archive_files(spark: SparkSession, root: str) -> DataFrame:
     """Archive moves of ingested and duplicate uploads, to <hash>/<file name>."""
-    judged, _, _ = _judged(spark, root)
-    return I.archive_plan(judged).drop("hash")
+    decided, _, _ = _decided(spark, root)
+    return I.archive_plan(decided).drop("hash")
 
 
 def register_files(spark: SparkSession, root: str) -> DataFrame:
     """New ledger rows for ingested uploads, with consecutive ids after the ledger's."""
-    judged, _, _ = _judged(spark, root)
-    rows = I.registrations(judged, _ledger(spark, root))
+    decided, _, _ = _decided(spark, root)
+    rows = I.registrations(decided, _ledger(spark, root))
     return rows.select("file_id", "object_key", "uploaded_at", "file_name", "hash", "energy", "file_events")
 
 
 def stage_sheets(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per non-empty sheet of every ingested workbook."""
-    judged, books, _ = _judged(spark, root)
-    docs = I.sheet_documents(I.ingested_only(books, judged))
+    decided, books, _ = _decided(spark, root)
+    docs = I.sheet_documents(I.ingested_only(books, decided))
     return docs.select("object_key", "uploaded_at", "sheet_name", "cell_count", "json_data")
 
 
 def stage_csv(spark: SparkSession, root: str) -> DataFrame:
     """One JSON array document per ingested CSV upload."""
-    judged, _, tables = _judged(spark, root)
-    docs = I.csv_documents(I.ingested_only(tables, judged))
+    decided, _, tables = _decided(spark, root)
+    docs = I.csv_documents(I.ingested_only(tables, decided))
     return docs.select("object_key", "uploaded_at", "record_count", "json_data")
 
 

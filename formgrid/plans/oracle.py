@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what table-level jobs return.
+"""Expected-result SQL for DuckDB: what table-level jobs return, stated independently.
 
 Each constant is a query over views named like the tables (``bucket_objects``,
 ``file_registry``, ``staged_sheets``, ``user_exports``). They are written independently

@@ -70,10 +70,10 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     books = I.decoded_workbooks(uploads).checkpoint(eager=True)
     tables = I.decoded_csvs(uploads).checkpoint(eager=True)
     if planned.limit(1).count() == 0:
-        judged = I.outcomes(I.upload_status(uploads, books, tables), _claimed(store, ledger))
-        judged = judged.checkpoint(eager=True)
-        ids = I.registrations(judged, ledger).select("object_key", "uploaded_at", "file_id")
-        store.write("outcomes", judged.join(ids, ["object_key", "uploaded_at"], "left"), batch_id)
+        decided = I.outcomes(I.upload_status(uploads, books, tables), _claimed(store, ledger))
+        decided = decided.checkpoint(eager=True)
+        ids = I.registrations(decided, ledger).select("object_key", "uploaded_at", "file_id")
+        store.write("outcomes", decided.join(ids, ["object_key", "uploaded_at"], "left"), batch_id)
         planned = store.read_batch("outcomes", batch_id)
     if crash_after == "plan":
         raise SimulatedCrash("stopped after the plan")

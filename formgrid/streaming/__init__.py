@@ -1 +1 @@
-"""Structured Streaming drivers for ingest and processing."""
+"""Structured Streaming jobs for ingest and processing."""

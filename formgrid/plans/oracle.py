@@ -195,6 +195,7 @@ balance_keys AS (
 ), balance AS (
     SELECT d.file_id AS file_data_id, '2024' AS "jähr", CAST(m AS VARCHAR) AS monat,
         CAST(k.key_num AS VARCHAR) AS key_data,
+        chr(CAST(64 + k.first_col + m - 1 AS INTEGER)) || k.row_num AS address,
         json_extract(d.json_data, '$."' || chr(CAST(64 + k.first_col + m - 1 AS INTEGER)) || k.row_num || '"') AS v
     FROM balance_docs d JOIN balance_keys k USING (family), range(1, 13) t(m)
 )
@@ -239,7 +240,7 @@ switching_docs AS (
     FROM cells
 ), switching AS (
     SELECT file_id AS file_data_id, family, '2024' AS "jähr", CAST(m AS VARCHAR) AS monat,
-        CAST(key_num AS VARCHAR) AS key_data, v
+        CAST(key_num AS VARCHAR) AS key_data, address, v
     FROM placed WHERE key_num IS NOT NULL AND m BETWEEN 1 AND 12
       AND json_type(v) <> 'NULL'
 )
@@ -312,7 +313,45 @@ SELECT 'simple_csv' AS target_table, count(*) AS row_count
 FROM user_exports WHERE regexp_matches(first_name, 'ra')
 """
 
+_STAGED_CELLS = """
+staged_cells AS (
+    SELECT staging_id, file_id, sheet_name, k AS cell, json_extract(json_data, '$."' || k || '"') AS v
+    FROM (SELECT staging_id, file_id, sheet_name, json_data, unnest(json_keys(json_data)) AS k
+          FROM staged_sheets WHERE sheet_name IS NOT NULL AND json_valid(json_data))
+    WHERE json_type(json_extract(json_data, '$."' || k || '"')) <> 'NULL'
+)
+"""
+
+READ_STAGED_SHEETS_SQL = "WITH " + _STAGED_CELLS + """
+SELECT staging_id, file_id, sheet_name, cell, CAST(cell[2:] AS INTEGER) AS row,
+    ascii(cell[1]) - 64 AS col,
+    CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END
+        AS value_type,
+    CASE WHEN json_type(v) IN ('VARCHAR', 'BOOLEAN') THEN json_extract_string(v, '$') END AS text,
+    CASE WHEN json_type(v) NOT IN ('VARCHAR', 'BOOLEAN') THEN CAST(json_extract_string(v, '$') AS DOUBLE) END
+        AS number
+FROM staged_cells
+"""
+
+LENIENT_FLOAT_SQL = "WITH " + _STAGED_CELLS + f"""
+SELECT staging_id, cell, {_lenient('v')} AS number FROM staged_cells
+"""
+
+# Column numbers as letters: one letter up to 26, two letters up to 702.
+CELL_ADDRESS_SQL = "WITH " + _STAGED_CELLS + """,
+parsed AS (SELECT DISTINCT cell AS stored, CAST(cell[2:] AS INTEGER) AS row, ascii(cell[1]) - 64 AS col
+           FROM staged_cells)
+SELECT stored, row, col,
+    CASE WHEN col <= 26 THEN chr(CAST(64 + col AS INTEGER))
+         ELSE chr(CAST(64 + (col - 1) // 26 AS INTEGER)) || chr(CAST(65 + (col - 1) % 26 AS INTEGER)) END
+    || CAST(row AS VARCHAR) AS address
+FROM parsed
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "read_staged_sheets": READ_STAGED_SHEETS_SQL,
+    "lenient_float": LENIENT_FLOAT_SQL,
+    "cell_address": CELL_ADDRESS_SQL,
     "scan_files": SCAN_FILES_SQL,
     "file_name_parts": FILE_NAME_PARTS_SQL,
     "energy_type": ENERGY_TYPE_SQL,

@@ -9,6 +9,7 @@ either does nothing (already committed) or replaces its own partial rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from formgrid.sinks.archive import archive_uploads
 from formgrid.sinks.store import Store
 from formgrid.sources.ledger import LEDGER_COLUMNS, current_ledger
 
+LOG = logging.getLogger("formgrid")
+
 # Staging ids of one file's documents: file rank * this + sheet index.
 STAGING_IDS_PER_FILE = 4096
 
@@ -108,6 +111,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
         "rejects": I.rejects(planned),
     }, batch_id)
     store.commit(batch_id, "ingest")
+    report_ingest(store, batch_id)
     if archive_root is not None:
         plan = I.archive_plan(planned)
         store.write("archive_log", archive_uploads(raw, plan, archive_root), batch_id)
@@ -156,6 +160,7 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
         "process_status": status,
     }, batch_id)
     store.commit(batch_id, "process")
+    report_process(store, batch_id)
     return store.read_batch("process_status", batch_id)
 
 
@@ -167,3 +172,30 @@ def committed_fact_counts(store: Store) -> DataFrame:
     return bil.unionByName(wechsel).unionByName(tariff).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("facts")
     )
+
+
+def ingest_metrics(store: Store, batch_id: str) -> dict[str, int]:
+    """Files per outcome and documents staged by one ingest batch."""
+    per_outcome = store.read_batch("outcomes", batch_id).groupBy("outcome").count().collect()
+    metrics = {f"files_{r['outcome']}": int(r["count"]) for r in per_outcome}
+    metrics["documents_staged"] = store.read_batch("staged", batch_id).count()
+    return metrics
+
+
+def process_metrics(store: Store, batch_id: str) -> dict[str, int]:
+    """Files per status and rows written per target by one processing batch."""
+    per_status = store.read_batch("process_status", batch_id).groupBy("status").count().collect()
+    metrics = {f"files_{r['status'].lower()}": int(r["count"]) for r in per_status}
+    for target in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom"):
+        metrics[f"rows_{target}"] = store.read_batch(target, batch_id).count()
+    return metrics
+
+
+def report_ingest(store: Store, batch_id: str) -> None:
+    if LOG.isEnabledFor(logging.INFO):
+        LOG.info("ingest batch %s committed: %s", batch_id, ingest_metrics(store, batch_id))
+
+
+def report_process(store: Store, batch_id: str) -> None:
+    if LOG.isEnabledFor(logging.INFO):
+        LOG.info("process batch %s committed: %s", batch_id, process_metrics(store, batch_id))

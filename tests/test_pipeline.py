@@ -111,3 +111,15 @@ def test_stream_restart_processes_each_upload_once(spark, tables_small):
     assert first < len(outcomes) and len(keys) == len(set(keys)) == distinct
     ingested = [r.hash for r in outcomes if r.outcome == "ingested"]
     assert len(ingested) == len(set(ingested))
+
+
+def test_batch_metrics(spark, store, tables_small):
+    from formgrid.plans.pipeline import ingest_metrics, process_metrics
+    raw, ledger, docs = seeds(spark, tables_small)
+    outcomes = run_ingest(spark, raw, store, "i-1", ledger, docs)
+    metrics = ingest_metrics(store, "i-1")
+    assert sum(v for k, v in metrics.items() if k.startswith("files_")) == outcomes.count()
+    assert metrics["documents_staged"] == store.read("staged").count() > 0
+    run_process(spark, store, "p-1", ledger, docs)
+    facts = process_metrics(store, "p-1")
+    assert facts["rows_mm_bil"] == store.read("mm_bil").count()

@@ -66,7 +66,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     staged CSV files, rejects, then the commit marker. Archiving runs after the commit.
     """
     if store.is_committed(batch_id):
-        return store.read_batch("outcomes", batch_id)
+        return store.read_batch("outcomes", batch_id).drop("batch_id")
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("outcomes", batch_id)
     uploads = I.prepared_uploads(raw)
@@ -115,7 +115,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     if archive_root is not None:
         plan = I.archive_plan(planned)
         store.write("archive_log", archive_uploads(raw, plan, archive_root), batch_id)
-    return store.read_batch("outcomes", batch_id)
+    return store.read_batch("outcomes", batch_id).drop("batch_id")
 
 
 def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: DataFrame,
@@ -128,7 +128,7 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     followed by the commit marker. Returns the batch's per-file status.
     """
     if store.is_committed(batch_id):
-        return store.read_batch("process_status", batch_id)
+        return store.read_batch("process_status", batch_id).drop("batch_id")
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("process_plans", batch_id)
     if planned.limit(1).count() == 0:
@@ -161,7 +161,7 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     }, batch_id)
     store.commit(batch_id, "process")
     report_process(store, batch_id)
-    return store.read_batch("process_status", batch_id)
+    return store.read_batch("process_status", batch_id).drop("batch_id")
 
 
 def committed_fact_counts(store: Store) -> DataFrame:

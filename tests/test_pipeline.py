@@ -123,3 +123,22 @@ def test_batch_metrics(spark, store, tables_small):
     run_process(spark, store, "p-1", ledger, docs)
     facts = process_metrics(store, "p-1")
     assert facts["rows_mm_bil"] == store.read("mm_bil").count()
+
+
+def test_process_stream_restart_matches_batch(spark, tables_small):
+    from formgrid.streaming.jobs import start_process_stream, stream_status
+    _, ledger, docs = seeds(spark, tables_small)
+    landing = tempfile.mkdtemp(prefix="run-ledger-")
+    rows = ledger.orderBy("file_id").collect()
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], ledger.schema).coalesce(1).write.parquet(f"{landing}/part0")
+    store = Store(spark, tempfile.mkdtemp(prefix="run-store-"))
+    progress = tempfile.mkdtemp(prefix="run-progress-")
+    start_process_stream(spark, f"{landing}/part*", store, ledger, docs, progress).awaitTermination()
+    spark.createDataFrame(rows[half:], ledger.schema).coalesce(1).write.parquet(f"{landing}/part1")
+    start_process_stream(spark, f"{landing}/part*", store, ledger, docs, progress).awaitTermination()
+    streamed = sorted(tuple(r) for r in stream_status(store).collect())
+    reference = Store(spark, tempfile.mkdtemp(prefix="run-store-"))
+    batch = sorted(tuple(r) for r in run_process(spark, reference, "p-1", ledger, docs).collect())
+    assert streamed == batch
+    assert len({r[0] for r in streamed}) == len(streamed)

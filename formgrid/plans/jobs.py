@@ -12,13 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formgrid.functions import lenient_float as to_float
 from formgrid.operators import reports, reshape
+from formgrid.operators.forms import detect_form_family as detect
+from formgrid.operators.tabular import filter_contains as keep
+from formgrid.operators.tabular import rename_select as project
+from formgrid.operators.tabular import sort_rows as order
+from formgrid.plans import csv_load
 from formgrid.plans import ingest as I
 from formgrid.plans import process as P
-from formgrid.session import checkpoint_root, read_table
+from formgrid.plans.corrections import correction_diff as diff
+from formgrid.plans.pipeline import committed_fact_counts, ledger_state, run_ingest, run_process
+from formgrid.session import checkpoint_root, new_run_dir, read_table
+from formgrid.sinks.store import Store
+from formgrid.sinks.tables import metrics_frame
 from formgrid.sources import csvfile, workbook
 from formgrid.sources.bucket import upload_index
 from formgrid.sources.staged import staged_cells
+from formgrid.streaming.jobs import (
+    start_ingest_stream,
+    start_process_stream,
+    stream_outcomes,
+    stream_status,
+)
 
 DEFAULT_PATTERN = "ra"
 
@@ -275,7 +291,6 @@ def cell_address(spark: SparkSession, root: str) -> DataFrame:
 def lenient_float(spark: SparkSession, root: str) -> DataFrame:
     """Every stored cell value converted to a number where possible."""
     cells = staged_cells(_documents(spark, root))
-    from formgrid.functions import lenient_float as to_float
     return cells.select("staging_id", "cell", to_float(F.col("value_type"), F.col("text"), F.col("number")).alias("number"))
 
 
@@ -360,8 +375,6 @@ def process_status(spark: SparkSession, root: str, failing=()) -> DataFrame:
 
 
 def _store(spark: SparkSession, name: str):
-    from formgrid.session import new_run_dir
-    from formgrid.sinks.store import Store
     return Store(spark, new_run_dir(spark, name))
 
 
@@ -370,7 +383,6 @@ def ingest_files(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per distinct upload with its outcome.
     """
-    from formgrid.plans.pipeline import run_ingest
     store = _store(spark, "ingest")
     out = run_ingest(spark, read_table(spark, root, "bucket_objects"), store, "ingest-1",
                      _ledger(spark, root), _documents(spark, root),
@@ -380,7 +392,6 @@ def ingest_files(spark: SparkSession, root: str) -> DataFrame:
 
 def process_files(spark: SparkSession, root: str) -> DataFrame:
     """Process every pending file into the three fact tables of a new store."""
-    from formgrid.plans.pipeline import run_process
     store = _store(spark, "process")
     out = run_process(spark, store, "process-1", _ledger(spark, root), _documents(spark, root))
     return out.select(*P.STATUS_COLUMNS)
@@ -388,7 +399,6 @@ def process_files(spark: SparkSession, root: str) -> DataFrame:
 
 def update_file_status(spark: SparkSession, root: str) -> DataFrame:
     """The ledger as it stands after processing every pending file."""
-    from formgrid.plans.pipeline import ledger_state, run_process
     store = _store(spark, "status")
     ledger = _ledger(spark, root)
     run_process(spark, store, "process-1", ledger, _documents(spark, root))
@@ -398,7 +408,6 @@ def update_file_status(spark: SparkSession, root: str) -> DataFrame:
 def commit_per_file(spark: SparkSession, root: str, failing=()) -> DataFrame:
     """Process pending files with ``failing`` ids made to fail; per file, its status and
     the rows it has in the three committed targets afterwards."""
-    from formgrid.plans.pipeline import committed_fact_counts, run_process
     store = _store(spark, "commit")
     status = run_process(spark, store, "process-1", _ledger(spark, root), _documents(spark, root),
                          failing=failing)
@@ -412,25 +421,20 @@ def commit_per_file(spark: SparkSession, root: str, failing=()) -> DataFrame:
 
 def filter_contains(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """User-export rows whose first name contains a match of ``pattern``."""
-    from formgrid.operators.tabular import filter_contains as keep
     return keep(_users(spark, root), "first_name", pattern)
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     """All user-export rows by first name, code-point order, nulls last."""
-    from formgrid.operators.tabular import sort_rows as order
     return order(_users(spark, root), "first_name", ["export_file", "line_no"])
 
 
 def rename_select(spark: SparkSession, root: str) -> DataFrame:
     """User exports as one column field_name holding the first name."""
-    from formgrid.operators.tabular import rename_select as project
     return project(_users(spark, root), "first_name", "field_name")
 
 
 def _load(spark: SparkSession, root: str, sort: bool, pattern: str):
-    from formgrid.plans import csv_load
-    from formgrid.session import new_run_dir
     target = f"{new_run_dir(spark, 'load')}/{csv_load.DEFAULT_TARGET}"
     result = csv_load.csv_filter_load(_users(spark, root), target, pattern, sort)
     return result, csv_load.read_loaded(spark, target, sort)
@@ -448,7 +452,6 @@ def csv_filter_load_sorted(spark: SparkSession, root: str, pattern: str = DEFAUL
 
 def load_metrics(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Rows written by the user-list load and the target table."""
-    from formgrid.sinks.tables import metrics_frame
     result, rows = _load(spark, root, False, pattern)
     return metrics_frame(rows, result)
 
@@ -456,8 +459,6 @@ def load_metrics(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN)
 # -- streams -------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, name: str):
-    from formgrid.session import new_run_dir
-    from formgrid.sinks.store import Store
     run = new_run_dir(spark, name)
     return Store(spark, f"{run}/store"), f"{run}/progress"
 
@@ -465,7 +466,6 @@ def _stream_folders(spark: SparkSession, name: str):
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the bucket read as a stream (all available data, then stop); returns the
     committed outcome of every upload."""
-    from formgrid.streaming.jobs import start_ingest_stream, stream_outcomes
     store, progress = _stream_folders(spark, "ingest-stream")
     query = start_ingest_stream(spark, f"{root}/bucket_objects.parquet", store, _ledger(spark, root),
                                 _documents(spark, root), progress,
@@ -476,7 +476,6 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def process_pending(spark: SparkSession, root: str) -> DataFrame:
     """Process pending ledger files read as a stream; returns each processed file's status."""
-    from formgrid.streaming.jobs import start_process_stream, stream_status
     store, progress = _stream_folders(spark, "process-stream")
     query = start_process_stream(spark, f"{root}/file_registry.parquet", store, _ledger(spark, root),
                                  _documents(spark, root), progress)
@@ -490,7 +489,6 @@ def ingest_and_process(spark: SparkSession, root: str) -> DataFrame:
     Returns, per upload, its ingest outcome and (for ingested workbooks) the processing
     status and fact counts of the file it became.
     """
-    from formgrid.streaming.jobs import start_ingest_stream
     store, progress = _stream_folders(spark, "end-to-end")
     query = start_ingest_stream(spark, f"{root}/bucket_objects.parquet", store, _ledger(spark, root),
                                 _documents(spark, root), progress,
@@ -505,12 +503,10 @@ def ingest_and_process(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_form_family(spark: SparkSession, root: str) -> DataFrame:
     """Per staged workbook, the layout family its content shows versus its name's."""
-    from formgrid.operators.forms import detect_form_family as detect
     return detect(_documents(spark, root), _ledger(spark, root))
 
 
 def correction_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cells that changed between consecutive uploads of the same workbook key."""
-    from formgrid.plans.corrections import correction_diff as diff
     _, books, _ = _decoded(spark, root)
     return diff(books)

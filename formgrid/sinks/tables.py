@@ -14,18 +14,19 @@ class LoadResult:
 
     target_table: str
     row_count: int
-    path: str
+    path: str | None
 
 
-def append_table(df: DataFrame, path: str, target_table: str, format: str = "parquet",
+def append_table(df: DataFrame, path: str | None, target_table: str, format: str = "parquet",
                  options: dict[str, str] | None = None) -> LoadResult:
-    """Append ``df`` to the table at ``path``, creating it when missing.
-
-    ``format`` is any Spark writer format: ``parquet`` (default) and other file formats
-    take a folder, ``jdbc`` takes the connection in ``options`` (url, dbtable, user, ...)
-    and appends at least once (a retried task can append its rows again). A rerun
-    appends again. The row count is observed on the write itself, so the data is not
-    read twice.
+    """Append ``df`` to a table, creating it when missing.
+
+    With a ``path``, ``format`` is any Spark writer format: ``parquet`` (default) and
+    other file formats write that folder. Without a path the rows go to the catalog
+    table ``target_table`` (``saveAsTable``). ``jdbc`` takes the connection in
+    ``options`` (url, dbtable, user, ...) and appends at least once (a retried task can
+    append its rows again). A rerun appends again. The row count is observed on the
+    write itself, so the data is not read twice.
     """
     observed = Observation(f"load_{target_table}")
     writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").format(format)
@@ -33,6 +34,8 @@ def append_table(df: DataFrame, path: str, target_table: str, format: str = "par
         writer = writer.option(key, value)
     if format == "jdbc":
         writer.save()
+    elif path is None:
+        writer.saveAsTable(target_table)
     else:
         writer.save(path)
     return LoadResult(target_table, int(observed.get["rows"]), path)

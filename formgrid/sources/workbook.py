@@ -401,26 +401,22 @@ def workbook_cells(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def json_scalar(value: Column) -> Column:
-    """A scalar column written as JSON text: a quoted, escaped string or a bare number."""
-    return F.regexp_replace(F.to_json(F.array(value)), r"^\[|\]$", "")
-
-
 def sheet_json(cells: Column) -> Column:
     """A sheet's kept cells as one JSON object from address to value.
 
     Strings and dates become JSON strings, numbers JSON numbers and booleans JSON
-    booleans, so the document can be read back with its types.
+    booleans, so the document can be read back with its types. Values are carried as
+    variants in one map per sheet, which is written with a single ``to_json``.
     """
     def entry(c: Column) -> Column:
         value = (
-            F.when(c["value_type"] == "number", json_scalar(c["number"]))
-            .when(c["value_type"] == "boolean", c["text"])
-            .otherwise(json_scalar(cell_text(c)))
+            F.when(c["value_type"] == "number", c["number"].cast("variant"))
+            .when(c["value_type"] == "boolean", (c["text"] == "true").cast("variant"))
+            .otherwise(cell_text(c).cast("variant"))
         )
-        return F.concat(json_scalar(cell_address(c["row"], c["col"])), F.lit(": "), value)
+        return F.struct(cell_address(c["row"], c["col"]).alias("k"), value.alias("v"))
 
-    return F.concat(F.lit("{"), F.array_join(F.transform(cells, entry), ", "), F.lit("}"))
+    return F.to_json(F.map_from_entries(F.transform(cells, entry)))
 
 
 # Tasks carry this module's decoder by value, so executors need no installed copy.

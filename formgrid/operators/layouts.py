@@ -38,8 +38,6 @@ MONTHLY_LAYOUTS: dict[tuple[str, str], tuple[Block, ...]] = {
     ("MM_Wechsel", "other"): (Block(1, 11, 26, 6), Block(17, 43, 929, 6)),
 }
 
-FAMILIES = ("Gas", "other")
-
 # Tariff form: per level i in 1..7, ckey 'B.2.8.i' on row i + 2 and ckey 'B.2.9.i' on
 # row i + 12. Fields and their columns per block (None: the field is always null).
 TARIFF_BLOCKS = (
@@ -47,7 +45,6 @@ TARIFF_BLOCKS = (
     ("B.2.9", 12, {"ebene_titel": 4, "endverbraucher_wv": 8, "einspeiser": None, "pumpspeicher": None}),
 )
 TARIFF_LEVELS = 7
-TARIFF_FIELDS = ("ebene_titel", "endverbraucher_wv", "einspeiser", "pumpspeicher")
 
 # The annual total of a balance key sits in the column after December.
 TOTAL_COLUMN_OFFSET = 12
@@ -98,16 +95,6 @@ def month_of_index(index: Column) -> Column:
     return (index % 12 + 1).cast("int")
 
 
-def key_of_cell(sheet: str, family: str, row: Column, col: Column) -> Column:
-    """Key (as text) of a cell inside the layout, else null."""
-    return key_of_index(sheet, family, position_index(sheet, family, row, col))
-
-
-def total_column(sheet: str, family: str) -> int:
-    """Column of the annual total: the one after December."""
-    return blocks(sheet, family)[0].first_col + TOTAL_COLUMN_OFFSET
-
-
 def key_of_total_cell(sheet: str, family: str, row: Column, col: Column) -> Column:
     """Key of an annual-total cell (the column after December on a key row), else null."""
     expr = F.lit(None).cast("string")

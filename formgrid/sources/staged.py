@@ -28,8 +28,6 @@ SHEET_TARGETS = {
 # value's token: a quoted string (escapes kept) or a bare literal.
 _PAIR = r'"(?:[^"\\]++|\\.)*+"\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[^\s,}\]]++)'
 
-CELL_COLUMNS = ["cell", "row", "col", "value_type", "text", "number", "raw"]
-
 
 def document_entries(json_data: Column) -> Column:
     """Array of struct(cell, decoded, raw) for a sheet document, in document order.
@@ -71,13 +69,6 @@ def entry_number(e: Column) -> Column:
     return F.when(entry_type(e) == "number", e["raw"].try_cast("double"))
 
 
-def with_entries(documents: DataFrame) -> DataFrame:
-    """Add ``entries`` (see ``document_entries``) and ``readable`` to sheet documents."""
-    return documents.withColumn("entries", document_entries(F.col("json_data"))).withColumn(
-        "readable", F.col("entries").isNotNull()
-    )
-
-
 def staged_cells(documents: DataFrame) -> DataFrame:
     """One row per stored cell of sheet documents (CSV documents have no sheet name).
 

@@ -35,9 +35,6 @@ CELL_STRUCT = (
     "struct<row:int, col:int, value_type:string, text:string, number:double>"
 )
 SHEET_STRUCT = f"struct<sheet_index:int, sheet_name:string, cells:array<{CELL_STRUCT}>>"
-WORKBOOK_SCHEMA = (
-    f"object_key string, uploaded_at timestamp, problem string, sheets array<{SHEET_STRUCT}>"
-)
 
 # Refuse packages that inflate beyond this many bytes (protects executors).
 MAX_UNPACKED_BYTES = 1 << 30

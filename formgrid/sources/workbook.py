@@ -170,19 +170,22 @@ class _Workbook:
         rows, cols, kinds, texts, numbers = [], [], [], [], []
         if target not in self.package.namelist():
             raise UnreadableWorkbook(f"missing sheet part {target}")
-        row_no = 0
+        last_row = 0
         col_no = 0
+        unplaced: list[int] = []
+        local = _LocalNames()
         with self.package.open(target) as stream:
-            for event, el in ElementTree.iterparse(stream, events=("start", "end")):
-                tag = _local(el.tag)
+            for _, el in ElementTree.iterparse(stream):
+                tag = local[el.tag]
                 if tag == "row":
-                    if event == "start":
-                        row_no = int(el.get("r") or row_no + 1)
-                        col_no = 0
-                    else:
-                        el.clear()
+                    last_row = int(el.get("r") or last_row + 1)
+                    for index in unplaced:
+                        rows[index] = last_row
+                    unplaced.clear()
+                    col_no = 0
+                    el.clear()
                     continue
-                if tag != "c" or event != "end":
+                if tag != "c":
                     continue
                 ref = el.get("r")
                 match = _CELL_REF.match(ref) if ref else None
@@ -191,12 +194,13 @@ class _Workbook:
                     row_no = int(match.group(2))
                 else:
                     col_no += 1
+                    row_no = None
                 kind = el.get("t", "n")
                 style = int(el.get("s", "0") or 0)
                 value = None
                 inline = None
                 for child in el:
-                    ctag = _local(child.tag)
+                    ctag = local[child.tag]
                     if ctag == "v":
                         value = child.text
                     elif ctag == "is":
@@ -234,6 +238,8 @@ class _Workbook:
                         number, vtype = self._serial(number), "datetime"
                     else:
                         vtype = "number"
+                if row_no is None:
+                    unplaced.append(len(rows))
                 rows.append(row_no)
                 cols.append(col_no)
                 kinds.append(vtype)
@@ -242,6 +248,15 @@ class _Workbook:
         return rows, cols, kinds, texts, numbers
 
 
+class _LocalNames(dict):
+    """Local names of namespaced XML tags, computed once per distinct tag."""
+
+    def __missing__(self, tag: str) -> str:
+        name = tag.rsplit("}", 1)[-1]
+        self[tag] = name
+        return name
+
+
 def read_workbook(content: bytes) -> list[tuple[int, str, tuple]]:
     """Decode one workbook into ``[(sheet_index, sheet_name, cell columns)]``.
 

@@ -132,3 +132,24 @@ def test_csv_records_and_document(spark):
     doc = I.csv_documents(tables).collect()[0]
     assert doc.record_count == 2
     assert json.loads(doc.json_data) == [{"k": "1", "v": None}, {"k": "2", "v": "b"}]
+
+
+def test_cells_without_references_take_row_and_column_from_position():
+    import io
+    import zipfile
+
+    from tests.workbooks import FIXED
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sheet = (f'<worksheet xmlns="{main}"><sheetData>'
+             '<row r="1"><c><v>1</v></c></row>'
+             '<row><c><v>2</v></c><c><v>3</v></c></row>'
+             '<row r="5"><c r="C5"><v>4</v></c><c><v>5</v></c></row>'
+             '</sheetData></worksheet>')
+    base = build_workbook({"S": {(1, 1): 0}})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(base)) as src, zipfile.ZipFile(buf, "w") as out:
+        for info in src.infolist():
+            data = sheet.encode() if info.filename.endswith("sheet1.xml") else src.read(info)
+            out.writestr(zipfile.ZipInfo(info.filename, FIXED), data)
+    rows, cols, _, _, numbers = read_workbook(buf.getvalue())[0][2]
+    assert list(zip(rows, cols, numbers)) == [(1, 1, 1.0), (2, 1, 2.0), (2, 2, 3.0), (5, 3, 4.0), (5, 4, 5.0)]

@@ -39,7 +39,9 @@ def _key_vote(sheet: str, key):
 
 def form_votes(documents: DataFrame) -> DataFrame:
     """Per staged balance or switching cell that identifies a family: +1 gas, -1 other."""
-    cells = staged_cells(documents.where(F.col("sheet_name").isin(*JANUARY_COLUMNS)))
+    cells = staged_cells(documents.where(F.col("sheet_name").isin(*JANUARY_COLUMNS))).where(
+        (F.col("row") == HEADER_ROW) | (F.col("col") == 1)
+    )
     votes = None
     for sheet, (gas_col, other_col) in JANUARY_COLUMNS.items():
         header = (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions import address_col, address_row, lenient_float
+from formgrid.operators.joins import spread
 
 # The names of the three sheets that feed fact tables, and their targets.
 BALANCE_SHEET = "MM_Bil"
@@ -75,7 +76,8 @@ def staged_cells(documents: DataFrame) -> DataFrame:
     Columns: staging_id, file_id, sheet_name, cell, row, col, value_type, text,
     number, raw. Documents are exploded first; the typing is ordinary generated code.
     """
-    exploded = documents.where(F.col("sheet_name").isNotNull()).select(
+    sheets = spread(documents.where(F.col("sheet_name").isNotNull()), ["staging_id"])
+    exploded = sheets.select(
         "staging_id", "file_id", "sheet_name",
         F.explode_outer(document_entries(F.col("json_data"))).alias("e"),
     ).where(F.col("e").isNotNull())

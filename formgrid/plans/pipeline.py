@@ -66,6 +66,9 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     staged CSV files, rejects, then the commit marker. Archiving runs after the commit.
     """
     if store.is_committed(batch_id):
+        if archive_root is not None and store.read_batch("archive_log", batch_id).limit(1).count() == 0:
+            # Committed, but stopped before archiving finished: archiving is idempotent.
+            archive_batch(raw, store, batch_id, archive_root)
         return store.read_batch("outcomes", batch_id).drop("batch_id")
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("outcomes", batch_id)
@@ -112,12 +115,19 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     }, batch_id)
     store.commit(batch_id, "ingest")
     report_ingest(store, batch_id)
+    if crash_after == "commit":
+        raise SimulatedCrash("stopped after the commit, before archiving")
     if archive_root is not None:
-        plan = I.archive_plan(planned)
-        store.write("archive_log", archive_uploads(raw, plan, archive_root), batch_id)
+        archive_batch(raw, store, batch_id, archive_root)
     return store.read_batch("outcomes", batch_id).drop("batch_id")
 
 
+def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str) -> None:
+    """Copy a committed batch's ingested and duplicate uploads to the archive and log it."""
+    plan = I.archive_plan(store.read_batch("outcomes", batch_id))
+    store.write("archive_log", archive_uploads(raw, plan, archive_root), batch_id)
+
+
 def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: DataFrame,
                 seed_documents: DataFrame, failing: Iterable[int] = (),
                 files: DataFrame | None = None, crash_after: str | None = None) -> DataFrame:

@@ -69,7 +69,10 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
 
     def ingest_batch(batch: DataFrame, batch_number: int) -> None:
         batch_id = f"{run_name}-{batch_number}"
-        if not store.is_committed(batch_id):
+        if store.is_committed(batch_id):
+            run_ingest(batch.sparkSession, batch, store, batch_id, seed_ledger, seed_documents,
+                       archive_root)
+        else:
             run_ingest(batch.sparkSession, _new_events(batch, store), store, batch_id,
                        seed_ledger, seed_documents, archive_root)
         if then_process:

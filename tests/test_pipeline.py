@@ -142,3 +142,17 @@ def test_process_stream_restart_matches_batch(spark, tables_small):
     batch = sorted(tuple(r) for r in run_process(spark, reference, "p-1", ledger, docs).collect())
     assert streamed == batch
     assert len({r[0] for r in streamed}) == len(streamed)
+
+
+def test_archive_finishes_after_a_crash_past_the_commit(spark, store, tables_small):
+    raw, ledger, docs = seeds(spark, tables_small)
+    archive = tempfile.mkdtemp(prefix="run-archive-")
+    with pytest.raises(SimulatedCrash):
+        run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive, crash_after="commit")
+    assert store.read("archive_log").count() == 0
+    outcomes = run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive)
+    moved = outcomes.where(F.col("outcome").isin("ingested", "duplicate")).count()
+    log = store.read("archive_log").collect()
+    assert len(log) == moved and all(r.verified for r in log)
+    run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive)
+    assert store.read("archive_log").count() == moved

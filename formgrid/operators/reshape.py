@@ -155,46 +155,56 @@ def switching_facts(documents: DataFrame, year: str | None = DEFAULT_YEAR) -> Da
     )
 
 
-def _tariff_index(row: Column, col: Column) -> Column:
-    return row * 32 + col
+# Tariff cells are keyed row * _TARIFF_WIDTH + column inside the form's bounding box.
+_TARIFF_WIDTH = 32
+_TARIFF_ROWS = (
+    min(offset for _, offset, _ in L.TARIFF_BLOCKS) + 1,
+    max(offset for _, offset, _ in L.TARIFF_BLOCKS) + L.TARIFF_LEVELS,
+)
+_TARIFF_COLS = (
+    min(c for _, _, cols in L.TARIFF_BLOCKS for c in cols.values() if c is not None),
+    max(c for _, _, cols in L.TARIFF_BLOCKS for c in cols.values() if c is not None),
+)
+
+
+def _tariff_cells(entries: Column, value) -> Column:
+    """Map from cell key to ``value(entry)`` for the document's cells inside the form."""
+    def pair(e: Column) -> Column:
+        row, col = address_row(e["cell"]), address_col(e["cell"])
+        inside = row.between(*_TARIFF_ROWS) & col.between(*_TARIFF_COLS)
+        return F.struct(F.when(inside, row * _TARIFF_WIDTH + col).alias("k"), value(e).alias("v"))
+
+    return F.map_from_entries(F.filter(F.transform(entries, pair), lambda p: p["k"].isNotNull()))
 
 
 def tariff_rows(documents: DataFrame) -> DataFrame:
     """Fourteen wide tariff rows per document, with staging_id and the end-consumer
-    volume as a number (``endverbraucher_number``, converted as balance values are)."""
-    entries = F.col("entries")
-    pairs = F.transform(
-        entries,
-        lambda e: F.struct(
-            _tariff_index(address_row(e["cell"]), address_col(e["cell"])).alias("k"),
-            entry_text(e).alias("v"),
-        ),
+    volume as a number (``endverbraucher_number``, converted as balance values are).
+
+    The document's form cells become two small maps (as stored text, and as numbers) in
+    their own projection; the 14 rows then look their fields up by cell key.
+    """
+    with_maps = documents.select(
+        "staging_id", "file_id",
+        _tariff_cells(F.col("entries"), entry_text).alias("_text"),
+        _tariff_cells(F.col("entries"), entry_float).alias("_number"),
     )
-    def in_form(p: Column) -> Column:
-        return p["k"].isNotNull() & p["k"].between(0, 32 * 40)
-
-    values = F.map_from_entries(F.filter(pairs, in_form))
-    numbers_map = F.map_from_entries(F.filter(F.transform(
-        entries,
-        lambda e: F.struct(
-            _tariff_index(address_row(e["cell"]), address_col(e["cell"])).alias("k"),
-            entry_float(e).alias("v"),
-        ),
-    ), in_form))
     grid = []
     for prefix, row_offset, columns in L.TARIFF_BLOCKS:
         for level in range(1, L.TARIFF_LEVELS + 1):
-            row = level + row_offset
+            key = level + row_offset
             fields = [
-                (F.try_element_at(F.col("_values"), F.lit(row * 32 + c)) if c is not None
+                (F.try_element_at(F.col("_text"), F.lit(key * _TARIFF_WIDTH + c)) if c is not None
                  else F.lit(None).cast("string")).alias(name)
                 for name, c in columns.items()
             ]
-            volume = F.try_element_at(F.col("_numbers"), F.lit(row * 32 + columns["endverbraucher_wv"]))
-            grid.append(F.struct(F.lit(f"{prefix}.{level}").alias("ckey"),
-                                 F.lit(str(level)).alias("ebene"), *fields,
-                                 volume.alias("endverbraucher_number")))
-    with_maps = documents.select("staging_id", "file_id", values.alias("_values"), numbers_map.alias("_numbers"))
+            volume = F.try_element_at(
+                F.col("_number"), F.lit(key * _TARIFF_WIDTH + columns["endverbraucher_wv"])
+            )
+            grid.append(F.struct(
+                F.lit(f"{prefix}.{level}").alias("ckey"), F.lit(str(level)).alias("ebene"),
+                *fields, volume.alias("endverbraucher_number"),
+            ))
     rows = with_maps.select("staging_id", "file_id", F.explode(F.array(*grid)).alias("r"))
     return rows.select(
         "staging_id",

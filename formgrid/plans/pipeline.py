@@ -85,34 +85,19 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
         raise SimulatedCrash("stopped after the plan")
 
     ingested = planned.where(F.col("outcome") == "ingested")
+    tables_out = {
+        "ledger": ingested.withColumn("file_events", F.lit("Processing")),
+        "events": ingested.where(F.col("extension") == "csv").select(
+            "file_id", F.lit("Success").alias("file_events"), F.lit(Store.next_seq()).alias("seq")
+        ),
+        "rejects": I.rejects(planned),
+    }
     first_id = ingested.agg(F.min("file_id")).first()[0]
     if first_id is not None:
-        base = staging_state(store, seed_documents).agg(F.max("staging_id")).first()[0] or 0
-        keys = ingested.select("object_key", "uploaded_at", "file_id")
-        created = F.current_timestamp()
-        sheets = I.sheet_documents(I.ingested_only(books, planned)).join(keys, ["object_key", "uploaded_at"])
-        csvs = I.csv_documents(I.ingested_only(tables, planned)).join(keys, ["object_key", "uploaded_at"])
-        rank = F.col("file_id") - F.lit(first_id)
-        docs = sheets.select(
-            (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE + F.col("sheet_index")).alias("staging_id"),
-            "file_id", "sheet_name", created.alias("time_created"), "json_data",
-        ).unionByName(csvs.select(
-            (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE).alias("staging_id"),
-            "file_id", F.lit(None).cast("string").alias("sheet_name"),
-            created.alias("time_created"), "json_data",
-        ))
-        store.write("staged", docs, batch_id)
+        tables_out["staged"] = _staged_documents(store, seed_documents, books, tables, planned, first_id)
+    store.write_all(tables_out, batch_id)
     if crash_after == "staged":
-        raise SimulatedCrash("stopped after staging")
-    seq = Store.next_seq()
-    csv_done = ingested.where(F.col("extension") == "csv").select(
-        "file_id", F.lit("Success").alias("file_events"), F.lit(seq).alias("seq")
-    )
-    store.write_all({
-        "ledger": ingested.withColumn("file_events", F.lit("Processing")),
-        "events": csv_done,
-        "rejects": I.rejects(planned),
-    }, batch_id)
+        raise SimulatedCrash("stopped after staging, before the commit")
     store.commit(batch_id, "ingest")
     report_ingest(store, batch_id)
     if crash_after == "commit":
@@ -122,6 +107,31 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     return store.read_batch("outcomes", batch_id).drop("batch_id")
 
 
+def _staged_documents(store: Store, seed_documents: DataFrame, books: DataFrame, tables: DataFrame,
+                      planned: DataFrame, first_id: int) -> DataFrame:
+    """Documents of the batch's ingested files, with staging ids after the existing ones.
+
+    A file's documents get ids ``base + rank * STAGING_IDS_PER_FILE + sheet index``,
+    where the rank follows from the file's consecutive ledger id, so a replay assigns
+    the same ids.
+    """
+    ingested = planned.where(F.col("outcome") == "ingested")
+    base = staging_state(store, seed_documents).agg(F.max("staging_id")).first()[0] or 0
+    keys = ingested.select("object_key", "uploaded_at", "file_id")
+    created = F.current_timestamp()
+    sheets = I.sheet_documents(I.ingested_only(books, planned)).join(keys, ["object_key", "uploaded_at"])
+    csvs = I.csv_documents(I.ingested_only(tables, planned)).join(keys, ["object_key", "uploaded_at"])
+    rank = F.col("file_id") - F.lit(first_id)
+    return sheets.select(
+        (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE + F.col("sheet_index")).alias("staging_id"),
+        "file_id", "sheet_name", created.alias("time_created"), "json_data",
+    ).unionByName(csvs.select(
+        (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE).alias("staging_id"),
+        "file_id", F.lit(None).cast("string").alias("sheet_name"),
+        created.alias("time_created"), "json_data",
+    ))
+
+
 def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str) -> None:
     """Copy a committed batch's ingested and duplicate uploads to the archive and log it."""
     plan = I.archive_plan(store.read_batch("outcomes", batch_id))

@@ -25,20 +25,13 @@ def read_bucket(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (any Hadoop file system URI) as an upload event.
+def folder_events(files: DataFrame, root: str) -> DataFrame:
+    """Upload events from rows of Spark's binary file source (batch or stream).
 
     The path below ``root`` becomes the object key and the modification time the
-    upload time. Spark's binary file source skips empty files and names starting with
-    '_' or '.', and reads files up to 2 GiB.
+    upload time. binaryFile reports fully qualified, URL-encoded paths; the key is the
+    decoded text after the root folder's own name.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    # binaryFile reports fully qualified, URL-encoded paths; the key is the decoded
-    # text after the root folder's own name.
     folder = root.rstrip("/").rsplit("/", 1)[-1] + "/"
     decoded = F.url_decode(F.col("path"))
     key = F.substring(decoded, F.instr(decoded, folder) + len(folder), 1 << 30)
@@ -51,6 +44,16 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` (any Hadoop file system URI) as an upload event.
+
+    Spark's binary file source skips empty files and names starting with '_' or '.',
+    and reads files up to 2 GiB.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return folder_events(files, root)
+
+
 def with_names(uploads: DataFrame) -> DataFrame:
     """Add file_name, extension, energy and route derived from the object key."""
     return (

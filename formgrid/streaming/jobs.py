@@ -25,9 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from formgrid.operators.joins import filter_by_keys
 from formgrid.plans.pipeline import ledger_state, run_ingest, run_process
 from formgrid.sinks.store import Store
-from formgrid.sources.bucket import UPLOAD_KEY
+from formgrid.sources.bucket import UPLOAD_KEY, folder_events
 
 MIN_INTERVAL = "10 seconds"
+# The fixed row layout of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -51,6 +53,20 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(stream_path(spark, path))
 
 
+def read_folder_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Files landing under ``root`` (any Hadoop file system URI) as a stream of upload
+    events. A path is picked up once; a new upload to a path already seen is found by a
+    batch ingest of the folder (``sources.bucket.scan_folder``), which deduplicates by
+    content."""
+    reader = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return folder_events(reader.load(root), root)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -64,8 +80,12 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
                         seed_documents: DataFrame, checkpoint: str, run_name: str = "ingest",
                         available_now: bool = True, interval: str = MIN_INTERVAL,
                         archive_root: str | None = None, max_files: int | None = None,
-                        then_process: bool = False) -> StreamingQuery:
-    """Start the ingest stream over the upload events under ``bucket_path``."""
+                        then_process: bool = False, landing_folder: bool = False) -> StreamingQuery:
+    """Start the ingest stream over the upload events under ``bucket_path``.
+
+    ``bucket_path`` holds Parquet upload events, or with ``landing_folder`` the landed
+    files themselves.
+    """
 
     def ingest_batch(batch: DataFrame, batch_number: int) -> None:
         batch_id = f"{run_name}-{batch_number}"
@@ -82,9 +102,10 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
             run_process(batch.sparkSession, store, f"{batch_id}-process", seed_ledger,
                         seed_documents, files=registered)
 
+    source = (read_folder_stream(spark, bucket_path, max_files) if landing_folder
+              else read_stream(spark, bucket_path, max_files))
     writer = (
-        read_stream(spark, bucket_path, max_files)
-        .writeStream.foreachBatch(ingest_batch)
+        source.writeStream.foreachBatch(ingest_batch)
         .option("checkpointLocation", checkpoint)
         .queryName(f"{run_name}-ingest")
     )

@@ -44,3 +44,31 @@ def test_landing_folder_ingest_and_archive(spark):
     assert all(os.path.exists(os.path.join(landing, rel)) for rel in files)
     again = archive_uploads(raw, I.archive_plan(judged), archive).where(F.col("verified")).count()
     assert again == 3
+
+
+def test_landing_folder_stream_restart(spark):
+    from formgrid.sinks.store import Store
+    from formgrid.streaming.jobs import start_ingest_stream, stream_outcomes
+    landing = tempfile.mkdtemp(prefix="run-landing-")
+    book = build_workbook({"MM_Bil": {(1, 1): "title", (11, 3): 5}})
+
+    def land(rel, content):
+        path = os.path.join(landing, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(content)
+
+    ledger = spark.createDataFrame([], "file_id long, file_name string, hash string, file_events string, energy string")
+    docs = spark.createDataFrame(
+        [], "staging_id long, file_id long, sheet_name string, time_created timestamp, json_data string")
+    store = Store(spark, tempfile.mkdtemp(prefix="run-store-"))
+    progress = tempfile.mkdtemp(prefix="run-progress-")
+    land("a/NB1_Gas_2024_01.xlsx", book)
+    land("a/notes.txt", b"hello")
+    start_ingest_stream(spark, landing, store, ledger, docs, progress, landing_folder=True).awaitTermination()
+    land("b/NB1_Gas_2024_01 Kopie.xlsx", book)
+    land("b/list.csv", b"a,b\n1,2\n")
+    start_ingest_stream(spark, landing, store, ledger, docs, progress, landing_folder=True).awaitTermination()
+    got = {r.object_key: r.outcome for r in stream_outcomes(store).collect()}
+    assert got == {"a/NB1_Gas_2024_01.xlsx": "ingested", "a/notes.txt": "rejected",
+                   "b/NB1_Gas_2024_01 Kopie.xlsx": "duplicate", "b/list.csv": "ingested"}

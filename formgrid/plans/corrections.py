@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formgrid.operators import layouts as L
+from formgrid.sources.ledger import layout_family
 from formgrid.sources.workbook import workbook_cells
 
 CELL_VALUE = ["value_type", "text", "number"]
@@ -21,8 +23,10 @@ def correction_diff(workbooks: DataFrame) -> DataFrame:
     """Changed cells between each workbook version and the previous one of its key.
 
     ``workbooks`` are decoded workbook uploads carrying object_key, uploaded_at and hash.
-    Columns: object_key, previous_uploaded_at, uploaded_at, sheet_name, cell, change
-    ('changed', 'added', 'removed'), old_text, new_text, old_number, new_number.
+    Columns: object_key, previous_uploaded_at, uploaded_at, sheet_name, cell, key_data
+    and monat (the form position for cells inside the balance or switching layout of
+    the family named by the file name, else null), change ('changed', 'added',
+    'removed'), old_text, new_text, old_number, new_number.
     """
     versions = workbooks.where(F.col("problem").isNull()).select("object_key", "uploaded_at", "hash")
     ordered = versions.withColumn(
@@ -53,9 +57,20 @@ def correction_diff(workbooks: DataFrame) -> DataFrame:
         .when(F.col("n.cell").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
+    family = layout_family(F.regexp_extract(
+        F.substring_index("object_key", "/", -1), "_(Gas|Strom)_", 1))
+    index = F.lit(None).cast("int")
+    key = F.lit(None).cast("string")
+    for (sheet, fam) in L.MONTHLY_LAYOUTS:
+        position = L.position_index(sheet, fam, F.col("row"), F.col("col"))
+        here = (F.col("sheet_name") == sheet) & (family == fam)
+        index = F.when(here, position).otherwise(index)
+        key = F.when(here, L.key_of_index(sheet, fam, position)).otherwise(key)
     return joined.where(~same).select(
         "object_key", "previous_uploaded_at", "uploaded_at", "sheet_name",
-        F.coalesce("n.cell", "o.cell").alias("cell"), change.alias("change"),
+        F.coalesce("n.cell", "o.cell").alias("cell"),
+        key.alias("key_data"), L.month_of_index(index).cast("string").alias("monat"),
+        change.alias("change"),
         F.col("o.text").alias("old_text"), F.col("n.text").alias("new_text"),
         F.col("o.number").alias("old_number"), F.col("n.number").alias("new_number"),
     )

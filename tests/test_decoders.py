@@ -153,3 +153,18 @@ def test_cells_without_references_take_row_and_column_from_position():
             out.writestr(zipfile.ZipInfo(info.filename, FIXED), data)
     rows, cols, _, _, numbers = read_workbook(buf.getvalue())[0][2]
     assert list(zip(rows, cols, numbers)) == [(1, 1, 1.0), (2, 1, 2.0), (2, 2, 3.0), (5, 3, 4.0), (5, 4, 5.0)]
+
+
+def test_correction_diff_between_versions(spark):
+    from formgrid.plans.corrections import correction_diff
+    old = build_workbook({"MM_Bil": {(1, 1): "t", (11, 3): 1, (12, 3): 2, (13, 3): "n.v."}})
+    new = build_workbook({"MM_Bil": {(1, 1): "t", (11, 3): 1, (12, 3): 5, (14, 3): 7}})
+    key = "in/NB1_Gas_2024_01.xlsx"
+    up = uploads(spark, [(key, old), (key, new), ("in/other_Gas_.xlsx", new)])
+    rows = {(r.cell, r.change): (r.key_data, r.monat, r.old_number, r.new_number, r.old_text)
+            for r in correction_diff(I.decoded_workbooks(up)).collect()}
+    assert rows == {
+        ("C12", "changed"): ("2023", "1", 2.0, 5.0, None),
+        ("C13", "removed"): ("2024", "1", None, None, "n.v."),
+        ("C14", "added"): ("2025", "1", None, 7.0, None),
+    }

@@ -508,5 +508,6 @@ def detect_form_family(spark: SparkSession, root: str) -> DataFrame:
 
 def correction_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cells that changed between consecutive uploads of the same workbook key."""
+    checkpoint_root(spark)
     _, books, _ = _decoded(spark, root)
-    return diff(books)
+    return diff(books.checkpoint(eager=True))

@@ -80,14 +80,24 @@ def upload_index(raw: DataFrame) -> DataFrame:
     return with_names(narrow)
 
 
+def _has_shuffle(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan
+
+
 def distinct_uploads(raw: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_COPIES) -> DataFrame:
     """Distinct upload events with their content, without shuffling the content.
 
     Each event gets the id of its scan position (stable across recomputation of the
-    same file listing). Keys and ids alone are grouped to find surplus copies; when
+    same file listing; inputs that went through a shuffle are deduplicated by a plain
+    shuffle instead). Keys and ids alone are grouped to find surplus copies; when
     their number is within ``max_broadcast_copies`` they are broadcast and anti-joined
     map-side, otherwise the events are deduplicated by a regular shuffle.
     """
+    if _has_shuffle(raw):
+        # Row positions after a shuffle can change between evaluations; only a scan's
+        # positions are stable enough to identify rows.
+        return raw.dropDuplicates(UPLOAD_KEY)
     tagged = raw.withColumn("_rid", F.monotonically_increasing_id())
     keys = tagged.select(*UPLOAD_KEY, "_rid")
     repeated = (

@@ -18,7 +18,7 @@ def events(spark, rows):
     return spark.createDataFrame(
         [(k, None, T0 + dt.timedelta(minutes=m), len(c), c) for k, m, c in rows],
         "object_key string, uploaded_by string, uploaded_at timestamp, size_bytes long, content binary",
-    ).repartition(3)
+    )
 
 
 def test_distinct_uploads_removes_copies_only(spark):
@@ -78,3 +78,9 @@ def test_sort_rows_code_points_nulls_last(spark):
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "first_name string, line_no int")
     got = [r.first_name for r in sort_rows(df, "first_name", ["line_no"]).collect()]
     assert got == [" Marie", decomposed, "Marie", "Marie", "Zo\u00eb", "marie", composed, None]
+
+
+def test_distinct_uploads_after_a_shuffle_falls_back(spark):
+    rows = [("a", 0, b"x"), ("a", 0, b"x"), ("b", 1, b"z")]
+    shuffled = events(spark, rows).repartition(3, "object_key")
+    assert sorted(r.object_key for r in distinct_uploads(shuffled).collect()) == ["a", "b"]

@@ -8,6 +8,8 @@ are dropped by a broadcast anti-join whose size is checked first.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,12 @@ def upload_index(raw: DataFrame) -> DataFrame:
     return with_names(narrow)
 
 
+_SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
+
+
 def _has_shuffle(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "Exchange" in plan
+    """True when rows reach ``df`` through a shuffle (a broadcast leaves rows in place)."""
+    return bool(_SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()))
 
 
 def distinct_uploads(raw: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_COPIES) -> DataFrame:

@@ -39,9 +39,13 @@ OUTCOME_COLUMNS = ["object_key", "uploaded_at", "file_name", "extension", "hash"
                    "outcome"]
 
 
-def prepared_uploads(raw: DataFrame) -> DataFrame:
-    """Distinct uploads with names, energy, route, size, hash and content."""
-    uploads = with_names(distinct_uploads(raw))
+def prepared_uploads(raw: DataFrame, distinct: bool = False) -> DataFrame:
+    """Distinct uploads with names, energy, route, size, hash and content.
+
+    ``distinct`` says the events are already free of copies, so they are taken as
+    they are.
+    """
+    uploads = with_names(raw if distinct else distinct_uploads(raw))
     return uploads.withColumn("size_bytes", F.length("content").cast("long")).withColumn(
         "hash", content_hash(F.col("content"))
     )

@@ -58,9 +58,12 @@ def _claimed(store: Store, ledger: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
                seed_ledger: DataFrame, seed_documents: DataFrame,
-               archive_root: str | None = None, crash_after: str | None = None) -> DataFrame:
+               archive_root: str | None = None, crash_after: str | None = None,
+               distinct: bool = False) -> DataFrame:
     """Ingest one batch of upload events; returns the batch's outcomes.
 
+    ``distinct`` says the events are already free of repeated copies.
+
     Steps, each written under ``batch_id``: outcomes with new file ids (reused when the
     batch is replayed), staged documents, ledger registrations, ``Success`` events for
     staged CSV files, rejects, then the commit marker. Archiving runs after the commit.
@@ -68,11 +71,11 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     if store.is_committed(batch_id):
         if archive_root is not None and store.read_batch("archive_log", batch_id).limit(1).count() == 0:
             # Committed, but stopped before archiving finished: archiving is idempotent.
-            archive_batch(raw, store, batch_id, archive_root)
+            archive_batch(raw, store, batch_id, archive_root, distinct)
         return store.read_batch("outcomes", batch_id).drop("batch_id")
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("outcomes", batch_id)
-    uploads = I.prepared_uploads(raw)
+    uploads = I.prepared_uploads(raw, distinct)
     books = I.decoded_workbooks(uploads).checkpoint(eager=True)
     tables = I.decoded_csvs(uploads).checkpoint(eager=True)
     if planned.limit(1).count() == 0:
@@ -103,7 +106,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     if crash_after == "commit":
         raise SimulatedCrash("stopped after the commit, before archiving")
     if archive_root is not None:
-        archive_batch(raw, store, batch_id, archive_root)
+        archive_batch(raw, store, batch_id, archive_root, distinct)
     return store.read_batch("outcomes", batch_id).drop("batch_id")
 
 
@@ -132,10 +135,11 @@ def _staged_documents(store: Store, seed_documents: DataFrame, books: DataFrame,
     ))
 
 
-def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str) -> None:
+def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str,
+                  distinct: bool = False) -> None:
     """Copy a committed batch's ingested and duplicate uploads to the archive and log it."""
     plan = I.archive_plan(store.read_batch("outcomes", batch_id))
-    store.write("archive_log", archive_uploads(raw, plan, archive_root), batch_id)
+    store.write("archive_log", archive_uploads(raw, plan, archive_root, distinct), batch_id)
 
 
 def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: DataFrame,

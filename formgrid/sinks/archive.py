@@ -70,14 +70,15 @@ def _archiver(root: str):
     return archive
 
 
-def archive_uploads(raw: DataFrame, plan: DataFrame, archive_root: str) -> DataFrame:
+def archive_uploads(raw: DataFrame, plan: DataFrame, archive_root: str,
+                    distinct: bool = False) -> DataFrame:
     """Copy planned uploads (source, uploaded_at, archive_path, hash) and verify them.
 
     Returns the archive log: one row per planned upload with ``verified`` telling that
     the archived bytes hash to the upload's hash. Runs eagerly.
     """
     keys = plan.withColumnRenamed("source", "object_key").select(*UPLOAD_KEY)
-    chosen = filter_by_keys(distinct_uploads(raw), keys, UPLOAD_KEY)
+    chosen = filter_by_keys(raw if distinct else distinct_uploads(raw), keys, UPLOAD_KEY)
     digest = content_hash(F.col("content"))
     rows = chosen.select(
         F.col("object_key").alias("source"), "uploaded_at",

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formgrid.operators.joins import filter_by_keys
 from formgrid.plans.pipeline import ledger_state, run_ingest, run_process
 from formgrid.sinks.store import Store
-from formgrid.sources.bucket import UPLOAD_KEY, folder_events
+from formgrid.sources.bucket import UPLOAD_KEY, distinct_uploads, folder_events
 
 MIN_INTERVAL = "10 seconds"
 # The fixed row layout of Spark's binary file source.
@@ -89,12 +89,13 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
 
     def ingest_batch(batch: DataFrame, batch_number: int) -> None:
         batch_id = f"{run_name}-{batch_number}"
-        if store.is_committed(batch_id):
-            run_ingest(batch.sparkSession, batch, store, batch_id, seed_ledger, seed_documents,
-                       archive_root)
-        else:
-            run_ingest(batch.sparkSession, _new_events(batch, store), store, batch_id,
-                       seed_ledger, seed_documents, archive_root)
+        # Copies are removed while the batch is still a plain scan (positions are
+        # stable), then uploads already ingested by earlier batches are dropped by key.
+        events = distinct_uploads(batch)
+        if not store.is_committed(batch_id):
+            events = _new_events(events, store)
+        run_ingest(batch.sparkSession, events, store, batch_id, seed_ledger, seed_documents,
+                   archive_root, distinct=True)
         if then_process:
             registered = store.read_batch("ledger", batch_id).select("file_id")
             if registered.limit(1).count() == 0:

@@ -8,6 +8,7 @@ sort (in the sorted variant) is the only shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formgrid.operators.tabular import filter_contains, rename_select, sort_rows
 from formgrid.sinks.tables import LoadResult, append_table
@@ -21,8 +22,11 @@ TARGET_COLUMN = "field_name"
 def selected_names(users: DataFrame, pattern: str = DEFAULT_PATTERN, sort: bool = False) -> DataFrame:
     """The ``field_name`` rows a load writes (sorted by code point when asked)."""
     matching = filter_contains(users, SOURCE_COLUMN, pattern)
-    names = rename_select(matching, SOURCE_COLUMN, TARGET_COLUMN)
-    return sort_rows(names, TARGET_COLUMN) if sort else names
+    if sort:
+        # Tiebreakers let the range partitioner split a very frequent name over tasks.
+        ties = [c for c in ("export_file", "line_no") if c in users.columns]
+        matching = sort_rows(matching, SOURCE_COLUMN, ties)
+    return rename_select(matching, SOURCE_COLUMN, TARGET_COLUMN)
 
 
 def csv_filter_load(users: DataFrame, target_path: str, pattern: str = DEFAULT_PATTERN,
@@ -34,4 +38,8 @@ def csv_filter_load(users: DataFrame, target_path: str, pattern: str = DEFAULT_P
 def read_loaded(spark: SparkSession, target_path: str, sort: bool = False) -> DataFrame:
     """The rows of a loaded table, in code-point order when ``sort`` is set."""
     loaded = spark.read.parquet(target_path)
-    return sort_rows(loaded, TARGET_COLUMN) if sort else loaded
+    if not sort:
+        return loaded
+    # The scan position is a stable tiebreaker that spreads equal names over tasks.
+    positioned = loaded.withColumn("_position", F.monotonically_increasing_id())
+    return sort_rows(positioned, TARGET_COLUMN, ["_position"]).drop("_position")

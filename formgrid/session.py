@@ -34,7 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="formgrid-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -6,12 +6,21 @@ conversation or piece, with digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formgrid.llm import line_dedup, quality, simhash
+from formgrid.llm import decontaminate, line_dedup, packing, quality, simhash, tokens
 from formgrid.session import read_table
 
+MAX_TOKENS = 4096
+
+
+def word_vocabulary() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of every document and whether the base and certified rules keep it."""
@@ -35,3 +44,23 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return grouped.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id")
+
+
+def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of every document's pieces in sequences of at most 4096 tokens."""
+    return pack(read_table(spark, tables, "documents"))
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    """Tokenize and pack documents; the ids themselves are reduced to their CRC-32."""
+    pieces = tokens.tokenize_documents(documents, word_vocabulary(), MAX_TOKENS)
+    pieces = pieces.select("doc_id", "piece", "start", "length",
+                           F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces, MAX_TOKENS)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold benchmark items, verbatim or with other values."""
+    leaks = decontaminate.find_leaks(read_table(spark, tables, "documents"),
+                                     read_table(spark, tables, "benchmark"))
+    return leaks.select("doc_id", "item_id", "windows", "same_values")

@@ -98,8 +98,11 @@ class Spans(NamedTuple):
         return np.bincount(self.text, minlength=len(texts))
 
 
-def spans(texts: Texts, gap: np.ndarray) -> Spans:
-    """Runs of bytes that are not gaps; no run crosses from one text into the next."""
+def spans(texts: Texts, gap: np.ndarray, breaks: np.ndarray | None = None) -> Spans:
+    """Runs of bytes that are not gaps; no run crosses from one text into the next.
+
+    ``breaks`` marks bytes at which a new run begins even without a gap.
+    """
     size = len(texts.data)
     if not size:
         none = np.zeros(0, np.int64)
@@ -107,6 +110,8 @@ def spans(texts: Texts, gap: np.ndarray) -> Spans:
     begins, ends = np.ones(size, bool), np.ones(size, bool)
     begins[1:], ends[:-1] = gap[:-1], gap[1:]
     edges = texts.offsets[(texts.offsets > 0) & (texts.offsets < size)]
+    if breaks is not None:
+        edges = np.concatenate((edges, np.flatnonzero(breaks[1:]) + 1))
     begins[edges], ends[edges - 1] = True, True
     starts = np.flatnonzero(begins & ~gap)
     text = np.searchsorted(texts.offsets, starts, side="right") - 1

@@ -11,8 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formgrid.llm import decontaminate, line_dedup, packing, quality, simhash, tokens
-from formgrid.session import read_table
+from formgrid.llm import (
+    decontaminate,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    tokens,
+)
+from formgrid.session import new_run_dir, read_table
 
 MAX_TOKENS = 4096
 
@@ -64,3 +72,14 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     leaks = decontaminate.find_leaks(read_table(spark, tables, "documents"),
                                      read_table(spark, tables, "benchmark"))
     return leaks.select("doc_id", "item_id", "windows", "same_values")
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document by a model of nine tenths of them."""
+    documents = read_table(spark, tables, "documents")
+    model = language_model.train(documents.where(~language_model.held_out(F.col("doc_id"))),
+                                 new_run_dir(spark, "language-model"))
+    return language_model.score(documents, model).select(
+        "doc_id", language_model.held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
+        "n_known", F.lit(model.sums["tokens"]).cast("long").alias("train_tokens"),
+        "base_score", "score")

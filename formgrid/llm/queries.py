@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from formgrid.llm import (
     decontaminate,
     language_model,
+    licences,
     line_dedup,
     packing,
     quality,
     simhash,
     tokens,
+    urls,
+    warc,
 )
 from formgrid.session import new_run_dir, read_table
 
@@ -83,3 +86,21 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", language_model.held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
         "n_known", F.lit(model.sums["tokens"]).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as web archives and describe every record read back from them."""
+    folder = new_run_dir(spark, "web-archive")
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by the trained trees."""
+    return urls.judge_urls(read_table(spark, tables, "pages"))
+
+
+def find_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences stated in documents."""
+    return licences.scan_licences(read_table(spark, tables, "documents"))

@@ -33,6 +33,19 @@ ARCHIVE_LOG_SCHEMA = (
 )
 
 
+WRITE_ATTEMPTS = 3
+
+
+def open_location(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The pyarrow file system and path of a Hadoop-style URI or a local path."""
+    scheme, found, rest = uri.partition(":/")
+    if found and scheme in ("s3a", "s3n"):
+        uri = f"s3:/{rest}"
+    elif found and scheme == "file":
+        uri = f"file:///{rest.lstrip('/')}"
+    return pafs.FileSystem.from_uri(uri)
+
+
 def _sha256(filesystem: pafs.FileSystem, path: str) -> str | None:
     try:
         with filesystem.open_input_stream(path) as stream:
@@ -46,7 +59,7 @@ def _sha256(filesystem: pafs.FileSystem, path: str) -> str | None:
 
 def _archiver(root: str):
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = open_location(root)
         for batch in batches:
             verified = []
             contents = batch.column("content")
@@ -54,7 +67,9 @@ def _archiver(root: str):
             hashes = batch.column("hash").to_pylist()
             for i, rel in enumerate(paths):
                 target = f"{base.rstrip('/')}/{rel}"
-                if _sha256(filesystem, target) != hashes[i]:
+                for _ in range(WRITE_ATTEMPTS):
+                    if _sha256(filesystem, target) == hashes[i]:
+                        break
                     folder = target.rsplit("/", 1)[0]
                     filesystem.create_dir(folder, recursive=True)
                     temporary = f"{target}.part-{uuid.uuid4().hex}"

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from formgrid.llm.words import BYTES, SPACE, UPPER, Texts, hashes, slices, spans
 
 END_OF_DOCUMENT = 1
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 ALNUM = UPPER | ((BYTES >= 97) & (BYTES <= 122)) | ((BYTES >= 48) & (BYTES <= 57))
 PUNCTUATION = (BYTES > 32) & (BYTES < 127) & ~ALNUM & (BYTES != 39)
 

@@ -199,4 +199,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     listed = spark.read.parquet(f"{folder}/manifest").select("file")
-    return listed.repartition("file").mapInArrow(read, RECORDS)
+    # A given number of partitions is not merged, though the names alone are tiny.
+    return listed.repartition(max(1, listed.count()), "file").mapInArrow(read, RECORDS)

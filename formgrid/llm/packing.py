@@ -5,8 +5,8 @@ into the fullest sequence that still has room. Dual feasible functions give a lo
 bound on the number of sequences that any packing needs. While the packing needs more,
 sequences with gaps, those with much room first, change groups together with all their
 pieces, and the new groups are packed again. A group keeps its old packing unless the new one needs fewer
-sequences, so no round makes matters worse; packing ends when the bound is met or a
-round gains nothing.
+sequences, so no round makes matters worse; packing ends when the bound is met or
+several rounds gain nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from formgrid.llm.rows import settle
 
 GROUP_SIZE = 50_000
+# Packing ends after so many exchanges in a row that save no sequence.
+IDLE_ROUNDS = 2
 
 
 def lower_bound(counts: dict[int, int], capacity: int) -> int:
@@ -94,7 +96,7 @@ def place_items(items: DataFrame, capacity: int, group_size: int = GROUP_SIZE) -
     counts = dict(items.groupBy("length").count().collect())  # at most one row per length
     bound = lower_bound(counts, capacity)
     kind = "item long, length long, sequence long, offset long, free long"
-    placed, free, before, turn = None, 0, None, 0
+    placed, free, before, turn, idle = None, 0, None, 0, 0
     pending, size = items.select("item", "length", F.col("item").alias("sequence")), items.count()
     while True:
         groups = max(1, -(-size // group_size))
@@ -103,10 +105,11 @@ def place_items(items: DataFrame, capacity: int, group_size: int = GROUP_SIZE) -
             lambda group: pack_group(group, capacity), kind))
         placed = packed if placed is None else placed.where(F.col("free") < free).unionByName(packed)
         total = placed.where("item = sequence").count()
-        if total <= bound or (before is not None and total >= before and free == 1):
+        idle = idle + 1 if free == 1 and total == before else 0
+        if total <= bound or idle == IDLE_ROUNDS:
             return placed
         # Half-empty sequences first; when they gain nothing more, all with any gap.
-        free = 1 if before is not None and total >= before else capacity // 16 + 1
+        free = 1 if total == before or free == 1 else capacity // 16 + 1
         before, turn = total, turn + 1
         pending = placed.where(F.col("free") >= free).select("item", "length", "sequence")
         size = pending.count()

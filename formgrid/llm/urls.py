@@ -45,7 +45,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The longest rule that fits, as a struct of rule and verdict, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         name, slash, start = rule.partition("/")
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(slash + start)

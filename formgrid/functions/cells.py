@@ -37,18 +37,30 @@ def cell_address(row: Column, col: Column) -> Column:
     return F.concat(column_letters(col), row.cast("string"))
 
 
-# A stored address: one leading character (A..Z, or '[' and beyond for columns past Z
-# in older documents) followed by the decimal row number.
-_STORED_ADDRESS = r"^(.)([0-9]+)$"
+# A stored address: column letters (or, in older documents, one character from '[' on
+# for columns past Z) followed by the decimal row number.
+_STORED_ADDRESS = r"^([A-Z]{1,3}|.)([0-9]+)$"
 
 
 def address_row(stored: Column) -> Column:
-    """Row number of a stored single-character address such as 'C11' or '[5'."""
+    """Row number of a stored address such as 'C11', 'AA5' or '[5'; null beyond int."""
     digits = F.regexp_extract(stored, _STORED_ADDRESS, 2)
-    return F.when(digits != "", digits.cast("int"))
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def address_col(stored: Column) -> Column:
-    """Column number of a stored address: the leading character's code point minus 64."""
+    """Column number of a stored address: A is 1, Z is 26, AA and '[' are 27."""
     lead = F.regexp_extract(stored, _STORED_ADDRESS, 1)
-    return F.when(lead != "", F.ascii(lead) - 64)
+    digit = [F.ascii(F.substring(lead, i, 1)) - 64 for i in (1, 2, 3)]
+    return (F.when(F.length(lead) == 3, (digit[0] * 26 + digit[1]) * 26 + digit[2])
+            .when(F.length(lead) == 2, digit[0] * 26 + digit[1])
+            .when(lead != "", digit[0]))
+
+
+def last_value_map(pairs: Column) -> Column:
+    """Map from an array of struct(k, v); of entries with one key, the last counts."""
+    keys = F.transform(pairs, lambda p: p["k"])
+    last = F.filter(pairs, lambda p, i: ~F.exists(
+        F.slice(pairs, i + 2, F.size(pairs)), lambda q: q["k"] == p["k"]))
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.map_from_entries(F.when(unique, pairs).otherwise(last))

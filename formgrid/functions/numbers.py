@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Possessive repeats keep the match of very long digit strings off the stack.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 # Python's float() grammar: sign, digits with single '_' between them, optional
 # fraction and exponent, or inf / infinity / nan in any case. Spark's own cast would
 # also accept '1d' and hex floats and refuse '1_000', hence the guard.

@@ -51,7 +51,7 @@ def form_votes(documents: DataFrame) -> DataFrame:
         vote = F.when(header & (F.col("col") == gas_col), 1).when(header & (F.col("col") == other_col), -1)
         key = F.regexp_extract(F.col("text"), r"^Position\s+([0-9]+)", 1)
         label = (F.col("sheet_name") == sheet) & (F.col("col") == 1) & (key != "")
-        vote = F.coalesce(vote, F.when(label, _key_vote(sheet, key.cast("int"))))
+        vote = F.coalesce(vote, F.when(label, _key_vote(sheet, key.try_cast("int"))))
         votes = vote if votes is None else F.coalesce(votes, vote)
     return cells.select("file_id", votes.alias("vote")).where(F.col("vote").isNotNull() & (F.col("vote") != 0))
 
@@ -70,6 +70,8 @@ def detect_form_family(documents: DataFrame, ledger: DataFrame) -> DataFrame:
         F.when(F.col("gas_votes") > F.col("other_votes"), F.lit("Gas"))
         .when(F.col("other_votes") > F.col("gas_votes"), F.lit("other"))
     )
+    forms = documents.where(F.col("sheet_name").isin(*JANUARY_COLUMNS)).select("file_id").distinct()
+    tallies = forms.join(tallies, "file_id", "left").na.fill(0, ["gas_votes", "other_votes"])
     files = ledger.select("file_id", "file_name", "energy")
     out = tallies.join(files, "file_id").select(
         "file_id", "file_name", "energy",

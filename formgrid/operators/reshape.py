@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions import address_col, address_row
+from formgrid.functions.cells import last_value_map
 from formgrid.operators import layouts as L
 from formgrid.operators.joins import spread
 from formgrid.sources.ledger import layout_family
@@ -71,7 +72,7 @@ def _layout_values(sheet: str, family: str, entries: Column, value) -> Column:
     """Map from layout index to value for the document's cells inside the layout."""
     index = _cell_index(sheet, family)
     pairs = F.transform(entries, lambda e: F.struct(index(e).alias("k"), value(e).alias("v")))
-    return F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
+    return last_value_map(F.filter(pairs, lambda p: p["k"].isNotNull()))
 
 
 def _dense_grid(sheet: str, family: str, values: Column) -> Column:
@@ -174,7 +175,7 @@ def _tariff_cells(entries: Column, value) -> Column:
         inside = row.between(*_TARIFF_ROWS) & col.between(*_TARIFF_COLS)
         return F.struct(F.when(inside, row * _TARIFF_WIDTH + col).alias("k"), value(e).alias("v"))
 
-    return F.map_from_entries(F.filter(F.transform(entries, pair), lambda p: p["k"].isNotNull()))
+    return last_value_map(F.filter(F.transform(entries, pair), lambda p: p["k"].isNotNull()))
 
 
 def tariff_rows(documents: DataFrame) -> DataFrame:

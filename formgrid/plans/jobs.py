@@ -477,8 +477,9 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 def process_pending(spark: SparkSession, root: str) -> DataFrame:
     """Process pending ledger files read as a stream; returns each processed file's status."""
     store, progress = _stream_folders(spark, "process-stream")
-    query = start_process_stream(spark, f"{root}/file_registry.parquet", store, _ledger(spark, root),
-                                 _documents(spark, root), progress)
+    query = start_process_stream(spark, f"{root}/file_registry.parquet", store,
+                                 lambda: _ledger(spark, root), lambda: _documents(spark, root),
+                                 progress)
     query.awaitTermination()
     return stream_status(store)
 

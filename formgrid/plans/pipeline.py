@@ -24,9 +24,6 @@ from formgrid.sources.ledger import LEDGER_COLUMNS, current_ledger
 
 LOG = logging.getLogger("formgrid")
 
-# Staging ids of one file's documents: file rank * this + sheet index.
-STAGING_IDS_PER_FILE = 4096
-
 
 class SimulatedCrash(RuntimeError):
     """Raised by a job asked to stop at a given step (for recovery tests)."""
@@ -91,7 +88,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     tables_out = {
         "ledger": ingested.withColumn("file_events", F.lit("Processing")),
         "events": ingested.where(F.col("extension") == "csv").select(
-            "file_id", F.lit("Success").alias("file_events"), F.lit(Store.next_seq()).alias("seq")
+            "file_id", F.lit("Success").alias("file_events"), F.lit(store.next_seq()).alias("seq")
         ),
         "rejects": I.rejects(planned),
     }
@@ -114,8 +111,8 @@ def _staged_documents(store: Store, seed_documents: DataFrame, books: DataFrame,
                       planned: DataFrame, first_id: int) -> DataFrame:
     """Documents of the batch's ingested files, with staging ids after the existing ones.
 
-    A file's documents get ids ``base + rank * STAGING_IDS_PER_FILE + sheet index``,
-    where the rank follows from the file's consecutive ledger id, so a replay assigns
+    A file's documents get ids ``base + rank * sheets + sheet index``, where
+    ``sheets`` is the most that a workbook of the batch has and the rank follows from the file's consecutive ledger id, so a replay assigns
     the same ids.
     """
     ingested = planned.where(F.col("outcome") == "ingested")
@@ -124,12 +121,13 @@ def _staged_documents(store: Store, seed_documents: DataFrame, books: DataFrame,
     created = F.current_timestamp()
     sheets = I.sheet_documents(I.ingested_only(books, planned)).join(keys, ["object_key", "uploaded_at"])
     csvs = I.csv_documents(I.ingested_only(tables, planned)).join(keys, ["object_key", "uploaded_at"])
+    per_file = (books.agg(F.max(F.array_max("sheets.sheet_index"))).first()[0] or 0) + 1
     rank = F.col("file_id") - F.lit(first_id)
     return sheets.select(
-        (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE + F.col("sheet_index")).alias("staging_id"),
+        (F.lit(base + 1) + rank * per_file + F.col("sheet_index")).alias("staging_id"),
         "file_id", "sheet_name", created.alias("time_created"), "json_data",
     ).unionByName(csvs.select(
-        (F.lit(base + 1) + rank * STAGING_IDS_PER_FILE).alias("staging_id"),
+        (F.lit(base + 1) + rank * per_file).alias("staging_id"),
         "file_id", F.lit(None).cast("string").alias("sheet_name"),
         created.alias("time_created"), "json_data",
     ))
@@ -144,12 +142,14 @@ def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str
 
 def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: DataFrame,
                 seed_documents: DataFrame, failing: Iterable[int] = (),
-                files: DataFrame | None = None, crash_after: str | None = None) -> DataFrame:
+                files: DataFrame | None = None, crash_after: str | None = None,
+                year: str | None = R.DEFAULT_YEAR) -> DataFrame:
     """Process the pending files (all, or those in ``files``) as one batch.
 
     The pending file list is saved first and reused by a replay; facts of failed files
     never reach a target; status events and the per-file status are written last,
-    followed by the commit marker. Returns the batch's per-file status.
+    followed by the commit marker. ``year`` is the reporting year of the monthly facts.
+    Returns the batch's per-file status.
     """
     if store.is_committed(batch_id):
         return store.read_batch("process_status", batch_id).drop("batch_id")
@@ -161,13 +161,12 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
             pending = pending.join(files.select("file_id").distinct(), "file_id", "left_semi")
         store.write("process_plans", pending, batch_id)
         planned = store.read_batch("process_plans", batch_id)
-    batch_ledger = ledger.join(planned.select("file_id"), "file_id", "left_semi").withColumn(
-        "file_events", F.lit("Processing")
-    )
+    # Files that another batch committed since the plan was made are not repeated.
+    batch_ledger = P.pending_ledger(ledger).join(planned.select("file_id"), "file_id", "left_semi")
     docs = P.pending_documents(staging_state(store, seed_documents), batch_ledger)
     failed = P.failed_files(docs, failing).checkpoint(eager=True)
     good_docs = docs.join(failed, "file_id", "left_anti")
-    balance, switching, tariff = P.facts(good_docs, batch_ledger)
+    balance, switching, tariff = P.facts(good_docs, batch_ledger, year)
     store.write_all({
         "mm_bil": balance.select("staging_id", *R.FACT_COLUMNS),
         "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),
@@ -178,7 +177,7 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
                            written["mengen_nv_blindstrom"]).checkpoint(eager=True)
     if crash_after == "facts":
         raise SimulatedCrash("stopped between the fact and the status writes")
-    seq = Store.next_seq()
+    seq = store.next_seq()
     store.write_all({
         "events": status.select("file_id", F.col("status").alias("file_events"), F.lit(seq).alias("seq")),
         "process_status": status,

@@ -113,7 +113,8 @@ class Store:
         ).withColumn("committed_at", F.current_timestamp())
         self.write("commits", marker, batch_id)
 
-    @staticmethod
-    def next_seq() -> int:
-        """Sequence number for status events: microseconds since the epoch."""
-        return time.time_ns() // 1000
+    def next_seq(self) -> int:
+        """Sequence number for status events: microseconds since the epoch, but always
+        beyond the committed ones, whatever the clock says."""
+        last = self.read("events").agg(F.max("seq")).first()[0] or 0
+        return max(last + 1, time.time_ns() // 1000)

@@ -50,6 +50,9 @@ def unique_header(names: list[str]) -> list[str]:
     return out
 
 
+_LAST_LINE = "\x00end"
+
+
 def read_csv_bytes(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     """Header and records of one CSV file; empty content gives no header."""
     if not content:
@@ -59,10 +62,15 @@ def read_csv_bytes(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     except UnicodeDecodeError as exc:
         raise UnreadableCsv(f"not UTF-8: {exc}") from exc
     text = text.removeprefix("﻿")
+    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
+    # A last line of its own shows that no quote is still open before it.
+    text = f"{text}\n{_LAST_LINE}"
     try:
         lines = [row for row in csv.reader(io.StringIO(text, newline=""), strict=False) if row]
     except csv.Error as exc:
         raise UnreadableCsv(str(exc)) from exc
+    if lines.pop() != [_LAST_LINE]:
+        raise UnreadableCsv("a quoted field does not end")
     if not lines:
         return [], []
     header = unique_header(lines[0])

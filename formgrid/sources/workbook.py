@@ -36,9 +36,6 @@ CELL_STRUCT = (
 )
 SHEET_STRUCT = f"struct<sheet_index:int, sheet_name:string, cells:array<{CELL_STRUCT}>>"
 
-# Refuse packages that inflate beyond this many bytes (protects executors).
-MAX_UNPACKED_BYTES = 1 << 30
-
 # Built-in number formats that display dates or times.
 DATE_FORMAT_IDS = frozenset(range(14, 23)) | frozenset((45, 46, 47))
 
@@ -101,8 +98,6 @@ class _Workbook:
     def __init__(self, content: bytes):
         try:
             self.package = zipfile.ZipFile(io.BytesIO(content))
-            if sum(i.file_size for i in self.package.infolist()) > MAX_UNPACKED_BYTES:
-                raise UnreadableWorkbook("unpacks beyond the size limit")
             root_rels = _rels(self.package, "")
         except (zipfile.BadZipFile, ValueError, KeyError, OSError) as exc:
             raise UnreadableWorkbook(str(exc)) from exc
@@ -245,6 +240,13 @@ class _Workbook:
                 kinds.append(vtype)
                 texts.append(text)
                 numbers.append(number)
+        places = {place: i for i, place in enumerate(zip(rows, cols, strict=True))}
+        if len(places) < len(rows):
+            # Of cells with one address, the last counts.
+            kept = [i for i, place in enumerate(zip(rows, cols, strict=True))
+                    if None in place or places[place] == i]
+            return tuple([values[i] for i in kept]
+                         for values in (rows, cols, kinds, texts, numbers))
         return rows, cols, kinds, texts, numbers
 
 

@@ -8,7 +8,7 @@
   partial rows) and adds nothing. Upload events already ingested by an earlier batch
   (copies that arrive again) are dropped before ingesting, by key.
 * ``start_process_stream`` reads ledger rows as a stream and processes, per
-  micro-batch, those files the committed ledger still has in ``Processing``.
+  micro-batch, all files the committed ledger still has in ``Processing``.
 * ``start_ingest_stream(..., then_process=True)`` runs both steps in every
   micro-batch of one query, processing exactly the files that batch registered.
 
@@ -18,16 +18,21 @@ what is there and stop.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formgrid.operators.joins import filter_by_keys
+from formgrid.operators.reshape import DEFAULT_YEAR
 from formgrid.plans.pipeline import ledger_state, run_ingest, run_process
 from formgrid.sinks.store import Store
 from formgrid.sources.bucket import UPLOAD_KEY, distinct_uploads, folder_events
 
 MIN_INTERVAL = "10 seconds"
+Source = DataFrame | Callable[[], DataFrame]
 # The fixed row layout of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -113,20 +118,33 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
     return _trigger(writer, available_now, interval).start()
 
 
-def start_process_stream(spark: SparkSession, ledger_path: str, store: Store, seed_ledger: DataFrame,
-                         seed_documents: DataFrame, checkpoint: str, run_name: str = "process",
+def start_process_stream(spark: SparkSession, ledger_path: str, store: Store, seed_ledger: Source,
+                         seed_documents: Source, checkpoint: str, run_name: str = "process",
                          available_now: bool = True, interval: str = MIN_INTERVAL,
-                         max_files: int | None = None) -> StreamingQuery:
-    """Start processing ledger rows arriving under ``ledger_path`` as they come."""
+                         max_files: int | None = None,
+                         year: str | None = DEFAULT_YEAR) -> StreamingQuery:
+    """Process pending files whenever ledger rows arrive under ``ledger_path``.
+
+    ``seed_ledger`` and ``seed_documents`` are DataFrames or, for tables that grow while
+    the stream runs, functions that read them anew for each micro-batch. Every batch
+    takes all files still pending, so one that was not visible when its row arrived is
+    processed by the next; a restarted stream first works off what is pending. A file's
+    documents must be staged before its ledger row lands.
+    """
 
     def process_batch(batch: DataFrame, batch_number: int) -> None:
         batch_id = f"{run_name}-{batch_number}"
-        arriving = batch.where(F.col("file_events") == "Processing").select("file_id")
-        pending = ledger_state(store, seed_ledger).where(F.col("file_events") == "Processing")
-        files = arriving.join(pending.select("file_id"), "file_id", "left_semi")
-        if files.limit(1).count() == 0:
-            return
-        run_process(batch.sparkSession, store, batch_id, seed_ledger, seed_documents, files=files)
+        process_all(batch.sparkSession, batch_id)
+
+    def process_all(session: SparkSession, batch_id: str) -> None:
+        ledger = seed_ledger() if callable(seed_ledger) else seed_ledger
+        documents = seed_documents() if callable(seed_documents) else seed_documents
+        pending = ledger_state(store, ledger).where(F.col("file_events") == "Processing")
+        if pending.limit(1).count():
+            run_process(session, store, batch_id, ledger, documents, year=year)
+
+    if store.read("process_status").limit(1).count():
+        process_all(spark, f"{run_name}-resumed-{uuid.uuid4().hex}")
 
     writer = (
         read_stream(spark, ledger_path, max_files)

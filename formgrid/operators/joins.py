@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Input that one task is expected to take from a scan.
+TASK_BYTES = 128 << 20
+
 # Row limit for broadcasting a key set (keys of a few dozen bytes each).
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -27,11 +30,11 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Give row-heavy work at least one task per core.
 
     A table stored in few large files scans as few partitions, which would run a
-    per-row decode or explode in one or two tasks. In that case the rows are
-    hash-partitioned by ``keys`` (deterministic under task retries) over the session's
-    default parallelism; a scan that already yields enough partitions is left as is.
+    per-row decode or explode in one or two tasks. Rows that are too few bytes for all
+    cores, by the optimizer's estimate, are hash-partitioned by ``keys`` (deterministic
+    under task retries) over the session's default parallelism; larger inputs are left
+    as they are. Nothing is run to find out.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df if size >= cores * TASK_BYTES else df.repartition(cores, *keys)

@@ -30,6 +30,7 @@ from formgrid.sources.staged import (
     document_entries,
     entry_float,
     entry_text,
+    entry_type,
 )
 
 # The reporting year written with every monthly fact.
@@ -115,15 +116,15 @@ def balance_facts(documents: DataFrame, year: str | None = DEFAULT_YEAR) -> Data
 def layout_cells(documents: DataFrame, sheet: str) -> DataFrame:
     """Cells of monthly-form documents (from ``documents_with_family``) inside the layout.
 
-    One row per present cell with its entry ``e``, ``layout_index``, ``key_data``,
-    ``month`` and lenient ``value``.
+    One row per cell that holds a value (JSON null is none) with its entry ``e``,
+    ``layout_index``, ``key_data``, ``month`` and lenient ``value``.
     """
     # explode_outer: a plain explode makes the optimizer infer a size(entries) > 0
     # filter and push it to the scan, which would parse every document twice.
     cells = documents.select(
         "staging_id", "file_id", "family",
         F.explode_outer("entries").alias("e"),
-    ).where(F.col("e").isNotNull()).select(
+    ).where(F.col("e").isNotNull() & entry_type(F.col("e")).isNotNull()).select(
         "*",
         address_row(F.col("e.cell")).alias("row"),
         address_col(F.col("e.cell")).alias("col"),

@@ -132,11 +132,18 @@ def registrations(decided: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def rejects(decided: DataFrame) -> DataFrame:
     """Uploads that cannot be ingested, with the reason; they stay in the bucket."""
-    return decided.where(F.col("outcome") == "rejected").select(
+    return decided.where(F.col("reason").isNotNull()).select(
         F.col("object_key").alias("path"), "uploaded_at", "reason"
     )
 
 
+def skipped_sheets(workbooks: DataFrame) -> DataFrame:
+    """Malformed sheets left out of workbooks that can otherwise be read."""
+    return workbooks.select(
+        F.col("object_key").alias("path"), "uploaded_at", F.inline("skipped")
+    )
+
+
 def archive_plan(decided: DataFrame) -> DataFrame:
     """Moves of ingested and duplicate uploads to ``<hash>/<file name>``."""
     return decided.where(F.col("outcome").isin("ingested", "duplicate")).select(
@@ -150,7 +157,7 @@ def archive_plan(decided: DataFrame) -> DataFrame:
 def sheet_documents(workbooks: DataFrame) -> DataFrame:
     """One document per sheet with kept cells: sheet_index, sheet_name, cell_count, json_data."""
     kept = with_kept_cells(workbooks.where(F.col("problem").isNull()))
-    sheets = kept.select(*[c for c in kept.columns if c not in ("sheets", "problem")],
+    sheets = kept.select(*[c for c in kept.columns if c not in ("sheets", "skipped", "problem")],
                          F.explode("sheets").alias("s"))
     return sheets.select(
         *[c for c in sheets.columns if c != "s"],

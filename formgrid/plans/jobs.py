@@ -24,6 +24,7 @@ from formgrid.plans import process as P
 from formgrid.plans.corrections import correction_diff as diff
 from formgrid.plans.pipeline import committed_fact_counts, ledger_state, run_ingest, run_process
 from formgrid.session import checkpoint_root, new_run_dir, read_table
+from formgrid.sinks.archive import archive_uploads
 from formgrid.sinks.store import Store
 from formgrid.sinks.tables import metrics_frame
 from formgrid.sources import csvfile, workbook
@@ -123,8 +124,13 @@ def month_cell(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skip_processed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Uploads whose content the ledger already records as processed."""
-    return reports.skip_processed_files(_index(spark, root), _ledger(spark, root))
+    """Uploads whose content the ledger already records as processed, which are copied to
+    the archive instead of being ingested."""
+    known = reports.skip_processed_files(_index(spark, root), _ledger(spark, root))
+    processed = known.where("processed").select(F.col("object_key").alias("source"), "uploaded_at")
+    archive_uploads(read_table(spark, root, "bucket_objects"), processed,
+                    f"{new_run_dir(spark, 'processed')}/archive")
+    return known
 
 
 def flag_known_hashes(spark: SparkSession, root: str) -> DataFrame:
@@ -195,45 +201,51 @@ def csv_header_families(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _decided(spark: SparkSession, root: str):
-    checkpoint_root(spark)
-    uploads, books, tables = _decoded(spark, root)
-    books, tables = books.checkpoint(eager=True), tables.checkpoint(eager=True)
-    status = I.upload_status(uploads, books, tables)
-    return I.outcomes(status, _ledger(spark, root)), books, tables
-
-
 def list_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Uploads that cannot be ingested, with the reason."""
-    decided, _, _ = _decided(spark, root)
-    return I.rejects(decided)
+    return I.rejects(I.upload_status(*_decoded(spark, root)))
+
+
+def _ingested(spark: SparkSession, root: str, archive: bool = False) -> Store:
+    """A new store into which every upload was ingested."""
+    store = Store(spark, new_run_dir(spark, "ingest"))
+    run_ingest(spark, read_table(spark, root, "bucket_objects"), store, "ingest-1",
+               _ledger(spark, root), _documents(spark, root),
+               archive_root=f"{store.root}/archive" if archive else None)
+    return store
 
 
 def archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """Archive moves of ingested and duplicate uploads, to <hash>/<file name>."""
-    decided, _, _ = _decided(spark, root)
-    return I.archive_plan(decided).drop("hash")
+    """Ingest every upload, then copy ingested and duplicate ones to <hash>/<file name>."""
+    log = _ingested(spark, root, archive=True).read("archive_log")
+    return log.select("source", "uploaded_at", "archive_path")
 
 
 def register_files(spark: SparkSession, root: str) -> DataFrame:
-    """New ledger rows for ingested uploads, with consecutive ids after the ledger's."""
-    decided, _, _ = _decided(spark, root)
-    rows = I.registrations(decided, _ledger(spark, root))
-    return rows.select("file_id", "object_key", "uploaded_at", "file_name", "hash", "energy", "file_events")
+    """Ledger rows appended for ingested uploads, with consecutive ids after the ledger's."""
+    return _ingested(spark, root).read("ledger").select(
+        "file_id", "object_key", "uploaded_at", "file_name", "hash", "energy", "file_events")
+
+
+def _staged(spark: SparkSession, root: str) -> DataFrame:
+    """Documents staged by ingesting every upload, with the upload they come from."""
+    store = _ingested(spark, root)
+    files = store.read("ledger").select("file_id", "object_key", "uploaded_at")
+    return store.read("staged").join(files, "file_id")
 
 
 def stage_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON document per non-empty sheet of every ingested workbook."""
-    decided, books, _ = _decided(spark, root)
-    docs = I.sheet_documents(I.ingested_only(books, decided))
-    return docs.select("object_key", "uploaded_at", "sheet_name", "cell_count", "json_data")
+    """One staged JSON document per non-empty sheet of every ingested workbook."""
+    cells = F.size(F.json_object_keys("json_data")).cast("long")
+    return _staged(spark, root).where("sheet_name IS NOT NULL").select(
+        "object_key", "uploaded_at", "sheet_name", cells.alias("cell_count"), "json_data")
 
 
 def stage_csv(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON array document per ingested CSV upload."""
-    decided, _, tables = _decided(spark, root)
-    docs = I.csv_documents(I.ingested_only(tables, decided))
-    return docs.select("object_key", "uploaded_at", "record_count", "json_data")
+    """One staged JSON array document per ingested CSV upload."""
+    records = F.json_array_length("json_data").cast("long")
+    return _staged(spark, root).where("sheet_name IS NULL").select(
+        "object_key", "uploaded_at", records.alias("record_count"), "json_data")
 
 
 # -- ledger and staging --------------------------------------------------------
@@ -383,11 +395,7 @@ def ingest_files(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per distinct upload with its outcome.
     """
-    store = _store(spark, "ingest")
-    out = run_ingest(spark, read_table(spark, root, "bucket_objects"), store, "ingest-1",
-                     _ledger(spark, root), _documents(spark, root),
-                     archive_root=f"{store.root}/archive")
-    return out.select(*I.OUTCOME_COLUMNS)
+    return _ingested(spark, root, archive=True).read("outcomes").select(*I.OUTCOME_COLUMNS)
 
 
 def process_files(spark: SparkSession, root: str) -> DataFrame:

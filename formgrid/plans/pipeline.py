@@ -25,10 +25,6 @@ from formgrid.sources.ledger import LEDGER_COLUMNS, current_ledger
 LOG = logging.getLogger("formgrid")
 
 
-class SimulatedCrash(RuntimeError):
-    """Raised by a job asked to stop at a given step (for recovery tests)."""
-
-
 def ledger_state(store: Store, seed_ledger: DataFrame) -> DataFrame:
     """Current ledger: the seed ledger plus committed registrations, latest status wins."""
     registered = store.read("ledger").select(*LEDGER_COLUMNS)
@@ -55,8 +51,7 @@ def _claimed(store: Store, ledger: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
                seed_ledger: DataFrame, seed_documents: DataFrame,
-               archive_root: str | None = None, crash_after: str | None = None,
-               distinct: bool = False) -> DataFrame:
+               archive_root: str | None = None, distinct: bool = False) -> DataFrame:
     """Ingest one batch of upload events; returns the batch's outcomes.
 
     ``distinct`` says the events are already free of repeated copies.
@@ -81,8 +76,6 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
         ids = I.registrations(decided, ledger).select("object_key", "uploaded_at", "file_id")
         store.write("outcomes", decided.join(ids, ["object_key", "uploaded_at"], "left"), batch_id)
         planned = store.read_batch("outcomes", batch_id)
-    if crash_after == "plan":
-        raise SimulatedCrash("stopped after the plan")
 
     ingested = planned.where(F.col("outcome") == "ingested")
     tables_out = {
@@ -91,17 +84,14 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
             "file_id", F.lit("Success").alias("file_events"), F.lit(store.next_seq()).alias("seq")
         ),
         "rejects": I.rejects(planned),
+        "skipped_sheets": I.skipped_sheets(books),
     }
     first_id = ingested.agg(F.min("file_id")).first()[0]
     if first_id is not None:
         tables_out["staged"] = _staged_documents(store, seed_documents, books, tables, planned, first_id)
     store.write_all(tables_out, batch_id)
-    if crash_after == "staged":
-        raise SimulatedCrash("stopped after staging, before the commit")
     store.commit(batch_id, "ingest")
     report_ingest(store, batch_id)
-    if crash_after == "commit":
-        raise SimulatedCrash("stopped after the commit, before archiving")
     if archive_root is not None:
         archive_batch(raw, store, batch_id, archive_root, distinct)
     return store.read_batch("outcomes", batch_id).drop("batch_id")
@@ -112,8 +102,8 @@ def _staged_documents(store: Store, seed_documents: DataFrame, books: DataFrame,
     """Documents of the batch's ingested files, with staging ids after the existing ones.
 
     A file's documents get ids ``base + rank * sheets + sheet index``, where
-    ``sheets`` is the most that a workbook of the batch has and the rank follows from the file's consecutive ledger id, so a replay assigns
-    the same ids.
+    ``sheets`` is the most that a workbook of the batch has and the rank follows from the
+    file's consecutive ledger id, so a replay assigns the same ids.
     """
     ingested = planned.where(F.col("outcome") == "ingested")
     base = staging_state(store, seed_documents).agg(F.max("staging_id")).first()[0] or 0
@@ -142,8 +132,7 @@ def archive_batch(raw: DataFrame, store: Store, batch_id: str, archive_root: str
 
 def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: DataFrame,
                 seed_documents: DataFrame, failing: Iterable[int] = (),
-                files: DataFrame | None = None, crash_after: str | None = None,
-                year: str | None = R.DEFAULT_YEAR) -> DataFrame:
+                files: DataFrame | None = None, year: str | None = R.DEFAULT_YEAR) -> DataFrame:
     """Process the pending files (all, or those in ``files``) as one batch.
 
     The pending file list is saved first and reused by a replay; facts of failed files
@@ -175,8 +164,6 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     written = {t: store.read_batch(t, batch_id) for t in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom")}
     status = P.file_status(batch_ledger, failed, written["mm_bil"], written["mm_wechsel"],
                            written["mengen_nv_blindstrom"]).checkpoint(eager=True)
-    if crash_after == "facts":
-        raise SimulatedCrash("stopped between the fact and the status writes")
     seq = store.next_seq()
     store.write_all({
         "events": status.select("file_id", F.col("status").alias("file_events"), F.lit(seq).alias("seq")),

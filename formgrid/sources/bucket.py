@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +91,23 @@ def _has_shuffle(df: DataFrame) -> bool:
     return bool(_SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()))
 
 
+def _with_row_id(raw: DataFrame) -> DataFrame:
+    """Add ``_rid``, which names the same row whenever ``raw`` is computed again.
+
+    Rows of a Parquet scan are named by file and position in it. The rows of a stream's
+    micro-batch, whose partitions are fixed, are numbered.
+    """
+    try:
+        return raw.withColumn("_rid", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return raw.withColumn("_rid", F.struct(F.monotonically_increasing_id()))
+
+
 def distinct_uploads(raw: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_COPIES) -> DataFrame:
     """Distinct upload events with their content, without shuffling the content.
 
-    Each event gets the id of its scan position (stable across recomputation of the
-    same file listing; inputs that went through a shuffle are deduplicated by a plain
-    shuffle instead). Keys and ids alone are grouped to find surplus copies; when
+    Each event is named by its place in the input (inputs that went through a shuffle
+    are deduplicated by a plain shuffle instead). Keys and ids alone are grouped to find surplus copies; when
     their number is within ``max_broadcast_copies`` they are broadcast and anti-joined
     map-side, otherwise the events are deduplicated by a regular shuffle.
     """
@@ -103,7 +115,7 @@ def distinct_uploads(raw: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_C
         # Row positions after a shuffle can change between evaluations; only a scan's
         # positions are stable enough to identify rows.
         return raw.dropDuplicates(UPLOAD_KEY)
-    tagged = raw.withColumn("_rid", F.monotonically_increasing_id())
+    tagged = _with_row_id(raw)
     keys = tagged.select(*UPLOAD_KEY, "_rid")
     repeated = (
         keys.groupBy(*UPLOAD_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.functions import MISSING_TEXT_TOKENS
+from formgrid.functions.numbers import lenient_text_float
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -14,17 +15,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     Spark's CSV reader takes a single ``nullValue`` and keeps 'NA' and similar tokens as
     text, so the files are first read as text columns, the tokens are nulled, and each
     column is then cast to the narrowest of long, double, boolean or string that all of
-    its values fit (as a type-inferring reader would). Header names are kept as they
-    are, including leading blanks.
+    its values fit (as a type-inferring reader would). Quoted fields may hold line
+    breaks. Header names are kept as they are, including leading blanks.
     """
     raw = (
-        spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+        spark.read.option("header", "true").option("sep", sep).option("escape", '"').option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false").csv(path)
     )
-    tokens = [t for t in MISSING_TEXT_TOKENS if t != "null"]
     cleaned = raw.select(*[
-        F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+        F.when(F.col(f"`{c}`").isin(*MISSING_TEXT_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
         for c in raw.columns
     ])
     checks = []
@@ -33,7 +33,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         checks += [
             F.count(col).alias(f"{c}\x00n"),
             F.count(col.try_cast("long")).alias(f"{c}\x00long"),
-            F.count(col.try_cast("double")).alias(f"{c}\x00double"),
+            F.count(F.when(~F.contains(col, F.lit("_")), lenient_text_float(col))).alias(f"{c}\x00double"),
             F.count(F.when(F.lower(col).isin("true", "false"), 1)).alias(f"{c}\x00boolean"),
         ]
     counts = cleaned.agg(*checks).first().asDict()

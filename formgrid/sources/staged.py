@@ -25,16 +25,20 @@ SHEET_TARGETS = {
     TARIFF_SHEET: "mengen_nv_blindstrom",
 }
 
-# One "name": value pair of a JSON object whose values are scalars; group 2 is the
-# value's token: a quoted string (escapes kept) or a bare literal.
-_PAIR = r'"(?:[^"\\]++|\\.)*+"\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[^\s,}\]]++)'
+# A quoted string (escapes kept), and the token of a scalar value: a string or a literal.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = rf'{_STRING}|[^\s,"\[\]{{}}]++'
+# One "name": value pair, and a whole object of such pairs with nothing after it.
+_PAIR = rf"{_STRING}\s*+:\s*+({_SCALAR})"
+_OBJECT = (rf"^\s*+\{{\s*+(?:{_STRING}\s*+:\s*+(?:{_SCALAR})\s*+(?:,\s*+(?=\")|(?=\}})))*+"
+           r"\}\s*+$")
 
 
 def document_entries(json_data: Column) -> Column:
     """Array of struct(cell, decoded, raw) for a sheet document, in document order.
 
     ``raw`` is the value's JSON token and ``decoded`` its value as decoded text. The
-    array is null when the text is not a JSON object of scalars. Typed views of an
+    array is null when the text is not one JSON object of scalars. Typed views of an
     entry (``entry_type``, ``entry_text``, ``entry_number``, ``entry_float``) are plain
     column expressions, usable on an exploded entry or inside a lambda.
     """
@@ -45,7 +49,7 @@ def document_entries(json_data: Column) -> Column:
         F.map_values(decoded).alias("decoded"),
         tokens.alias("raw"),
     )
-    aligned = decoded.isNotNull() & (F.size(F.map_keys(decoded)) == F.size(tokens))
+    aligned = json_data.rlike(_OBJECT) & decoded.isNotNull() & (F.size(F.map_keys(decoded)) == F.size(tokens))
     return F.when(aligned, zipped)
 
 

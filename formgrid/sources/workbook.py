@@ -19,6 +19,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from xml.etree import ElementTree
@@ -39,6 +40,9 @@ SHEET_STRUCT = f"struct<sheet_index:int, sheet_name:string, cells:array<{CELL_ST
 # Built-in number formats that display dates or times.
 DATE_FORMAT_IDS = frozenset(range(14, 23)) | frozenset((45, 46, 47))
 
+# Rows and columns are 32-bit numbers.
+MAX_POSITION = (1 << 31) - 1
+
 _OFFICE_DOCUMENT = "/officeDocument"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _FORMAT_NOISE = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
@@ -162,6 +166,7 @@ class _Workbook:
         return number + 1462 if self.date1904 else number
 
     def cells(self, target: str) -> tuple[list, list, list, list, list]:
+        """Rows, columns, types, texts and numbers of a sheet's cells."""
         rows, cols, kinds, texts, numbers = [], [], [], [], []
         if target not in self.package.namelist():
             raise UnreadableWorkbook(f"missing sheet part {target}")
@@ -240,6 +245,8 @@ class _Workbook:
                 kinds.append(vtype)
                 texts.append(text)
                 numbers.append(number)
+        if max((x for x in (*rows, *cols) if x is not None), default=0) > MAX_POSITION:
+            raise UnreadableWorkbook("a cell lies outside any sheet")
         places = {place: i for i, place in enumerate(zip(rows, cols, strict=True))}
         if len(places) < len(rows):
             # Of cells with one address, the last counts.
@@ -259,23 +266,35 @@ class _LocalNames(dict):
         return name
 
 
-def read_workbook(content: bytes) -> list[tuple[int, str, tuple]]:
-    """Decode one workbook into ``[(sheet_index, sheet_name, cell columns)]``.
+_MALFORMED = (UnreadableWorkbook, zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
+              KeyError, ValueError, IndexError, OSError, EOFError, RuntimeError, OverflowError)
+
 
-    Raises ``UnreadableWorkbook`` when the bytes are not a readable workbook; a file is
-    decoded completely before anything is returned, so no partial file is emitted.
+def read_sheets(content: bytes) -> tuple[list[tuple[int, str, tuple]], list[tuple[str, str]]]:
+    """Decode one workbook into ``[(sheet_index, sheet_name, cell columns)]`` and the
+    malformed sheets it had to skip, ``[(sheet_name, problem)]``.
+
+    Raises ``UnreadableWorkbook`` when the bytes are not a workbook or none of its sheets
+    can be read.
     """
     try:
         book = _Workbook(content)
-        return [
-            (index, name, book.cells(target))
-            for index, (name, target) in enumerate(book.sheets)
-        ]
-    except UnreadableWorkbook:
-        raise
-    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError,
-            IndexError, OSError, EOFError, RuntimeError) as exc:
+    except _MALFORMED as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
+    sheets, skipped = [], []
+    for index, (name, target) in enumerate(book.sheets):
+        try:
+            sheets.append((index, name, book.cells(target)))
+        except _MALFORMED as exc:
+            skipped.append((name, f"{type(exc).__name__}: {exc}"))
+    if skipped and not sheets:
+        raise UnreadableWorkbook(skipped[0][1])
+    return sheets, skipped
+
+
+def read_workbook(content: bytes) -> list[tuple[int, str, tuple]]:
+    """The readable sheets of one workbook (see ``read_sheets``)."""
+    return read_sheets(content)[0]
 
 
 _CELL_TYPE = pa.struct([
@@ -286,6 +305,8 @@ _SHEET_TYPE = pa.struct([
     ("sheet_index", pa.int32()), ("sheet_name", pa.string()), ("cells", pa.list_(_CELL_TYPE)),
 ])
 
+_SKIPPED_TYPE = pa.list_(pa.struct([("sheet_name", pa.string()), ("reason", pa.string())]))
+
 # Emit an Arrow batch once this many cells are buffered.
 _CELLS_PER_BATCH = 200_000
 
@@ -321,36 +342,40 @@ def _decoder(carry: list[str]):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content")
-            start, problems, files, buffered = 0, [], [], 0
+            start, problems, missed, files, buffered = 0, [], [], [], 0
             for i in range(batch.num_rows):
                 try:
-                    sheets = read_workbook(contents[i].as_py() or b"")
+                    sheets, skipped = read_sheets(contents[i].as_py() or b"")
                     problem = None
                 except UnreadableWorkbook as exc:
-                    sheets, problem = [], str(exc) or "unreadable"
+                    sheets, skipped, problem = [], [], str(exc) or "unreadable"
                 problems.append(problem)
+                missed.append([{"sheet_name": n, "reason": p} for n, p in skipped])
                 files.append(sheets)
                 buffered += sum(len(sheet[2][0]) for sheet in sheets) + 1
                 if buffered >= _CELLS_PER_BATCH or i == batch.num_rows - 1:
                     part = batch.slice(start, i + 1 - start)
                     yield pa.RecordBatch.from_arrays(
                         [part.column(c) for c in carry]
-                        + [pa.array(problems, pa.string()), _sheets_array(files)],
-                        names=carry + ["problem", "sheets"],
+                        + [pa.array(problems, pa.string()), pa.array(missed, _SKIPPED_TYPE),
+                           _sheets_array(files)],
+                        names=carry + ["problem", "skipped", "sheets"],
                     )
-                    start, problems, files, buffered = i + 1, [], [], 0
+                    start, problems, missed, files, buffered = i + 1, [], [], [], 0
     return decode
 
 
 def decode_workbooks(uploads: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """One row per workbook upload: the ``carry`` columns, problem and sheets.
+    """One row per workbook upload: the ``carry`` columns, problem, skipped and sheets.
 
     ``uploads`` needs the carried columns (object_key and uploaded_at by default) and
     content; route it first so that only workbook uploads are decoded.
     """
     carry = carry or ["object_key", "uploaded_at"]
     fields = [uploads.schema[c] for c in carry]
-    schema = StructType(fields + list(StructType.fromDDL("problem string, sheets array<" + SHEET_STRUCT + ">").fields))
+    schema = StructType(fields + list(StructType.fromDDL(
+        "problem string, skipped array<struct<sheet_name:string, reason:string>>, "
+        f"sheets array<{SHEET_STRUCT}>").fields))
     return uploads.select(*carry, "content").mapInArrow(_decoder(carry), schema)
 
 

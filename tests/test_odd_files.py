@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import json
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +12,18 @@ from pyspark.sql import functions as F
 from formgrid.functions import address_col, address_row
 from formgrid.functions.numbers import lenient_text_float
 from formgrid.operators.forms import detect_form_family
+from formgrid.operators.reshape import unpivot_switching
 from formgrid.plans.pipeline import run_process
 from formgrid.session import new_run_dir
 from formgrid.sinks.archive import open_location
 from formgrid.sinks.store import Store
+from formgrid.sources.bucket import distinct_uploads
 from formgrid.sources.csvfile import UnreadableCsv, read_csv_bytes
+from formgrid.sources.delimited import read_delimited
+from formgrid.sources.staged import document_entries
+from formgrid.sources.workbook import UnreadableWorkbook, decode_workbooks, read_workbook
 from formgrid.streaming.jobs import start_process_stream, stream_status
+from tests.workbooks import build_workbook
 
 LEDGER = "file_id long, file_name string, hash string, file_events string, energy string"
 STAGED = "staging_id long, file_id long, sheet_name string, time_created timestamp, json_data string"
@@ -89,3 +97,60 @@ def test_locations_of_object_stores_are_translated(tmp_path):
     assert open_location(str(tmp_path))[1] == str(tmp_path)
     files, path = open_location("s3a://bucket/archive?region=eu-central-1")
     assert (files.type_name, path) == ("s3", "bucket/archive")
+
+
+def with_part(content: bytes, part: str, text: str) -> bytes:
+    """The workbook with one part replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, text if name == part else old.read(name))
+    return out.getvalue()
+
+
+def test_a_malformed_sheet_is_skipped_and_listed(spark):
+    # Deliberately broken sheets: cut-off XML, and a row number beyond any sheet.
+    book = build_workbook({"good": {(2, 1): 5}, "bad": {(2, 1): 6}})
+    part = "xl/worksheets/sheet2.xml"
+    cut = with_part(book, part, "<worksheet><sheetData><row")
+    far = with_part(book, part, '<worksheet><row><c r="A99999999999"><v>1</v></c></row></worksheet>')
+    rows = [("cut.xlsx", None, bytearray(cut)), ("far.xlsx", None, bytearray(far))]
+    uploads = spark.createDataFrame(rows, "object_key string, uploaded_at timestamp, content binary")
+    found = decode_workbooks(uploads).collect()
+    assert [(r.problem, [s.sheet_name for s in r.sheets], [s.sheet_name for s in r.skipped])
+            for r in found] == [(None, ["good"], ["bad"])] * 2
+    with pytest.raises(UnreadableWorkbook):
+        read_workbook(with_part(build_workbook({"bad": {(2, 1): 6}}), "xl/worksheets/sheet1.xml", "<"))
+
+
+def test_only_whole_objects_of_scalars_are_documents(spark):
+    good = ['{}', ' {"A1" : "x,}\\"{", "B2":null ,"C3":-1.5e3}\n', '{"A1":true}']
+    bad = ['{"C11":1} trailing', '{"C11":{"x":1}}', '{"C11":[1]}', '{"C11":1,}', '[1]', "", '{"C11":1']
+    long = json.dumps({f"A{i}": "text " * 9 for i in range(50_000)})
+    frame = spark.createDataFrame([(d,) for d in [*good, long, *bad]], "d string")
+    sizes = [r[0] for r in frame.select(F.size(document_entries(F.col("d")))).collect()]
+    assert sizes[:4] == [0, 3, 1, 50_000] and all(n in (None, -1) for n in sizes[4:])
+
+
+def test_null_cells_give_no_switching_fact(spark):
+    documents = {1: '{"E11":null,"F11":3,"G11":"x"}'}
+    rows = staged(spark, documents).withColumn("sheet_name", F.lit("MM_Wechsel"))
+    facts = unpivot_switching(rows, ledger(spark, [1])).select("value_data").collect()
+    assert sorted(r[0] or 0 for r in facts) == [0, 3]
+
+
+def test_delimited_values_and_types(spark, tmp_path):
+    (tmp_path / "list.csv").write_text('a; b;c;d;e\n1;1.5;1d;null;"two\nlines"\nnull;2;3;NA;x\n')
+    found = read_delimited(spark, str(tmp_path / "list.csv"))
+    assert found.dtypes == [("a", "bigint"), (" b", "double"), ("c", "string"), ("d", "string"), ("e", "string")]
+    assert [tuple(r) for r in found.collect()] == [(1, 1.5, "1d", None, "two\nlines"), (None, 2.0, "3", None, "x")]
+
+
+def test_repeated_events_are_removed_without_moving_contents(spark, tmp_path):
+    events = [(f"k{i % 30}", None, bytearray(b"x")) for i in range(50)]
+    schema = "object_key string, uploaded_at timestamp, content binary"
+    frame = spark.createDataFrame(events, schema).withColumn("uploaded_at", F.lit("2024-01-01").cast("timestamp"))
+    frame.repartition(5).write.parquet(str(tmp_path / "events"))
+    found = distinct_uploads(spark.read.parquet(str(tmp_path / "events")))
+    assert sorted(r.object_key for r in found.collect()) == sorted({k for k, _, _ in events})
+    assert "_metadata" in found._jdf.queryExecution().analyzed().toString()

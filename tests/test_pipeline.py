@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from formgrid.plans import pipeline
 from formgrid.plans.pipeline import (
-    SimulatedCrash,
     committed_fact_counts,
     ledger_state,
     run_ingest,
@@ -19,6 +19,17 @@ from formgrid.sinks.store import Store
 from formgrid.streaming.jobs import start_ingest_stream, stream_outcomes
 
 
+class Stopped(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+def stop(monkeypatch, target, name):
+    """Make the next steps named ``name`` stop the job, until the patch is undone."""
+    def stopped(*args, **kwargs):
+        raise Stopped(name)
+    monkeypatch.setattr(target, name, stopped)
+
+
 @pytest.fixture()
 def store(spark):
     return Store(spark, tempfile.mkdtemp(prefix="run-store-"))
@@ -48,12 +59,14 @@ def test_process_replay_adds_nothing(spark, store, tables_small):
     assert states == {"Success"}
 
 
-def test_crash_between_fact_and_status_writes(spark, store, tables_small):
+def test_crash_between_fact_and_status_writes(spark, store, tables_small, monkeypatch):
     _, ledger, docs = seeds(spark, tables_small)
     pending = [r.file_id for r in ledger.where(F.col("file_events") == "Processing").collect()]
     failing = pending[:2]
-    with pytest.raises(SimulatedCrash):
-        run_process(spark, store, "p-1", ledger, docs, failing=failing, crash_after="facts")
+    stop(monkeypatch, store, "next_seq")
+    with pytest.raises(Stopped):
+        run_process(spark, store, "p-1", ledger, docs, failing=failing)
+    monkeypatch.undo()
     assert fact_rows(store) == {"mm_bil": 0, "mm_wechsel": 0, "mengen_nv_blindstrom": 0}
     status = run_process(spark, store, "p-1", ledger, docs, failing=failing)
     by_file = {r.file_id: r.status for r in status.collect()}
@@ -65,10 +78,12 @@ def test_crash_between_fact_and_status_writes(spark, store, tables_small):
     assert fact_rows(store) == fact_rows(reference)
 
 
-def test_ingest_outcomes_registration_and_replay(spark, store, tables_small):
+def test_ingest_outcomes_registration_and_replay(spark, store, tables_small, monkeypatch):
     raw, ledger, docs = seeds(spark, tables_small)
-    with pytest.raises(SimulatedCrash):
-        run_ingest(spark, raw, store, "i-1", ledger, docs, crash_after="staged")
+    stop(monkeypatch, store, "commit")
+    with pytest.raises(Stopped):
+        run_ingest(spark, raw, store, "i-1", ledger, docs)
+    monkeypatch.undo()
     outcomes = run_ingest(spark, raw, store, "i-1", ledger, docs)
     ingested = outcomes.where(F.col("outcome") == "ingested")
     ids = [r.file_id for r in ingested.collect()]
@@ -144,11 +159,13 @@ def test_process_stream_restart_matches_batch(spark, tables_small):
     assert len({r[0] for r in streamed}) == len(streamed)
 
 
-def test_archive_finishes_after_a_crash_past_the_commit(spark, store, tables_small):
+def test_archive_finishes_after_a_crash_past_the_commit(spark, store, tables_small, monkeypatch):
     raw, ledger, docs = seeds(spark, tables_small)
     archive = tempfile.mkdtemp(prefix="run-archive-")
-    with pytest.raises(SimulatedCrash):
-        run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive, crash_after="commit")
+    stop(monkeypatch, pipeline, "archive_batch")
+    with pytest.raises(Stopped):
+        run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive)
+    monkeypatch.undo()
     assert store.read("archive_log").count() == 0
     outcomes = run_ingest(spark, raw, store, "i-1", ledger, docs, archive_root=archive)
     moved = outcomes.where(F.col("outcome").isin("ingested", "duplicate")).count()

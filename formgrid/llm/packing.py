@@ -4,9 +4,9 @@ Pieces are packed in groups of bounded size by best fit decreasing: longest firs
 into the fullest sequence that still has room. Dual feasible functions give a lower
 bound on the number of sequences that any packing needs. While the packing needs more,
 sequences with gaps, those with much room first, change groups together with all their
-pieces, and the new groups are packed again. A group keeps its old packing unless the new one needs fewer
-sequences, so no round makes matters worse; packing ends when the bound is met or
-several rounds gain nothing.
+pieces, and the new groups are packed again. A group keeps its old packing unless the new
+one needs fewer sequences, so no round makes matters worse; packing ends when the bound
+is met or several rounds gain nothing.
 """
 
 from __future__ import annotations

@@ -7,8 +7,9 @@ of the training half of the labels. On the other half, an exact binomial test ch
 every language that the set rejects at most ``risk`` of the good documents. The tests of
 one language run in order and stop at the first failure, so they need no correction
 among themselves; the confidence is divided over the languages. Of the certified sets,
-the most lenient one that rejects nearly as many bad documents as any is used. A language with too
-few labels to certify anything keeps all documents that pass the fixed base rules.
+the most lenient one that rejects nearly as many bad documents as any is used. A language
+with too few labels to certify anything keeps all documents that pass the fixed base
+rules.
 """
 
 from __future__ import annotations
@@ -130,7 +131,8 @@ def fit_rules(measured: DataFrame, labels: DataFrame, risk: float = 0.02,
     beyond = [F.greatest(*(F.col(s) > 1.05 * F.col(f"cut_{s}")[i] + 0.005 for s in SIGNALS))
               for i in range(len(TAILS))]
     same_lang = F.col("known.lang").eqNullSafe(F.col("cut.lang"))
-    tallies = known.alias("known").join(cut.alias("cut"), same_lang).groupBy("cut.lang", *(f"cut_{s}" for s in SIGNALS)).agg(
+    with_cutoffs = known.alias("known").join(cut.alias("cut"), same_lang)
+    tallies = with_cutoffs.groupBy("cut.lang", *(f"cut_{s}" for s in SIGNALS)).agg(
         F.count_if(F.col("good") & ~F.col("training")).alias("trials"),
         *(F.count_if(b & F.col("good") & ~F.col("training")).alias(f"lost_{i}")
           for i, b in enumerate(beyond)),

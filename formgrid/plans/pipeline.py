@@ -20,6 +20,7 @@ from formgrid.operators import reshape as R
 from formgrid.plans import process as P
 from formgrid.sinks.archive import archive_uploads
 from formgrid.sinks.store import Store
+from formgrid.sinks.tables import append_table, metrics_frame
 from formgrid.sources.ledger import LEDGER_COLUMNS, current_ledger
 
 LOG = logging.getLogger("formgrid")
@@ -161,7 +162,7 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
         "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),
         "mengen_nv_blindstrom": tariff.select("staging_id", *R.TARIFF_COLUMNS),
     }, batch_id)
-    written = {t: store.read_batch(t, batch_id) for t in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom")}
+    written = {t: store.read_batch(t, batch_id) for t in FACT_TABLES}
     status = P.file_status(batch_ledger, failed, written["mm_bil"], written["mm_wechsel"],
                            written["mengen_nv_blindstrom"]).checkpoint(eager=True)
     seq = store.next_seq()
@@ -174,6 +175,33 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
     return store.read_batch("process_status", batch_id).drop("batch_id")
 
 
+FACT_TABLES = ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom")
+
+
+def publish_facts(store: Store, batch_id: str, format: str = "jdbc",
+                  options: dict[str, str] | None = None, folder: str | None = None) -> DataFrame:
+    """Append a committed batch's facts to tables of the same names outside the store.
+
+    With ``jdbc``, ``options`` holds the connection (url, user, driver, ...); the tables
+    may exist with generated keys of their own. File formats write below ``folder``. A
+    table that was loaded before is left out when the batch is published again; one
+    whose load was cut short can keep part of its rows, as ``append_table`` says.
+    Returns target_table and row_count of every load.
+    """
+    if not store.is_committed(batch_id):
+        raise ValueError(f"batch {batch_id} is not committed")
+    for table in FACT_TABLES:
+        marker = f"{batch_id}-{table}"
+        if store.read_batch("publications", marker).limit(1).count():
+            continue
+        rows = store.read_batch(table, batch_id).drop("batch_id", "staging_id")
+        target = None if folder is None else f"{folder}/{table}"
+        given = {"dbtable": table, **(options or {})} if format == "jdbc" else options
+        store.write("publications", metrics_frame(rows, append_table(rows, target, table, format, given)), marker)
+    loads = store.read_all("publications")
+    return loads.where(F.col("batch_id").isin([f"{batch_id}-{t}" for t in FACT_TABLES])).drop("batch_id")
+
+
 def committed_fact_counts(store: Store) -> DataFrame:
     """Rows per file present in the three committed targets."""
     bil = store.read("mm_bil").select(F.col("file_data_id").alias("file_id"))
@@ -196,7 +224,7 @@ def process_metrics(store: Store, batch_id: str) -> dict[str, int]:
     """Files per status and rows written per target by one processing batch."""
     per_status = store.read_batch("process_status", batch_id).groupBy("status").count().collect()
     metrics = {f"files_{r['status'].lower()}": int(r["count"]) for r in per_status}
-    for target in ("mm_bil", "mm_wechsel", "mengen_nv_blindstrom"):
+    for target in FACT_TABLES:
         metrics[f"rows_{target}"] = store.read_batch(target, batch_id).count()
     return metrics
 

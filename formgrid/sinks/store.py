@@ -8,8 +8,8 @@ between writes therefore leaves rows nobody reads, and the replay overwrites the
 
 Tables: ``ledger`` (registrations), ``events`` (status changes), ``staged`` (sheet and
 CSV documents), ``outcomes`` and ``rejects`` (per upload), ``skipped_sheets``, ``archive_log``, ``mm_bil``,
-``mm_wechsel``, ``mengen_nv_blindstrom``, ``process_plans``, ``process_status`` and
-``commits``. One writer per store is assumed.
+``mm_wechsel``, ``mengen_nv_blindstrom``, ``process_plans``, ``process_status``,
+``publications`` (loads into other tables) and ``commits``. One writer per store is assumed.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ SCHEMAS = {
                             "kommentar string, file_id long",
     "process_plans": "file_id long",
     "process_status": "file_id long, status string, bil_rows long, wechsel_rows long, tariff_rows long",
+    "publications": "target_table string, row_count long",
     "commits": "kind string, committed_at timestamp",
 }
 

@@ -37,24 +37,33 @@ def cell_address(row: Column, col: Column) -> Column:
     return F.concat(column_letters(col), row.cast("string"))
 
 
-# A stored address: column letters (or, in older documents, one character from '[' on
-# for columns past Z) followed by the decimal row number.
-_STORED_ADDRESS = r"^([A-Z]{1,3}|.)([0-9]+)$"
+# A stored address is a column followed by the decimal row number. The column is one
+# character ('[' and on stand for columns past Z in older documents) or several letters.
+# Trimming digits is much cheaper than a regular expression, and there are many cells.
+
+def _stored_column(stored: Column) -> Column:
+    return F.rtrim(stored, F.lit("0123456789"))
+
+
+def _is_address(stored: Column) -> Column:
+    lead = _stored_column(stored)
+    return (F.length(stored) > F.length(lead)) & (
+        (F.length(lead) == 1) | lead.rlike("^[A-Z]{2,3}$"))
 
 
 def address_row(stored: Column) -> Column:
     """Row number of a stored address such as 'C11', 'AA5' or '[5'; null beyond int."""
-    digits = F.regexp_extract(stored, _STORED_ADDRESS, 2)
-    return F.when(digits != "", digits.try_cast("int"))
+    digits = F.substring(stored, F.length(_stored_column(stored)) + 1, F.length(stored))
+    return F.when(_is_address(stored), digits.try_cast("int"))
 
 
 def address_col(stored: Column) -> Column:
     """Column number of a stored address: A is 1, Z is 26, AA and '[' are 27."""
-    lead = F.regexp_extract(stored, _STORED_ADDRESS, 1)
+    lead = _stored_column(stored)
     digit = [F.ascii(F.substring(lead, i, 1)) - 64 for i in (1, 2, 3)]
-    return (F.when(F.length(lead) == 3, (digit[0] * 26 + digit[1]) * 26 + digit[2])
-            .when(F.length(lead) == 2, digit[0] * 26 + digit[1])
-            .when(lead != "", digit[0]))
+    return F.when(_is_address(stored), F.when(F.length(lead) == 1, digit[0])
+                  .when(F.length(lead) == 2, digit[0] * 26 + digit[1])
+                  .otherwise((digit[0] * 26 + digit[1]) * 26 + digit[2]))
 
 
 def last_value_map(pairs: Column) -> Column:

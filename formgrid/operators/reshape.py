@@ -69,11 +69,11 @@ def _cell_index(sheet: str, family: str):
     return lambda e: L.position_index(sheet, family, address_row(e["cell"]), address_col(e["cell"]))
 
 
-def _layout_values(sheet: str, family: str, entries: Column, value) -> Column:
-    """Map from layout index to value for the document's cells inside the layout."""
+def _layout_pairs(sheet: str, family: str, entries: Column, value) -> Column:
+    """Layout index and value of the document's cells inside the layout."""
     index = _cell_index(sheet, family)
     pairs = F.transform(entries, lambda e: F.struct(index(e).alias("k"), value(e).alias("v")))
-    return last_value_map(F.filter(pairs, lambda p: p["k"].isNotNull()))
+    return F.filter(pairs, lambda p: p["k"].isNotNull())
 
 
 def _dense_grid(sheet: str, family: str, values: Column) -> Column:
@@ -95,10 +95,12 @@ def balance_facts(documents: DataFrame, year: str | None = DEFAULT_YEAR) -> Data
     the grid positions look their values up in it.
     """
     entries = F.col("entries")
-    with_values = documents.select(
+    with_pairs = documents.select(
         "staging_id", "file_id", "family",
-        _per_family(BALANCE_SHEET, lambda s, f: _layout_values(s, f, entries, entry_float)).alias("values"),
+        _per_family(BALANCE_SHEET, lambda s, f: _layout_pairs(s, f, entries, entry_float)).alias("pairs"),
     )
+    with_values = with_pairs.select(
+        "staging_id", "file_id", "family", last_value_map(F.col("pairs")).alias("values"))
     rows = with_values.select(
         "staging_id", "file_id", "family",
         F.explode(_per_family(BALANCE_SHEET, lambda s, f: _dense_grid(s, f, F.col("values")))).alias("r"),
@@ -124,11 +126,11 @@ def layout_cells(documents: DataFrame, sheet: str) -> DataFrame:
     cells = documents.select(
         "staging_id", "file_id", "family",
         F.explode_outer("entries").alias("e"),
-    ).where(F.col("e").isNotNull() & entry_type(F.col("e")).isNotNull()).select(
-        "*",
-        address_row(F.col("e.cell")).alias("row"),
-        address_col(F.col("e.cell")).alias("col"),
-    )
+    ).where(F.col("e").isNotNull() & entry_type(F.col("e")).isNotNull())
+    # inline keeps row and column computed once per cell; as plain columns, the filter on
+    # the layout index would repeat them for every comparison with a block.
+    place = F.struct(address_row(F.col("e.cell")).alias("row"), address_col(F.col("e.cell")).alias("col"))
+    cells = cells.select("*", F.inline(F.array(place)))
     row, col = F.col("row"), F.col("col")
     index = _per_family(sheet, lambda s, f: L.position_index(s, f, row, col))
     with_index = cells.withColumn("layout_index", index).where(F.col("layout_index").isNotNull())
@@ -170,13 +172,13 @@ _TARIFF_COLS = (
 
 
 def _tariff_cells(entries: Column, value) -> Column:
-    """Map from cell key to ``value(entry)`` for the document's cells inside the form."""
+    """Cell key and ``value(entry)`` of the document's cells inside the form."""
     def pair(e: Column) -> Column:
         row, col = address_row(e["cell"]), address_col(e["cell"])
         inside = row.between(*_TARIFF_ROWS) & col.between(*_TARIFF_COLS)
         return F.struct(F.when(inside, row * _TARIFF_WIDTH + col).alias("k"), value(e).alias("v"))
 
-    return last_value_map(F.filter(F.transform(entries, pair), lambda p: p["k"].isNotNull()))
+    return F.filter(F.transform(entries, pair), lambda p: p["k"].isNotNull())
 
 
 def tariff_rows(documents: DataFrame) -> DataFrame:
@@ -186,11 +188,13 @@ def tariff_rows(documents: DataFrame) -> DataFrame:
     The document's form cells become two small maps (as stored text, and as numbers) in
     their own projection; the 14 rows then look their fields up by cell key.
     """
-    with_maps = documents.select(
+    with_pairs = documents.select(
         "staging_id", "file_id",
         _tariff_cells(F.col("entries"), entry_text).alias("_text"),
         _tariff_cells(F.col("entries"), entry_float).alias("_number"),
     )
+    with_maps = with_pairs.select(
+        "staging_id", "file_id", *(last_value_map(F.col(c)).alias(c) for c in ("_text", "_number")))
     grid = []
     for prefix, row_offset, columns in L.TARIFF_BLOCKS:
         for level in range(1, L.TARIFF_LEVELS + 1):

@@ -49,7 +49,8 @@ def document_entries(json_data: Column) -> Column:
         F.map_values(decoded).alias("decoded"),
         tokens.alias("raw"),
     )
-    aligned = json_data.rlike(_OBJECT) & decoded.isNotNull() & (F.size(F.map_keys(decoded)) == F.size(tokens))
+    # The sizes come first: what is always evaluated is evaluated only once per row.
+    aligned = (F.size(F.map_keys(decoded)) == F.size(tokens)) & json_data.rlike(_OBJECT)
     return F.when(aligned, zipped)
 
 

@@ -11,6 +11,7 @@ from formgrid.plans import jobs
 from formgrid.plans.pipeline import publish_facts, run_process
 from formgrid.session import new_run_dir
 from formgrid.sinks.store import Store
+from formgrid.sinks.tables import append_table
 from tests.workbooks import build_workbook
 
 AT = datetime(2025, 3, 1)
@@ -75,3 +76,9 @@ def test_facts_are_published_once_per_batch(spark, tables, tmp_path):
             ("mm_bil", 120), ("mm_wechsel", 0), ("mengen_nv_blindstrom", 0)}
         facts = spark.read.parquet(f"{target}/mm_bil")
         assert facts.count() == 120 and facts.where("value_data = 2 AND `jähr` = '2025'").count() == 1
+
+
+def test_a_second_append_adds_its_rows(spark, tmp_path):
+    rows = spark.range(3)
+    loads = [append_table(rows, str(tmp_path / "t"), "t").row_count for _ in range(2)]
+    assert loads == [3, 3] and spark.read.parquet(str(tmp_path / "t")).count() == 6

@@ -1,8 +1,9 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark.
 
 Training counts word pairs in two shuffles of packed arrays. The first deals pairs out by
-their first word; each part merges its counts and writes them as a sorted array of pair
-hashes. The second deals out what is known about single words; each part merges that and
+their hash, so even a word that begins a third of all pairs is spread over all parts; each
+part merges its counts and writes them as a sorted array of pair hashes. The second deals
+out what is known about single words, one row per word and part; each part merges that and
 writes another sorted array. Workers that score texts memory-map these files and find
 pairs by binary search, so they hold in memory only the pages they touch.
 
@@ -30,7 +31,7 @@ from formgrid.llm.words import Texts, hashes, mix, slices, words
 START, END = np.uint64(1), np.uint64(2)
 PAIRS_AT_ONCE = 4_000_000
 BYTES_PER_PART = 32 << 20
-CONTEXT_BITS = 24
+MOST_PART_BITS = 24
 WORD = np.dtype([("key", "<u8"), ("count", "<u8"), ("total", "<u8"), ("before", "<u4"),
                  ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
 SUMS = ("words", "tokens", "pairs", *(f"{kind}_{n}" for kind in ("pairs", "before")
@@ -38,10 +39,8 @@ SUMS = ("words", "tokens", "pairs", *(f"{kind}_{n}" for kind in ("pairs", "befor
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a pair; its top bits are those of the context, so parts are in order."""
-    low = np.uint64(CONTEXT_BITS)
-    return (context >> (np.uint64(64) - low) << (np.uint64(64) - low)) | (
-        mix(context ^ mix(word + np.uint64(3))) >> low)
+    """Hash of a pair; its top bits name the part that holds it."""
+    return mix(context ^ mix(word + np.uint64(3)))
 
 
 def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,11 +88,24 @@ def joined(column: pa.ChunkedArray, kind: str | np.dtype) -> np.ndarray:
 
 
 def counted_pairs(context: np.ndarray, word: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Distinct pairs with their counts: contexts, pairs per context, words and counts."""
-    order, first = merge(pair_keys(context, word))
+    """Distinct pairs with their counts, one row per part: contexts, words and counts."""
+    keys = pair_keys(context, word)
+    order, first = merge(keys)
     count = np.diff([*first, len(order)]).astype(np.uint32)
-    context, word = context[order[first]], word[order[first]]
-    return blobs(part_of(context, bits), context, word, count)
+    first = order[first]
+    part, context, word = part_of(keys[first], bits), context[first], word[first]
+    order = np.lexsort((context, part))  # equal contexts side by side compress well
+    return blobs(part[order], context[order], word[order], count[order])
+
+
+def merge_rows(rows: np.ndarray) -> np.ndarray:
+    """Add up the rows of each word; the result is sorted by key."""
+    order, first = merge(rows["key"])
+    merged = np.zeros(len(first), WORD)
+    merged["key"] = rows["key"][order[first]]
+    for name in WORD.names[1:]:
+        merged[name] = np.add.reduceat(rows[name][order].astype(np.uint64), first)
+    return merged
 
 
 def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBatch]:
@@ -108,18 +120,12 @@ def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBa
     write_file(f"{folder}/pairs-{part}.keys", keys)
     write_file(f"{folder}/pairs-{part}.counts", np.minimum(count, 0xFFFFFFFF).astype("<u4"))
 
-    def summed(by: np.ndarray, **columns: np.ndarray) -> np.ndarray:
-        order, first = merge(by)
-        rows = np.zeros(len(first), WORD)
-        rows["key"] = by[order[first]]
-        for name, values in columns.items():
-            rows[name] = np.add.reduceat(values[order].astype(np.uint64), first)
-        return rows
-
-    rows = np.concatenate((
-        summed(context, total=count, once=count == 1, twice=count == 2, more=count > 2),
-        summed(word, count=count, before=np.ones(len(word)))))
-    rows = rows[np.argsort(rows["key"])]
+    rows = np.zeros(2 * len(keys), WORD)
+    given, after = rows[:len(keys)], rows[len(keys):]
+    given["key"], given["total"], after["key"], after["count"] = context, count, word, count
+    given["once"], given["twice"], given["more"] = count == 1, count == 2, count > 2
+    after["before"] = 1
+    rows = merge_rows(rows)
     levels = np.array([len(keys), *((count == n).sum() for n in (1, 2, 3, 4))], "<u8")
     batch = blobs(part_of(rows["key"], bits), rows)
     levels = [levels.tobytes(), *[b""] * (len(batch) - 1)]
@@ -129,12 +135,7 @@ def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBa
 
 def merge_words(group: pa.Table, folder: str) -> pa.Table:
     """Write what is known about the words of one part; return its totals."""
-    rows = joined(group.column("a"), WORD)
-    order, first = merge(rows["key"])
-    merged = np.zeros(len(first), WORD)
-    merged["key"] = rows["key"][order[first]]
-    for name in WORD.names[1:]:
-        merged[name] = np.add.reduceat(rows[name][order].astype(np.uint64), first)
+    merged = merge_rows(joined(group.column("a"), WORD))
     write_file(f"{folder}/words-{group.column('part')[0].as_py()}", merged)
     levels = joined(group.column("b"), "<u8").reshape(-1, 5).sum(axis=0)
     known = [(merged["count"] > 0).sum(), merged["count"].sum()]
@@ -168,7 +169,7 @@ def train(texts: DataFrame, folder: str) -> Model:
         raise ValueError(f"a mounted folder is needed to map the model's files, not {folder}")
     os.makedirs(folder, exist_ok=True)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(CONTEXT_BITS, max(0, int(size // BYTES_PER_PART)).bit_length())
+    bits = min(MOST_PART_BITS, max(0, int(size // BYTES_PER_PART)).bit_length())
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -9,16 +9,60 @@ comparison is a full outer join on (key, version pair, sheet, row, column).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formgrid.functions import energy_type, file_name, lenient_float
 from formgrid.operators import layouts as L
+from formgrid.operators.joins import filter_by_keys
+from formgrid.sources.bucket import UPLOAD_KEY
 from formgrid.sources.ledger import layout_family
+from formgrid.sources.staged import BALANCE_SHEET, SWITCHING_SHEET
 from formgrid.sources.workbook import workbook_cells
 
 CELL_VALUE = ["value_type", "text", "number"]
 
 
+def form_position() -> tuple[Column, Column]:
+    """Key and month (as text) of a workbook cell inside the monthly layout of its sheet and
+    of the family that its file name states; null elsewhere."""
+    family = layout_family(energy_type(file_name(F.col("object_key"))))
+    index = F.lit(None).cast("int")
+    key = F.lit(None).cast("string")
+    for (sheet, fam) in L.MONTHLY_LAYOUTS:
+        position = L.position_index(sheet, fam, F.col("row"), F.col("col"))
+        here = (F.col("sheet_name") == sheet) & (family == fam)
+        index = F.when(here, position).otherwise(index)
+        key = F.when(here, L.key_of_index(sheet, fam, position)).otherwise(key)
+    return key, L.month_of_index(index).cast("string")
+
+
+def current_figures(workbooks: DataFrame) -> DataFrame:
+    """Monthly figures that count now: of every key the latest readable version, of equal
+    contents the earliest upload (then the smallest key).
+
+    Columns: object_key, uploaded_at, sheet_name, key_data, monat, value; a text that is
+    no number and a date give a null value. Workbooks are decoded once and only their
+    form sheets are kept; versions are chosen on narrow rows.
+    """
+    readable = workbooks.where(F.col("problem").isNull()).select(
+        *UPLOAD_KEY, "hash", "problem",
+        F.filter("sheets", lambda s: s["sheet_name"].isin(BALANCE_SHEET, SWITCHING_SHEET))
+        .alias("sheets"),
+    ).checkpoint(eager=True)
+    latest = readable.groupBy("object_key").agg(
+        F.max(F.struct("uploaded_at", "hash")).alias("version"))
+    counting = latest.groupBy("version.hash").agg(
+        F.min(F.struct("version.uploaded_at", "object_key")).alias("upload")).select("upload.*")
+    forms = filter_by_keys(readable.where(F.size("sheets") > 0), counting, UPLOAD_KEY)
+    key, month = form_position()
+    value = lenient_float(F.col("value_type"), F.col("text"), F.col("number"))
+    return workbook_cells(forms).select(
+        *UPLOAD_KEY, "sheet_name", key.alias("key_data"), month.alias("monat"),
+        value.alias("value"),
+    ).where(F.col("key_data").isNotNull())
+
+
 def correction_diff(workbooks: DataFrame) -> DataFrame:
     """Changed cells between each workbook version and the previous one of its key.
 
@@ -57,19 +101,11 @@ def correction_diff(workbooks: DataFrame) -> DataFrame:
         .when(F.col("n.cell").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    family = layout_family(F.regexp_extract(
-        F.substring_index("object_key", "/", -1), "_(Gas|Strom)_", 1))
-    index = F.lit(None).cast("int")
-    key = F.lit(None).cast("string")
-    for (sheet, fam) in L.MONTHLY_LAYOUTS:
-        position = L.position_index(sheet, fam, F.col("row"), F.col("col"))
-        here = (F.col("sheet_name") == sheet) & (family == fam)
-        index = F.when(here, position).otherwise(index)
-        key = F.when(here, L.key_of_index(sheet, fam, position)).otherwise(key)
+    key, month = form_position()
     return joined.where(~same).select(
         "object_key", "previous_uploaded_at", "uploaded_at", "sheet_name",
         F.coalesce("n.cell", "o.cell").alias("cell"),
-        key.alias("key_data"), L.month_of_index(index).cast("string").alias("monat"),
+        key.alias("key_data"), month.alias("monat"),
         change.alias("change"),
         F.col("o.text").alias("old_text"), F.col("n.text").alias("new_text"),
         F.col("o.number").alias("old_number"), F.col("n.number").alias("new_number"),

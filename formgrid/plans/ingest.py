@@ -137,11 +137,22 @@ def rejects(decided: DataFrame) -> DataFrame:
     )
 
 
-def skipped_sheets(workbooks: DataFrame) -> DataFrame:
-    """Malformed sheets left out of workbooks that can otherwise be read."""
-    return workbooks.select(
-        F.col("object_key").alias("path"), "uploaded_at", F.inline("skipped")
-    )
+def sheet_report(workbooks: DataFrame) -> DataFrame:
+    """Every sheet of every workbook that opens: 'read' with its number of kept cells,
+    'empty', or 'damaged' with the reason why it was left out."""
+    read = F.transform("sheets", lambda s: F.struct(
+        s["sheet_index"].alias("sheet_index"), s["sheet_name"].alias("sheet_name"),
+        F.lit(None).cast("string").alias("reason"),
+        F.size(F.filter(s["cells"], kept_cell)).cast("long").alias("cells")))
+    damaged = F.transform("skipped", lambda s: F.struct(
+        s["sheet_index"].alias("sheet_index"), s["sheet_name"].alias("sheet_name"),
+        s["reason"].alias("reason"), F.lit(0).cast("long").alias("cells")))
+    status = (F.when(F.col("reason").isNotNull(), "damaged").when(F.col("cells") > 0, "read")
+              .otherwise("empty"))
+    return workbooks.where(F.col("problem").isNull()).select(
+        "object_key", "uploaded_at", F.inline(F.concat(read, damaged))
+    ).select("object_key", "uploaded_at", "sheet_index", "sheet_name", status.alias("status"),
+             "cells", "reason")
 
 
 def archive_plan(decided: DataFrame) -> DataFrame:

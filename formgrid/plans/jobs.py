@@ -21,7 +21,9 @@ from formgrid.operators.tabular import sort_rows as order
 from formgrid.plans import csv_load
 from formgrid.plans import ingest as I
 from formgrid.plans import process as P
+from formgrid.plans import verification
 from formgrid.plans.corrections import correction_diff as diff
+from formgrid.plans.corrections import current_figures as current
 from formgrid.plans.pipeline import committed_fact_counts, ledger_state, run_ingest, run_process
 from formgrid.session import checkpoint_root, new_run_dir, read_table
 from formgrid.sinks.archive import archive_uploads
@@ -227,6 +229,21 @@ def register_files(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "object_key", "uploaded_at", "file_name", "hash", "energy", "file_events")
 
 
+def sheet_read_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each sheet of every workbook could be read, as ingesting them all found out."""
+    return _ingested(spark, root).read("sheet_report").select(
+        "object_key", "uploaded_at", "sheet_index", "sheet_name", "status", "cells")
+
+
+def verify_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sheets compared with the workbooks they came from: cells that are equal,
+    different, missing and extra."""
+    checkpoint_root(spark)
+    ledger = _ledger(spark, root)
+    books = verification.registered_workbooks(read_table(spark, root, "bucket_objects"), ledger)
+    return verification.verify_staging(books, _documents(spark, root), ledger)
+
+
 def _staged(spark: SparkSession, root: str) -> DataFrame:
     """Documents staged by ingesting every upload, with the upload they come from."""
     store = _ingested(spark, root)
@@ -515,6 +532,13 @@ def detect_form_family(spark: SparkSession, root: str) -> DataFrame:
     return detect(_documents(spark, root), _ledger(spark, root))
 
 
+def current_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly figures of the latest version of every workbook, equal contents only once."""
+    checkpoint_root(spark)
+    _, books, _ = _decoded(spark, root)
+    return current(books)
+
+
 def correction_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cells that changed between consecutive uploads of the same workbook key."""
     checkpoint_root(spark)

@@ -85,7 +85,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
             "file_id", F.lit("Success").alias("file_events"), F.lit(store.next_seq()).alias("seq")
         ),
         "rejects": I.rejects(planned),
-        "skipped_sheets": I.skipped_sheets(books),
+        "sheet_report": I.sheet_report(books),
     }
     first_id = ingested.agg(F.min("file_id")).first()[0]
     if first_id is not None:

@@ -7,7 +7,7 @@ in ``commits`` is written last; readers see only rows of committed batches. A cr
 between writes therefore leaves rows nobody reads, and the replay overwrites them.
 
 Tables: ``ledger`` (registrations), ``events`` (status changes), ``staged`` (sheet and
-CSV documents), ``outcomes`` and ``rejects`` (per upload), ``skipped_sheets``, ``archive_log``, ``mm_bil``,
+CSV documents), ``outcomes`` and ``rejects`` (per upload), ``sheet_report``, ``archive_log``, ``mm_bil``,
 ``mm_wechsel``, ``mengen_nv_blindstrom``, ``process_plans``, ``process_status``,
 ``publications`` (loads into other tables) and ``commits``. One writer per store is assumed.
 """
@@ -29,7 +29,8 @@ SCHEMAS = {
     "outcomes": "object_key string, uploaded_at timestamp, file_name string, extension string, "
                 "hash string, energy string, size_bytes long, reason string, outcome string, file_id long",
     "rejects": "path string, uploaded_at timestamp, reason string",
-    "skipped_sheets": "path string, uploaded_at timestamp, sheet_name string, reason string",
+    "sheet_report": "object_key string, uploaded_at timestamp, sheet_index int, "
+                    "sheet_name string, status string, cells long, reason string",
     "archive_log": "source string, uploaded_at timestamp, archive_path string, hash string, verified boolean",
     "mm_bil": "staging_id long, file_data_id long, `jähr` string, monat string, key_data string, value_data double",
     "mm_wechsel": "staging_id long, file_data_id long, `jähr` string, monat string, key_data string, value_data double",

@@ -20,8 +20,9 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from math import isfinite
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -46,6 +47,7 @@ MAX_POSITION = (1 << 31) - 1
 _OFFICE_DOCUMENT = "/officeDocument"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _FORMAT_NOISE = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+_BOOLEANS = {"1": "true", "true": "true", "0": "false", "false": "false"}
 _DATE_TOKENS = re.compile(r"[dmyhsDMYHS]")
 
 
@@ -211,7 +213,10 @@ class _Workbook:
                 if kind == "s":
                     if value is None:
                         continue
-                    text, vtype = self.shared[int(value)], "string"
+                    place = int(value)
+                    if place < 0:
+                        raise ValueError(f"no shared text {place}")
+                    text, vtype = self.shared[place], "string"
                 elif kind == "inlineStr":
                     if inline is None:
                         continue
@@ -221,7 +226,7 @@ class _Workbook:
                 elif kind == "b":
                     if value is None:
                         continue
-                    text, vtype = ("true" if value.strip() in ("1", "true") else "false"), "boolean"
+                    text, vtype = _BOOLEANS[value.strip()], "boolean"
                 elif kind == "e":
                     text, vtype = value or "", "error"
                 elif kind == "d":
@@ -234,6 +239,8 @@ class _Workbook:
                     if value is None or value == "":
                         continue
                     number = float(value)
+                    if not isfinite(number) or "_" in value:
+                        raise ValueError(f"no number: {value[:50]}")
                     if style in self.date_styles:
                         number, vtype = self._serial(number), "datetime"
                     else:
@@ -270,12 +277,12 @@ _MALFORMED = (UnreadableWorkbook, zipfile.BadZipFile, zlib.error, ElementTree.Pa
               KeyError, ValueError, IndexError, OSError, EOFError, RuntimeError, OverflowError)
 
 
-def read_sheets(content: bytes) -> tuple[list[tuple[int, str, tuple]], list[tuple[str, str]]]:
+def read_sheets(content: bytes
+                ) -> tuple[list[tuple[int, str, tuple]], list[tuple[int, str, str]]]:
     """Decode one workbook into ``[(sheet_index, sheet_name, cell columns)]`` and the
-    malformed sheets it had to skip, ``[(sheet_name, problem)]``.
+    malformed sheets it had to skip, ``[(sheet_index, sheet_name, problem)]``.
 
-    Raises ``UnreadableWorkbook`` when the bytes are not a workbook or none of its sheets
-    can be read.
+    Raises ``UnreadableWorkbook`` when the bytes are not a workbook.
     """
     try:
         book = _Workbook(content)
@@ -286,15 +293,17 @@ def read_sheets(content: bytes) -> tuple[list[tuple[int, str, tuple]], list[tupl
         try:
             sheets.append((index, name, book.cells(target)))
         except _MALFORMED as exc:
-            skipped.append((name, f"{type(exc).__name__}: {exc}"))
-    if skipped and not sheets:
-        raise UnreadableWorkbook(skipped[0][1])
+            skipped.append((index, name, f"{type(exc).__name__}: {exc}"))
     return sheets, skipped
 
 
 def read_workbook(content: bytes) -> list[tuple[int, str, tuple]]:
-    """The readable sheets of one workbook (see ``read_sheets``)."""
-    return read_sheets(content)[0]
+    """The readable sheets of one workbook; raises ``UnreadableWorkbook`` if it has none
+    but malformed ones."""
+    sheets, skipped = read_sheets(content)
+    if skipped and not sheets:
+        raise UnreadableWorkbook(skipped[0][2])
+    return sheets
 
 
 _CELL_TYPE = pa.struct([
@@ -305,7 +314,8 @@ _SHEET_TYPE = pa.struct([
     ("sheet_index", pa.int32()), ("sheet_name", pa.string()), ("cells", pa.list_(_CELL_TYPE)),
 ])
 
-_SKIPPED_TYPE = pa.list_(pa.struct([("sheet_name", pa.string()), ("reason", pa.string())]))
+_SKIPPED_TYPE = pa.list_(pa.struct([
+    ("sheet_index", pa.int32()), ("sheet_name", pa.string()), ("reason", pa.string())]))
 
 # Emit an Arrow batch once this many cells are buffered.
 _CELLS_PER_BATCH = 200_000
@@ -350,7 +360,7 @@ def _decoder(carry: list[str]):
                 except UnreadableWorkbook as exc:
                     sheets, skipped, problem = [], [], str(exc) or "unreadable"
                 problems.append(problem)
-                missed.append([{"sheet_name": n, "reason": p} for n, p in skipped])
+                missed.append([dict(zip(("sheet_index", "sheet_name", "reason"), s)) for s in skipped])
                 files.append(sheets)
                 buffered += sum(len(sheet[2][0]) for sheet in sheets) + 1
                 if buffered >= _CELLS_PER_BATCH or i == batch.num_rows - 1:
@@ -374,7 +384,8 @@ def decode_workbooks(uploads: DataFrame, carry: list[str] | None = None) -> Data
     carry = carry or ["object_key", "uploaded_at"]
     fields = [uploads.schema[c] for c in carry]
     schema = StructType(fields + list(StructType.fromDDL(
-        "problem string, skipped array<struct<sheet_name:string, reason:string>>, "
+        "problem string, skipped array<struct<sheet_index:int, sheet_name:string, "
+        "reason:string>>, "
         f"sheets array<{SHEET_STRUCT}>").fields))
     return uploads.select(*carry, "content").mapInArrow(_decoder(carry), schema)
 
@@ -418,19 +429,20 @@ def with_kept_cells(workbooks: DataFrame) -> DataFrame:
     return workbooks.withColumn("sheets", kept_sheets)
 
 
-def workbook_cells(workbooks: DataFrame) -> DataFrame:
-    """One row per kept cell of readable workbooks, with position, type and value."""
+def workbook_cells(workbooks: DataFrame, keys: Sequence[str] = ("object_key", "uploaded_at")
+                   ) -> DataFrame:
+    """One row per kept cell of readable workbooks: ``keys``, position, type and value."""
     sheets = workbooks.where(F.col("problem").isNull()).select(
-        "object_key", "uploaded_at", F.explode("sheets").alias("s")
+        *keys, F.explode("sheets").alias("s")
     )
     cells = sheets.select(
-        "object_key", "uploaded_at",
+        *keys,
         F.col("s.sheet_index").alias("sheet_index"),
         F.col("s.sheet_name").alias("sheet_name"),
         F.explode("s.cells").alias("c"),
     ).where(kept_cell(F.col("c")))
     return cells.select(
-        "object_key", "uploaded_at", "sheet_index", "sheet_name",
+        *keys, "sheet_index", "sheet_name",
         F.col("c.row").alias("row"),
         F.col("c.col").alias("col"),
         cell_address(F.col("c.row"), F.col("c.col")).alias("cell"),

@@ -38,9 +38,14 @@ SUMS = ("words", "tokens", "pairs", *(f"{kind}_{n}" for kind in ("pairs", "befor
                                       for n in (1, 2, 3, 4)))
 
 
-def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a pair; its top bits name the part that holds it."""
-    return mix(context ^ mix(word + np.uint64(3)))
+def pair_keys(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """Hash of a pair; its top ``bits`` name the part that holds it.
+
+    The next 16 bits are those of the context, so pairs that begin alike lie together in a
+    part: they compress well, and searches touch fewer pages.
+    """
+    alike = np.uint64(0xFFFF << (48 - bits))
+    return (mix(context ^ mix(word + np.uint64(3))) & ~alike) | (context >> np.uint64(bits) & alike)
 
 
 def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,13 +94,11 @@ def joined(column: pa.ChunkedArray, kind: str | np.dtype) -> np.ndarray:
 
 def counted_pairs(context: np.ndarray, word: np.ndarray, bits: int) -> pa.RecordBatch:
     """Distinct pairs with their counts, one row per part: contexts, words and counts."""
-    keys = pair_keys(context, word)
+    keys = pair_keys(context, word, bits)
     order, first = merge(keys)
     count = np.diff([*first, len(order)]).astype(np.uint32)
     first = order[first]
-    part, context, word = part_of(keys[first], bits), context[first], word[first]
-    order = np.lexsort((context, part))  # equal contexts side by side compress well
-    return blobs(part[order], context[order], word[order], count[order])
+    return blobs(part_of(keys[first], bits), context[first], word[first], count)
 
 
 def merge_rows(rows: np.ndarray) -> np.ndarray:
@@ -112,7 +115,7 @@ def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBa
     """Write the pairs of one part; return what they say about single words."""
     context, word, count = (joined(group.column(c), t) for c, t in
                             (("a", "<u8"), ("b", "<u8"), ("c", "<u4")))
-    keys = pair_keys(context, word)
+    keys = pair_keys(context, word, bits)
     order, first = merge(keys)
     count = np.add.reduceat(count[order].astype(np.uint64), first)
     keys, context, word = (x[order[first]] for x in (keys, context, word))
@@ -120,12 +123,17 @@ def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBa
     write_file(f"{folder}/pairs-{part}.keys", keys)
     write_file(f"{folder}/pairs-{part}.counts", np.minimum(count, 0xFFFFFFFF).astype("<u4"))
 
-    rows = np.zeros(2 * len(keys), WORD)
-    given, after = rows[:len(keys)], rows[len(keys):]
-    given["key"], given["total"], after["key"], after["count"] = context, count, word, count
-    given["once"], given["twice"], given["more"] = count == 1, count == 2, count > 2
-    after["before"] = 1
-    rows = merge_rows(rows)
+    def summed(by: np.ndarray, **columns: np.ndarray) -> np.ndarray:
+        order, first = merge(by)
+        rows = np.zeros(len(first), WORD)
+        rows["key"] = by[order[first]]
+        for name, values in columns.items():
+            rows[name] = np.add.reduceat(values[order].astype(np.uint64), first)
+        return rows
+
+    rows = merge_rows(np.concatenate((
+        summed(context, total=count, once=count == 1, twice=count == 2, more=count > 2),
+        summed(word, count=count, before=np.ones(len(word))))))
     levels = np.array([len(keys), *((count == n).sum() for n in (1, 2, 3, 4))], "<u8")
     batch = blobs(part_of(rows["key"], bits), rows)
     levels = [levels.tobytes(), *[b""] * (len(batch) - 1)]
@@ -231,7 +239,7 @@ def score_texts(model: Model, texts: Texts) -> list[np.ndarray]:
     keys, which = np.unique(np.concatenate((word, context)), return_inverse=True)
     known = look_up(model, keys, "words")
     after, given = known[which[:len(word)]], known[which[len(word):]]
-    pairs, pair = np.unique(pair_keys(context, word), return_inverse=True)
+    pairs, pair = np.unique(pair_keys(context, word, model.bits), return_inverse=True)
     count = look_up(model, pairs, "pairs")[pair].astype(float)
 
     lost = np.array(model.discounts("before"))

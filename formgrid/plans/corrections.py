@@ -9,6 +9,8 @@ comparison is a full outer join on (key, version pair, sheet, row, column).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +25,25 @@ from formgrid.sources.workbook import workbook_cells
 CELL_VALUE = ["value_type", "text", "number"]
 
 
-def form_position() -> tuple[Column, Column]:
-    """Key and month (as text) of a workbook cell inside the monthly layout of its sheet and
-    of the family that its file name states; null elsewhere."""
-    family = layout_family(energy_type(file_name(F.col("object_key"))))
-    index = F.lit(None).cast("int")
-    key = F.lit(None).cast("string")
-    for (sheet, fam) in L.MONTHLY_LAYOUTS:
-        position = L.position_index(sheet, fam, F.col("row"), F.col("col"))
-        here = (F.col("sheet_name") == sheet) & (family == fam)
-        index = F.when(here, position).otherwise(index)
-        key = F.when(here, L.key_of_index(sheet, fam, position)).otherwise(key)
-    return key, L.month_of_index(index).cast("string")
+def with_form_position(cells: DataFrame, energy: Column) -> DataFrame:
+    """Add key_data and monat (month as text) to workbook cells inside the monthly layout of
+    their sheet and of the family of ``energy``; null elsewhere."""
+    def per_layout(of: Callable[[str, str], Column]) -> Column:
+        found = F.lit(None)
+        for sheet, fam in L.MONTHLY_LAYOUTS:
+            here = (F.col("sheet_name") == sheet) & (F.col("_family") == fam)
+            found = F.when(here, of(sheet, fam)).otherwise(found)
+        return found
+
+    # inline keeps family and index computed once per cell; as plain columns, they would be
+    # repeated for every block of every layout.
+    cells = cells.select("*", F.inline(F.array(F.struct(layout_family(energy).alias("_family")))))
+    index = per_layout(lambda s, f: L.position_index(s, f, F.col("row"), F.col("col")))
+    cells = cells.select("*", F.inline(F.array(F.struct(index.alias("_index")))))
+    return cells.withColumns({
+        "key_data": per_layout(lambda s, f: L.key_of_index(s, f, F.col("_index"))),
+        "monat": L.month_of_index(F.col("_index")).cast("string"),
+    })
 
 
 def current_figures(workbooks: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def current_figures(workbooks: DataFrame) -> DataFrame:
     form sheets are kept; versions are chosen on narrow rows.
     """
     readable = workbooks.where(F.col("problem").isNull()).select(
-        *UPLOAD_KEY, "hash", "problem",
+        *UPLOAD_KEY, "hash", "energy", "problem",
         F.filter("sheets", lambda s: s["sheet_name"].isin(BALANCE_SHEET, SWITCHING_SHEET))
         .alias("sheets"),
     ).checkpoint(eager=True)
@@ -55,12 +64,10 @@ def current_figures(workbooks: DataFrame) -> DataFrame:
     counting = latest.groupBy("version.hash").agg(
         F.min(F.struct("version.uploaded_at", "object_key")).alias("upload")).select("upload.*")
     forms = filter_by_keys(readable.where(F.size("sheets") > 0), counting, UPLOAD_KEY)
-    key, month = form_position()
+    cells = with_form_position(workbook_cells(forms, [*UPLOAD_KEY, "energy"]), F.col("energy"))
     value = lenient_float(F.col("value_type"), F.col("text"), F.col("number"))
-    return workbook_cells(forms).select(
-        *UPLOAD_KEY, "sheet_name", key.alias("key_data"), month.alias("monat"),
-        value.alias("value"),
-    ).where(F.col("key_data").isNotNull())
+    return cells.where(F.col("_index").isNotNull()).select(
+        *UPLOAD_KEY, "sheet_name", "key_data", "monat", value.alias("value"))
 
 
 def correction_diff(workbooks: DataFrame) -> DataFrame:
@@ -101,11 +108,11 @@ def correction_diff(workbooks: DataFrame) -> DataFrame:
         .when(F.col("n.cell").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    key, month = form_position()
-    return joined.where(~same).select(
+    changed = with_form_position(joined.where(~same), energy_type(file_name(F.col("object_key"))))
+    return changed.select(
         "object_key", "previous_uploaded_at", "uploaded_at", "sheet_name",
         F.coalesce("n.cell", "o.cell").alias("cell"),
-        key.alias("key_data"), month.alias("monat"),
+        "key_data", "monat",
         change.alias("change"),
         F.col("o.text").alias("old_text"), F.col("n.text").alias("new_text"),
         F.col("o.number").alias("old_number"), F.col("n.number").alias("new_number"),

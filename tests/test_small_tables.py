@@ -28,7 +28,8 @@ def tables(spark, tmp_path):
              "in/broken.xlsx": gas[:200], "in/picture.png": b"x"}
     rows = [(key, "me", AT, len(content), bytearray(content)) for key, content in files.items()]
     ledger = [(4, "old_Gas_.xlsx", "h", "Processing", "Gas")]
-    staged = [(9, 4, "MM_Bil", AT, json.dumps({"C11": 2, "D11": "3", "E11": "k.A.", "F11": None}))]
+    staged = [(9, 4, "MM_Bil", AT, json.dumps({"C11": 2, "D11": "3", "E11": "k.A.", "F11": None,
+                                          "O11": 5, "O12": "none", "O13": "4"}))]
     for name, content, schema in (("bucket_objects", rows + rows[:1], EVENTS), ("file_registry", ledger, LEDGER),
                                   ("staged_sheets", staged, STAGED)):
         spark.createDataFrame(content, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -64,6 +65,11 @@ def test_cells_that_are_not_numbers(spark, tables):
     assert [(r.file_id, r.sheet_name, r.cell, r.raw_value) for r in found] == [(4, "MM_Bil", "E11", "k.A.")]
 
 
+def test_monthly_values_against_annual_totals(spark, tables):
+    found = jobs.balance_total_check(spark, tables).drop("file_id").collect()
+    assert {tuple(r) for r in found} == {("2022", 5.0, 5.0, True), ("2024", 0.0, 4.0, False)}
+
+
 def test_facts_are_published_once_per_batch(spark, tables, tmp_path):
     store, target = Store(spark, new_run_dir(spark, "publish")), str(tmp_path / "facts")
     read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")

@@ -3,10 +3,10 @@
 Texts become templates: numbers, names and units of measure turn into typed
 placeholders, other words stay. Windows of eight tokens are matched by hash. Matches of
 one document and one benchmark item that lie on one diagonal (the same distance between
-their positions) form a passage. It counts only if its values are consistent: every
-value of the item stands for one value of the document throughout, and the reverse. So
-"Ann buys 3 pears, Ann eats 3" is caught as "Bob buys 5 pears, Bob eats 5", but not as
-"Bob buys 5 pears, Tim eats 7".
+their positions) form a passage. Windows with the item's own values always count. Those
+with exchanged values count only if the exchange is consistent: each value of the item
+gives way to one other value throughout the passage. So "Ann buys 3 pears, Ann eats 3" is
+caught as "Bob buys 5 pears, Bob eats 5", but not as "Bob buys 5 pears, Tim eats 7".
 
 The only thing sent to all tasks is a bit table of fixed size (2 MB) that marks the
 hashes of benchmark windows; document windows outside it are dropped where they arise,
@@ -142,18 +142,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     lengths = items.groupBy("item_id").agg(F.count_distinct("at").alias("length"))
     items = items.select("item_id", F.col("at").alias("item_at"), "window",
                          F.col("slots").alias("item_slots"))
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["slots"] != 0)
+    exchanged = F.filter(F.arrays_zip("item_slots", "slots"),
+                         lambda x: x["slots"] != x["item_slots"])
     passages = (found.join(items, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+                .withColumn("exchanged", exchanged)
                 .groupBy("doc_id", "row", "item_id", "shift")
-                .agg(F.collect_set("item_at").alias("places"),
-                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
-    one_to_one = ((F.size(F.array_distinct("values.slots")) == F.size("values"))
-                  & (F.size(F.array_distinct("values.item_slots")) == F.size("values")))
-    return (passages.where(one_to_one)
+                .agg(F.collect_set(F.when(F.size("exchanged") == 0, F.col("item_at")))
+                     .alias("unchanged"),
+                     F.collect_set("item_at").alias("places"),
+                     F.array_distinct(F.flatten(F.collect_set("exchanged"))).alias("values")))
+    consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
+    places = F.when(consistent, F.col("places")).otherwise(F.col("unchanged"))
+    return (passages.withColumn("places", places).where(F.size("places") > 0)
             .groupBy("doc_id", "row", "item_id")
             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-                 F.max(F.forall("values", lambda x: x["slots"] == x["item_slots"]))
-                 .alias("same_values"))
+                 F.max(F.size("values") == 0).alias("same_values"))
             .join(lengths, "item_id")
             .where(F.size("places") >= COVERED * F.col("length"))
             .select("doc_id", "row", "item_id", F.size("places").cast("long").alias("windows"),

@@ -72,3 +72,15 @@ def test_leaks_with_the_same_and_with_other_values(spark):
     assert [r.doc_id for r in decontaminate.without_leaks(given, items).orderBy("doc_id").collect()
             ] == [3, 4, 5]
     assert decontaminate.without_leaks(given, items.limit(0)).count() == 6
+
+
+def test_leaks_with_one_value_changed_or_two_made_equal(spark):
+    # Made-up questions.
+    item = "In the shop Anna pays for 3 apples and 3 pears, then walks home with all of her fruit."
+    trip = "The slow train needs 3 hours and the fast train needs 1 hour less, so how long is 5 times that?"
+    rows = [(1, item.replace("3 pears", "4 pears")),
+            (2, trip.replace("3", "4").replace("5", "4")), (3, trip.replace("hour ", "hours "))]
+    items = spark.createDataFrame([(7, item), (8, trip)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENT), items).collect()
+    assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {
+        (1, 7, False), (2, 8, False), (3, 8, False)}

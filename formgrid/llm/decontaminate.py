@@ -8,6 +8,9 @@ with exchanged values count only if the exchange is consistent: each value of th
 gives way to one other value throughout the passage. So "Ann buys 3 pears, Ann eats 3" is
 caught as "Bob buys 5 pears, Bob eats 5", but not as "Bob buys 5 pears, Tim eats 7".
 
+An item that is too short for windows, or has hardly a window with enough plain words, is
+also matched as a whole, with its own values.
+
 The only thing sent to all tasks is a bit table of fixed size (2 MB) that marks the
 hashes of benchmark windows; document windows outside it are dropped where they arise,
 and the rest are joined exactly.
@@ -23,7 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm.rows import settle, text_key
-from formgrid.llm.words import BYTES, UPPER, Spans, Texts, hashes, mix, slices, spans, windows
+from formgrid.llm.words import (
+    BYTES,
+    UPPER,
+    Spans,
+    Texts,
+    hashes,
+    mix,
+    powers,
+    slices,
+    spans,
+    windows,
+)
 
 WINDOW = 8
 # Fewer plain words than this make a window too common to mean anything.
@@ -80,16 +94,22 @@ def template(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found.text, keys, values
 
 
-def template_windows(texts: Texts, size: int, table: np.ndarray | None = None) -> list[np.ndarray]:
+def marked(table: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which hashes the bit table marks."""
+    bit = (runs % np.uint64(TABLE_BITS)).astype(np.int64)
+    return (table[bit >> 3] >> (bit & 7)) & 1 == 1
+
+
+def template_windows(tokens: tuple[np.ndarray, np.ndarray, np.ndarray], size: int,
+                     table: np.ndarray | None = None) -> list[np.ndarray]:
     """Text, position, hash and placeholder values (``size`` columns, 0 for plain words) of
     every window with enough plain words, if ``table`` marks its hash."""
-    text, keys, values = template(texts)
+    text, keys, values = tokens
     first, runs = windows(mix(keys), text, size)
     plain = np.concatenate(([0], np.cumsum(keys > NAME)))
     good = plain[first + size] - plain[first] >= min(PLAIN_WORDS, size)
     if table is not None:
-        bit = (runs % np.uint64(TABLE_BITS)).astype(np.int64)
-        good &= (table[bit >> 3] >> (bit & 7)) & 1 == 1
+        good &= marked(table, runs)
     first, runs = first[good], runs[good]
     begins = np.searchsorted(text, text[first]) if len(first) else first
     slots = np.where(keys <= NAME, values | np.uint64(1), np.uint64(0))
@@ -97,21 +117,80 @@ def template_windows(texts: Texts, size: int, table: np.ndarray | None = None) -
             slots[first[:, None] + np.arange(size)].view(np.int64)]
 
 
-def window_rows(rows: DataFrame, names: list[str], size: int,
-                table: bytes | None = None) -> DataFrame:
-    """One row per template window of the last column, with the columns before it."""
-    names = [*names, "at", "window", "slots"]
+def whole_items(tokens: tuple[np.ndarray, np.ndarray, np.ndarray],
+                usable: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """Text, position, hash and length of every text with fewer than two usable windows.
+
+    The first token may be a name in one place and begin a sentence in another, so a single
+    window is not sure to be found. The whole text then takes that window's position.
+    """
+    text, _, values = tokens
+    lengths = np.bincount(text)
+    at = np.zeros(len(lengths), np.int64)
+    at[usable[0]] = usable[1]
+    few = np.bincount(usable[0], minlength=len(lengths)) < 2
+    chosen = np.flatnonzero(few & (lengths > 0))
+    begins = np.searchsorted(text, chosen)
+    return [chosen, at[chosen], sequences(values, begins, lengths[chosen]).view(np.int64),
+            lengths[chosen]]
+
+
+def sequences(values: np.ndarray, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hashes of runs of any length, from sums over all tokens."""
+    up, down = powers(len(values) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64),
+                           np.cumsum(values * up[:len(values)], dtype=np.uint64)))
+    return mix((sums[first + length] - sums[first]) * down[first] + np.uint64(1))
+
+
+def whole_matches(tokens: tuple[np.ndarray, np.ndarray, np.ndarray], lengths: list[int],
+                  table: np.ndarray) -> list[np.ndarray]:
+    """Text, position and hash of marked runs of the given lengths, once per text and hash."""
+    text, _, values = tokens
+    places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for length in lengths:
+        count = max(len(text) - length + 1, 0)
+        first = np.flatnonzero(text[:count] == text[length - 1:])
+        runs = sequences(values, first, length)
+        good = marked(table, runs)
+        places.append(first[good])
+        found.append(runs[good])
+    first, runs = np.concatenate(places), np.concatenate(found)
+    _, once = np.unique(runs ^ mix(text[first].astype(np.uint64)), return_index=True)
+    first, runs = first[once], runs[once]
+    return [text[first], first - np.searchsorted(text, text[first]), runs.view(np.int64)]
+
+
+def window_rows(rows: DataFrame, names: list[str], size: int, table: bytes | None = None,
+                lengths: list[int] | None = None) -> DataFrame:
+    """One row per template window of the last column, with the columns before it.
+
+    Without ``table``, texts with hardly a window also give a row for the whole, which has
+    their ``length``. With it, runs of such ``lengths`` are looked for.
+    """
+    names = [*names, "at", "window", "length", "slots"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = None if table is None else np.frombuffer(table, np.uint8)
+        bits = None if table is None else np.frombuffer(table, np.uint8)
         for part in parts:
             for texts in slices(part.columns[-1]):
-                text, at, runs, slots = template_windows(texts, size, marked)
-                ends = pa.array(np.arange(0, slots.size + 1, size), pa.int32())
+                tokens = template(texts)
+                text, at, runs, slots = template_windows(tokens, size, bits)
+                if bits is None:
+                    *whole, length = whole_items(tokens, (text, at))
+                else:
+                    whole = whole_matches(tokens, lengths or [], bits)
+                    length = np.zeros(len(whole[0]), np.int64)
+                ends = np.arange(0, slots.size + 1, size)
+                ends = np.concatenate((ends, np.full(len(length), slots.size)))
+                length = np.concatenate((np.zeros(len(text), np.int64), length))
+                text, at, runs = map(np.concatenate, zip((text, at, runs), whole, strict=True))
                 row = pa.array(text + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(row) for c in part.columns[:-1]), pa.array(at), pa.array(runs),
-                     pa.ListArray.from_arrays(ends, pa.array(slots.ravel()))], names=names)
+                     pa.array(length),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots.ravel()))],
+                    names=names)
 
     kinds = [f"`{n}` long" for n in names[:-1]]
     return rows.mapInArrow(batches, ", ".join([*kinds, "slots array<long>"]))
@@ -132,13 +211,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     """Benchmark items found in documents: doc_id, row, item_id, windows and same_values.
 
     ``same_values`` is false where numbers, names or units were exchanged. Null texts
-    hold nothing. An item shorter than a window, or with fewer than four plain words in
-    every window, is too common to be told from chance and is never found. Repeated rows
-    give one result.
+    hold nothing. An item of a few common words is found wherever they follow each other.
+    Repeated rows give one result.
     """
     items = settle(window_rows(benchmark.select("item_id", "text"), ["item_id"], size))
     rows = documents.select("doc_id", text_key(F.col("text")).alias("row"), "text")
-    found = window_rows(rows, ["doc_id", "row"], size, bit_table(items))
+    whole = [r.length for r in items.where("length > 0").select("length").distinct().collect()]
+    found = window_rows(rows, ["doc_id", "row"], size, bit_table(items), whole).drop("length")
     lengths = items.groupBy("item_id").agg(F.count_distinct("at").alias("length"))
     items = items.select("item_id", F.col("at").alias("item_at"), "window",
                          F.col("slots").alias("item_slots"))

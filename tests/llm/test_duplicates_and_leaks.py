@@ -84,3 +84,18 @@ def test_leaks_with_one_value_changed_or_two_made_equal(spark):
     found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENT), items).collect()
     assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {
         (1, 7, False), (2, 8, False), (3, 8, False)}
+
+
+def test_leaks_of_short_items_and_of_items_without_plain_words(spark):
+    # Made-up questions.
+    numbers = "Add 4 8 15 16 23 42 and 108 to 7 9 11"
+    short = "What is the capital of France?"
+    eight = "What is the name of the longest river?"
+    rows = [(1, f"Quiz. {short} Paris."), (2, short.replace("France", "Spain")), (3, f"Now: {numbers}."),
+            (4, numbers.replace("108", "109")), (5, f"Question {eight} {short} {short}"),
+            (6, "What is the capital"), (7, "of France")]
+    items = spark.createDataFrame([(1, short), (2, numbers), (3, eight), (4, "?"), (5, "")],
+                                  "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENT), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.windows, r.same_values) for r in found) == [
+        (1, 1, 1, True), (3, 2, 1, True), (5, 1, 1, True), (5, 3, 1, True)]

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm.rows import settle, text_key
@@ -42,8 +42,10 @@ from formgrid.llm.words import (
 WINDOW = 8
 # Fewer plain words than this make a window too common to mean anything.
 PLAIN_WORDS = 4
-# Share of an item's windows that must match.
+# Share of an item's windows that must match,
 COVERED = 0.4
+# or so many words in a row: a question may be copied without its long reading passage.
+RUN_WORDS = 20
 TABLE_BITS = 1 << 24
 
 NUMBER_WORDS = """one two three four five six seven eight nine ten eleven twelve twenty
@@ -207,6 +209,20 @@ def bit_table(hashed: DataFrame) -> bytes:
     return bytes(table)
 
 
+def longest_run(places: Column, size: int) -> Column:
+    """Most words in a row that are all covered by windows at the given places."""
+    state = lambda first, last, most: F.struct(first.alias("first"), last.alias("last"),
+                                               most.alias("most"))
+    none = F.lit(None).cast("long")
+
+    def extend(run: Column, at: Column) -> Column:
+        first = F.when(at - run["last"] <= size, run["first"]).otherwise(at)
+        return state(first, at, F.greatest(run["most"], at - first + size))
+
+    return F.aggregate(F.array_sort(places), state(none, none, F.lit(0).cast("long")), extend,
+                       lambda run: run["most"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Benchmark items found in documents: doc_id, row, item_id, windows and same_values.
 
@@ -235,9 +251,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     return (passages.withColumn("places", places).where(F.size("places") > 0)
             .groupBy("doc_id", "row", "item_id")
             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                 F.max(longest_run(F.col("places"), size)).alias("run"),
                  F.max(F.size("values") == 0).alias("same_values"))
             .join(lengths, "item_id")
-            .where(F.size("places") >= COVERED * F.col("length"))
+            .where((F.size("places") >= COVERED * F.col("length")) | (F.col("run") >= RUN_WORDS))
             .select("doc_id", "row", "item_id", F.size("places").cast("long").alias("windows"),
                     "same_values", "length"))
 

@@ -99,3 +99,14 @@ def test_leaks_of_short_items_and_of_items_without_plain_words(spark):
     found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENT), items).collect()
     assert sorted((r.doc_id, r.item_id, r.windows, r.same_values) for r in found) == [
         (1, 1, 1, True), (3, 2, 1, True), (5, 1, 1, True), (5, 3, 1, True)]
+
+
+def test_leaks_of_a_long_run_from_a_much_longer_item(spark):
+    # Made-up words.
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnprstvxz"]
+    broken = [*words[40:59], "other", *words[60:79]]
+    rows = [(1, " ".join(["so", *words[100:160], "end"])), (2, " ".join(words[100:119])),
+            (3, " ".join(broken)), (4, " ".join(words[230:]))]
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENT), items).collect()
+    assert sorted((r.doc_id, r.windows) for r in found) == [(1, 53), (4, 13)]

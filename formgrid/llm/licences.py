@@ -4,11 +4,17 @@ Every line and every paragraph is reduced to its letters and digits in lower cas
 compared with licence templates by the Dice coefficient over word bigrams. A passage can
 reach the threshold only if its number of bigrams lies within bounds that follow from
 the template's, so most templates are never compared.
+
+A notice may also stand within a longer line. Where enough bigrams of a template lie close
+together, the windows that begin there are compared too. They are at least as long as the
+template, or they could leave out the very word that names another licence.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,49 +82,109 @@ TEMPLATES = {
 }
 
 
-def passages(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Text, passage and hash of all word bigrams: first within lines, then paragraphs."""
+class Template(NamedTuple):
+    """A licence, the distinct bigrams of one of its texts and the number of all of them."""
+
+    licence: str
+    bigrams: frozenset[int]
+    length: int
+
+
+class Match(NamedTuple):
+    """Words ``start`` to ``end`` (exclusive) of a slice of texts that resemble a licence."""
+
+    similarity: float
+    text: int
+    start: int
+    end: int
+    licence: str
+
+
+def passages(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First word, text, passage and hash of all word bigrams: first within lines, then
+    paragraphs, then whole texts."""
     found = spans(texts, ~TOKEN[texts.data])
     if not len(found.starts):
         return
     keys = hashes(texts, found, fold=True)
     line = np.cumsum(texts.data == 10)[found.starts]
-    for gap in (1, 2):
+    for gap in (1, 2, len(texts.data) + 1):
         new = (np.diff(line) >= gap) | (np.diff(found.text) > 0)
         unit = np.concatenate(([0], np.cumsum(new)))
         first, pairs = windows(keys, unit, 2)
-        yield found.text[first], unit[first], pairs
+        yield first, found.text[first], unit[first], pairs
 
 
-def template_bigrams() -> list[tuple[str, frozenset[int]]]:
-    """Licence and distinct bigrams of every template."""
+def template_bigrams() -> list[Template]:
+    """All templates."""
     result = []
     for licence, listed in TEMPLATES.items():
         for text in listed:
             data = np.frombuffer(" ".join(text.split()).encode(), np.uint8)
-            *_, (_, _, pairs) = passages(Texts(0, data, np.array([0, len(data)])))
-            result.append((licence, frozenset(pairs.tolist())))
+            *_, (*_, pairs) = passages(Texts(0, data, np.array([0, len(data)])))
+            result.append(Template(licence, frozenset(pairs.tolist()), len(pairs)))
     return result
 
 
-def scan_texts(texts: Texts, templates: list[tuple[str, frozenset[int]]],
-               similarity: float) -> dict[tuple[int, str], float]:
-    """The best similarity of every text and licence that reaches the threshold."""
-    known = np.array(sorted(set().union(*(t for _, t in templates))), np.uint64)
-    best: dict[tuple[int, str], float] = {}
-    for text, unit, pairs in passages(texts):
+def best_window(pairs: list[int], template: Template) -> tuple[float, int]:
+    """The best similarity of a window that begins with ``pairs``, and its length."""
+    seen, shared, best = set(), 0, (0.0, 0)
+    for length, pair in enumerate(pairs, 1):
+        if pair not in seen:
+            seen.add(pair)
+            shared += pair in template.bigrams
+        if length >= template.length:
+            dice = 2 * shared / (len(seen) + len(template.bigrams))
+            best = max(best, (dice, length), key=lambda x: x[0])
+    return best
+
+
+def find_matches(texts: Texts, templates: list[Template], similarity: float) -> Iterator[Match]:
+    """Lines, paragraphs and windows that reach the threshold."""
+    known = np.array(sorted(set().union(*(t.bigrams for t in templates))), np.uint64)
+    longest = (2 - similarity) / similarity
+    units = list(passages(texts))
+    for first, text, unit, pairs in units[:-1]:
         at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
         for u in np.unique(unit[known[at] == pairs]):
             a, b = np.searchsorted(unit, [u, u + 1])
             seen = frozenset(pairs[a:b].tolist())
-            for licence, wanted in templates:
+            for licence, wanted, _ in templates:
                 # Sharing at most the smaller set bounds the coefficient.
                 if 2 * min(len(seen), len(wanted)) < similarity * (len(seen) + len(wanted)):
                     continue
                 dice = 2 * len(seen & wanted) / (len(seen) + len(wanted))
                 if dice >= similarity:
-                    place = int(text[a]), licence
-                    best[place] = max(best.get(place, 0.0), dice)
+                    yield Match(dice, int(text[a]), int(first[a]), int(first[b - 1]) + 2, licence)
+    for first, text, _, pairs in units[-1:]:
+        at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        hits = np.flatnonzero(known[at] == pairs)
+        for template in templates:
+            wanted = np.array(list(template.bigrams), np.uint64)
+            member = np.zeros(len(known), bool)
+            member[np.searchsorted(known, wanted)] = True
+            places = hits[member[at[hits]]]
+            # The same bound gives the fewest shared bigrams and the longest window.
+            fewest = max(1, math.ceil(len(wanted) / longest - 1e-9))
+            most = int(template.length * longest + 1e-9)
+            begin, end = places[:max(len(places) - fewest + 1, 0)], places[fewest - 1:]
+            for a in begin[(end - begin < most) & (text[begin] == text[end])].tolist():
+                low, high = np.searchsorted(text, [text[a], text[a] + 1]).tolist()
+                # At the end of a text, the window reaches back instead.
+                a = max(low, min(a, high - template.length))
+                dice, length = best_window(pairs[a:min(a + most, high)].tolist(), template)
+                if dice >= similarity:
+                    yield Match(dice, int(text[a]), int(first[a]),
+                                int(first[a + length - 1]) + 2, template.licence)
+
+
+def scan_texts(texts: Texts, templates: list[Template],
+               similarity: float) -> dict[tuple[int, str], float]:
+    """The best similarity of every text and licence that reaches the threshold."""
+    best: dict[tuple[int, str], float] = {}
+    for match in find_matches(texts, templates, similarity):
+        place = match.text, match.licence
+        best[place] = max(best.get(place, 0.0), match.similarity)
     return best
 
 

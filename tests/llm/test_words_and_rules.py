@@ -103,3 +103,14 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):
                               "A licence to kill, released under pressure", None, ""] + TEXTS)
     found = {(r.doc_id, r.licence) for r in licences.scan_licences(given).collect()}
     assert found == {(0, "MIT"), (1, "ISC")}
+
+
+def test_licences_are_found_within_longer_lines(spark):
+    filler = " ".join(f"word{i}" for i in range(500))
+    permission = " ".join(licences.TEMPLATES["ISC"][1].split())
+    given = documents(spark, ["(c) 2020 Foo. Released under the MIT License. Contact us.",
+                              f"{filler} {permission} {filler}",
+                              f"{filler} SPDX-License-Identifier: Unknown {filler}",
+                              f"{filler} SPDX-License-Identifier", *TEXTS])
+    found = {(r.doc_id, r.licence, r.similarity) for r in licences.scan_licences(given).collect()}
+    assert found == {(0, "MIT", 1.0), (1, "ISC", 1.0)}

@@ -8,6 +8,9 @@ the template's, so most templates are never compared.
 A notice may also stand within a longer line. Where enough bigrams of a template lie close
 together, the windows that begin there are compared too. They are at least as long as the
 template, or they could leave out the very word that names another licence.
+
+Notices of related licences differ in a word or two, so all of them have templates and
+each passage counts only for the licence that it resembles most.
 """
 
 from __future__ import annotations
@@ -47,14 +50,6 @@ TEMPLATES = {
         this file except in compliance with the License. You may obtain a copy of the
         License at http://www.apache.org/licenses/LICENSE-2.0""",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License v3.0.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        """This program is free software: you can redistribute it and/or modify it under the
-        terms of the GNU General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or (at your option) any later version.""",
-    ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
@@ -72,15 +67,43 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0.""",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright."],
 }
 
+GNU = (("GPL", "General", ("1", "2", "3")), ("LGPL", "Library General", ("2",)),
+       ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",)))
+for short, name, versions in GNU:
+    for version in versions:
+        full = version if "." in version else f"{version}.0"
+        title = f"GNU {name} Public License"
+        TEMPLATES[f"{short}-{full}"] = [
+            f"This work is licensed under the {title}, version {version}.",
+            f"Licensed under the {title} v{full}.",
+            f"SPDX-License-Identifier: {short}-{full}",
+            f"SPDX-License-Identifier: {short}-{full}-only",
+            f"SPDX-License-Identifier: {short}-{full}-or-later",
+            f"""This program is free software: you can redistribute it and/or modify it under the
+            terms of the {title} as published by the Free Software Foundation,
+            either version {version} of the License, or (at your option) any later version.""",
+            f"""This program is free software; you can redistribute it and/or modify it under the
+            terms of the {title} version {version} as published by the Free Software
+            Foundation.""",
+        ]
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+EDITIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported",
+            "4.0": "International"}
+for short, name in CREATIVE_COMMONS.items():
+    for version, edition in EDITIONS.items():
+        TEMPLATES[f"CC-{short}-{version}"] = [
+            f"Licensed under CC {short} {version}.",
+            f"SPDX-License-Identifier: CC-{short}-{version}",
+            f"This work is licensed under a Creative Commons {name} {version} {edition} License.",
+        ]
+
 
 class Template(NamedTuple):
     """A licence, the distinct bigrams of one of its texts and the number of all of them."""
@@ -180,11 +203,20 @@ def find_matches(texts: Texts, templates: list[Template], similarity: float) ->
 
 def scan_texts(texts: Texts, templates: list[Template],
                similarity: float) -> dict[tuple[int, str], float]:
-    """The best similarity of every text and licence that reaches the threshold."""
+    """The best similarity of every text and licence that reaches the threshold.
+
+    A match is left out if better matches of other licences hold half of its words.
+    """
+    matches = sorted(find_matches(texts, templates, similarity),
+                     key=lambda m: (-m.similarity, m.start - m.end))
+    numbers = {licence: n for n, licence in enumerate(TEMPLATES, 1)}
+    holder = np.zeros(max((m.end for m in matches), default=0), np.int32)
     best: dict[tuple[int, str], float] = {}
-    for match in find_matches(texts, templates, similarity):
-        place = match.text, match.licence
-        best[place] = max(best.get(place, 0.0), match.similarity)
+    for match in matches:
+        held, number = holder[match.start:match.end], numbers[match.licence]
+        if 2 * np.count_nonzero((held != 0) & (held != number)) < len(held):
+            held[held == 0] = number
+            best.setdefault((match.text, match.licence), match.similarity)
     return best
 
 

@@ -114,3 +114,24 @@ def test_licences_are_found_within_longer_lines(spark):
                               f"{filler} SPDX-License-Identifier", *TEXTS])
     found = {(r.doc_id, r.licence, r.similarity) for r in licences.scan_licences(given).collect()}
     assert found == {(0, "MIT", 1.0), (1, "ISC", 1.0)}
+
+
+def test_related_licences_are_told_apart(spark):
+    notice = """This {} is free software; you can redistribute it and/or modify it under the terms
+    of the GNU {} Public License as published by the Free Software Foundation; either version {} of
+    the License, or (at your option) any later version."""
+    commons = "This work is licensed under a Creative Commons {} International License."
+    expected = {
+        "GPL-2.0": notice.format("program", "General", "2"),
+        "GPL-3.0": notice.format("program", "General", "3"),
+        "LGPL-2.1": notice.format("library", "Lesser General", "2.1"),
+        "AGPL-3.0": notice.format("program", "Affero General", "3"),
+        "CC-BY-4.0": commons.format("Attribution 4.0"),
+        "CC-BY-NC-4.0": commons.format("Attribution-NonCommercial 4.0"),
+        "CC-BY-NC-ND-4.0": commons.format("Attribution-NonCommercial-NoDerivatives 4.0"),
+        "CC-BY-SA-3.0": "Text. Licensed under CC BY-SA 3.0. More text.",
+    }
+    both = "Licensed under CC BY 4.0.\nReleased under the MIT License."
+    given = documents(spark, [*expected.values(), both, *TEXTS])
+    found = {(r.doc_id, r.licence) for r in licences.scan_licences(given).collect()}
+    assert found == {*enumerate(expected), (8, "CC-BY-4.0"), (8, "MIT")}

@@ -1,11 +1,11 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark.
+"""Interpolated modified Kneser-Ney model of any order from two, counted in Spark.
 
-Training counts word pairs in two shuffles of packed arrays. The first deals pairs out by
-their hash, so even a word that begins a third of all pairs is spread over all parts; each
-part merges its counts and writes them as a sorted array of pair hashes. The second deals
-out what is known about single words, one row per word and part; each part merges that and
-writes another sorted array. Workers that score texts memory-map these files and find
-pairs by binary search, so they hold in memory only the pages they touch.
+Training counts runs of words, one shuffle of packed arrays per length from the longest
+down. Runs are dealt out by their hash, so even a word that begins a third of them is
+spread over all parts. Each part merges its counts, writes them as sorted arrays and passes
+on what they say about runs that are a word shorter. Workers that score texts memory-map
+these files and find runs by binary search, so they hold in memory only the pages they
+touch.
 
 The files lie in a shared folder that is mounted at the same path on all machines. A
 part is written under a temporary name and renamed; a repeated task writes the same
@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 from formgrid.llm.words import Texts, hashes, mix, slices, words
 
 START, END = np.uint64(1), np.uint64(2)
-PAIRS_AT_ONCE = 4_000_000
-BYTES_PER_PART = 32 << 20
+ORDER = 3
+RUNS_AT_ONCE = 4_000_000
+BYTES_PER_PART = 8 << 20
 MOST_PART_BITS = 24
-WORD = np.dtype([("key", "<u8"), ("count", "<u8"), ("total", "<u8"), ("before", "<u4"),
-                 ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
-SUMS = ("words", "tokens", "pairs", *(f"{kind}_{n}" for kind in ("pairs", "before")
-                                      for n in (1, 2, 3, 4)))
+# What is known about a run: how often it occurs, how many words come before it (or how often
+# it begins a text), and the counts of the runs that are a word longer and begin with it.
+KNOWN = [("count", "<u8"), ("before", "<u4"), ("total", "<u8"), ("once", "<u4"),
+         ("twice", "<u4"), ("more", "<u4")]
+LONGEST = [("count", "<u4")]
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
@@ -48,15 +50,28 @@ def pair_keys(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
     return (mix(context ^ mix(word + np.uint64(3))) & ~alike) | (context >> np.uint64(bits) & alike)
 
 
-def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all words and of an end after each text, each one's context and its text."""
+def run_keys(runs: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes of runs of words, one run a row; a single word's is its own."""
+    context = runs[:, 0]
+    if runs.shape[1] == 1:
+        return context
+    for word in runs.T[1:-1]:
+        context = mix(context ^ mix(word + np.uint64(3)))
+    return pair_keys(context, runs[:, -1], bits)
+
+
+def token_runs(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word, and an end after each text, with the words before it; and its text."""
     found = words(texts)
     ends = np.cumsum(found.counts(texts))
     word = np.insert(hashes(texts, found, fold=True), ends, END)
     text = np.insert(found.text, ends, np.arange(len(texts)))
-    context = np.concatenate(([START], word[:-1]))
-    context[1:][word[:-1] == END] = START
-    return word, context, text
+    runs = np.full((len(word), order), START)
+    runs[:, -1] = word
+    for back in range(1, order):
+        same = np.flatnonzero(text[back:] == text[:-back])
+        runs[same + back, -1 - back] = word[same]
+    return runs, text
 
 
 def part_of(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -92,76 +107,79 @@ def joined(column: pa.ChunkedArray, kind: str | np.dtype) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
 
 
-def counted_pairs(context: np.ndarray, word: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Distinct pairs with their counts, one row per part: contexts, words and counts."""
-    keys = pair_keys(context, word, bits)
-    order, first = merge(keys)
-    count = np.diff([*first, len(order)]).astype(np.uint32)
-    first = order[first]
-    return blobs(part_of(keys[first], bits), context[first], word[first], count)
-
-
-def merge_rows(rows: np.ndarray) -> np.ndarray:
-    """Add up the rows of each word; the result is sorted by key."""
-    order, first = merge(rows["key"])
-    merged = np.zeros(len(first), WORD)
-    merged["key"] = rows["key"][order[first]]
-    for name in WORD.names[1:]:
-        merged[name] = np.add.reduceat(rows[name][order].astype(np.uint64), first)
-    return merged
-
-
-def merge_pairs(group: pa.Table, folder: str, bits: int) -> Iterator[pa.RecordBatch]:
-    """Write the pairs of one part; return what they say about single words."""
-    context, word, count = (joined(group.column(c), t) for c, t in
-                            (("a", "<u8"), ("b", "<u8"), ("c", "<u4")))
-    keys = pair_keys(context, word, bits)
+def merge_runs(rows: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct runs, and their rows added up."""
+    keys = run_keys(rows["run"], bits)
     order, first = merge(keys)
-    count = np.add.reduceat(count[order].astype(np.uint64), first)
-    keys, context, word = (x[order[first]] for x in (keys, context, word))
+    merged = np.zeros(len(first), rows.dtype)
+    merged["run"] = rows["run"][order[first]]
+    for name in rows.dtype.names[1:]:
+        total = np.add.reduceat(rows[name][order].astype(np.uint64), first) if len(first) else 0
+        merged[name] = np.minimum(total, np.iinfo(rows.dtype[name]).max)
+    return keys[order[first]], merged
+
+
+def row_type(size: int, order: int) -> np.dtype:
+    return np.dtype([("run", "<u8", (size,)), *(LONGEST if size == order else KNOWN)])
+
+
+def counted_runs(runs: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Distinct runs with their counts, one row per part, and no totals yet."""
+    order = runs.shape[1]
+    rows = np.ones(len(runs), row_type(order, order))
+    rows["run"] = runs
+    keys, rows = merge_runs(rows, bits)
+    batch = blobs(part_of(keys, bits), rows)
+    return pa.RecordBatch.from_arrays(
+        [*batch.columns, pa.array([b""] * len(batch), pa.binary())], names=["part", "a", "b"])
+
+
+def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -> pa.Table:
+    """Write the runs of one part; return what they say about shorter ones, or the totals."""
+    keys, rows = merge_runs(joined(group.column("a"), row_type(size, order)), bits)
+    if 1 < size < order:
+        begins = rows["run"][:, 0] == START
+        rows["before"][begins] = np.minimum(rows["count"][begins], 0xFFFFFFFF)
+    used = rows["count" if size == order else "before"]
     part = group.column("part")[0].as_py()
-    write_file(f"{folder}/pairs-{part}.keys", keys)
-    write_file(f"{folder}/pairs-{part}.counts", np.minimum(count, 0xFFFFFFFF).astype("<u4"))
-
-    def summed(by: np.ndarray, **columns: np.ndarray) -> np.ndarray:
-        order, first = merge(by)
-        rows = np.zeros(len(first), WORD)
-        rows["key"] = by[order[first]]
-        for name, values in columns.items():
-            rows[name] = np.add.reduceat(values[order].astype(np.uint64), first)
-        return rows
-
-    rows = merge_rows(np.concatenate((
-        summed(context, total=count, once=count == 1, twice=count == 2, more=count > 2),
-        summed(word, count=count, before=np.ones(len(word))))))
-    levels = np.array([len(keys), *((count == n).sum() for n in (1, 2, 3, 4))], "<u8")
-    batch = blobs(part_of(rows["key"], bits), rows)
-    levels = [levels.tobytes(), *[b""] * (len(batch) - 1)]
-    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(levels, pa.binary())],
-                                     names=["part", "a", "b"])
-
-
-def merge_words(group: pa.Table, folder: str) -> pa.Table:
-    """Write what is known about the words of one part; return its totals."""
-    merged = merge_rows(joined(group.column("a"), WORD))
-    write_file(f"{folder}/words-{group.column('part')[0].as_py()}", merged)
-    levels = joined(group.column("b"), "<u8").reshape(-1, 5).sum(axis=0)
-    known = [(merged["count"] > 0).sum(), merged["count"].sum()]
-    before = [(merged["before"] == n).sum() for n in (1, 2, 3, 4)]
-    return pa.table({name: [int(x)] for name, x in zip(SUMS, [*known, *levels, *before],
-                                                        strict=True)})
+    write_file(f"{folder}/{size}-{part}.keys", keys)
+    write_file(f"{folder}/{size}-{part}.rows", rows[list(rows.dtype.names[1:])].astype(
+        LONGEST if size == order else KNOWN))
+    levels = joined(group.column("b"), "<u8").reshape(-1, order, 4).sum(axis=0, dtype="<u8")
+    levels[size - 1] += np.array([(used == n).sum() for n in (1, 2, 3, 4)], "<u8")
+    if size == 1:
+        totals = [(rows["count"] > 0).sum(), rows["count"].sum(), used.sum(dtype=np.uint64),
+                  *levels.ravel()]
+        return pa.table({name: [int(x)] for name, x in zip(sum_names(order), totals, strict=True)})
+    rows, used = rows[used > 0], used[used > 0]
+    shorter = np.zeros(2 * len(rows), row_type(size - 1, order))
+    context, ending = shorter[:len(rows)], shorter[len(rows):]
+    context["run"], ending["run"] = rows["run"][:, :-1], rows["run"][:, 1:]
+    context["total"], context["once"], context["twice"] = used, used == 1, used == 2
+    context["more"], ending["count"], ending["before"] = used > 2, rows["count"], 1
+    keys, shorter = merge_runs(shorter, bits)
+    batch = blobs(part_of(keys, bits), shorter)
+    passed = pa.array([levels.tobytes(), *[b""] * (len(batch) - 1)], pa.binary())
+    return pa.table([*batch.columns, passed], names=["part", "a", "b"])
+
+
+def sum_names(order: int) -> list[str]:
+    """Totals of a model; ``2_1`` is the number of word pairs with a count of one."""
+    return ["words", "tokens", "pairs",
+            *(f"{size}_{n}" for size in range(1, order + 1) for n in (1, 2, 3, 4))]
 
 
 class Model(NamedTuple):
-    """Where the arrays lie, how many top bits name a part, and the corpus totals."""
+    """Where the arrays lie, how many top bits name a part, the corpus totals and the order."""
 
     folder: str
     bits: int
     sums: dict[str, int]
+    order: int
 
-    def discounts(self, kind: str) -> list[float]:
+    def discounts(self, size: int) -> list[float]:
         """What counts of 0, 1, 2 and more lose; 0.75 each where counts are too few."""
-        one, two, three, four = (self.sums[f"{kind}_{n}"] for n in (1, 2, 3, 4))
+        one, two, three, four = (self.sums[f"{size}_{n}"] for n in (1, 2, 3, 4))
         if not (one and two and three):
             return [0.0, 0.75, 0.75, 0.75]
         share = one / (one + 2 * two)
@@ -170,8 +188,10 @@ class Model(NamedTuple):
         return [0.0, *(min(max(d, 0.01), n) for n, d in enumerate(found, 1))]
 
 
-def train(texts: DataFrame, folder: str) -> Model:
-    """Count the word pairs of all whole texts and write the model to ``folder``."""
+def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
+    """Count the runs of ``order`` words of all whole texts; write the model to ``folder``."""
+    if order < 2:
+        raise ValueError(f"the order must be two or more, not {order}")
     folder = folder.removeprefix("file://")
     if "://" in folder:
         raise ValueError(f"a mounted folder is needed to map the model's files, not {folder}")
@@ -183,23 +203,24 @@ def train(texts: DataFrame, folder: str) -> Model:
         held, size = [], 0
         for part in parts:
             for texts in slices(part.column(0)):
-                word, context, _ = token_keys(texts)
-                held.append((context, word))
-                size += len(word)
-                if size >= PAIRS_AT_ONCE:
-                    yield counted_pairs(*map(np.concatenate, zip(*held, strict=True)), bits)
+                runs, _ = token_runs(texts, order)
+                held.append(runs)
+                size += len(runs)
+                if size >= RUNS_AT_ONCE:
+                    yield counted_runs(np.concatenate(held), bits)
                     held, size = [], 0
         if held:
-            yield counted_pairs(*map(np.concatenate, zip(*held, strict=True)), bits)
-
-    pairs = texts.select("text").mapInArrow(count, "part long, a binary, b binary, c binary")
-    single = pairs.groupBy("part").applyInArrow(
-        lambda group: pa.Table.from_batches(merge_pairs(group, folder, bits)),
-        "part long, a binary, b binary")
-    totals = single.groupBy("part").applyInArrow(
-        lambda group: merge_words(group, folder), ", ".join(f"{s} long" for s in SUMS))
-    sums = totals.agg(*(F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SUMS)).first()
-    model = Model(folder, bits, sums.asDict())
+            yield counted_runs(np.concatenate(held), bits)
+
+    level = texts.select("text").mapInArrow(count, "part long, a binary, b binary")
+    for size in range(order, 0, -1):
+        level = level.groupBy("part").applyInArrow(
+            lambda group, *, size=size: merge_part(group, folder, bits, size, order),
+            "part long, a binary, b binary" if size > 1 else
+            ", ".join(f"`{s}` long" for s in sum_names(order)))
+    sums = level.agg(*(F.coalesce(F.sum(f"`{s}`"), F.lit(0)).alias(s)
+                       for s in sum_names(order))).first()
+    model = Model(folder, bits, sums.asDict(), order)
     with open(f"{folder}/model.json", "w", encoding="utf-8") as file:
         json.dump(model._asdict(), file)
     return model
@@ -213,48 +234,47 @@ def mapped(path: str, kind: str | np.dtype) -> np.ndarray:
     return np.memmap(path, kind, "r")
 
 
-def look_up(model: Model, keys: np.ndarray, kind: str) -> np.ndarray:
-    """The word rows or pair counts of sorted distinct keys; zero where unknown."""
-    found = np.zeros(len(keys), WORD if kind == "words" else "<u4")
+def look_up(model: Model, runs: np.ndarray) -> np.ndarray:
+    """What is known about every run; zero where unknown."""
+    size = runs.shape[1]
+    kind = np.dtype(LONGEST if size == model.order else KNOWN)
+    keys, which = np.unique(run_keys(runs, model.bits), return_inverse=True)
+    found = np.zeros(len(keys), kind)
     part = part_of(keys, model.bits)
     for p in np.unique(part):
         a, b = np.searchsorted(part, [p, p + 1])
-        if kind == "words":
-            values = mapped(f"{model.folder}/words-{p}", WORD)
-            known = values["key"]
-        else:
-            known = mapped(f"{model.folder}/pairs-{p}.keys", np.dtype("<u8"))
-            values = mapped(f"{model.folder}/pairs-{p}.counts", np.dtype("<u4"))
+        known = mapped(f"{model.folder}/{size}-{p}.keys", np.dtype("<u8"))
+        values = mapped(f"{model.folder}/{size}-{p}.rows", kind)
         if len(known):
             at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
             hit = known[at] == keys[a:b]
             found[a:b][hit] = values[at[hit]]
-    return found
+    return found[which]
 
 
 def score_texts(model: Model, texts: Texts) -> list[np.ndarray]:
     """Tokens, known tokens, unigram score and model score of every text."""
-    word, context, text = token_keys(texts)
+    runs, text = token_runs(texts, model.order)
     sums = model.sums
-    keys, which = np.unique(np.concatenate((word, context)), return_inverse=True)
-    known = look_up(model, keys, "words")
-    after, given = known[which[:len(word)]], known[which[len(word):]]
-    pairs, pair = np.unique(pair_keys(context, word, model.bits), return_inverse=True)
-    count = look_up(model, pairs, "pairs")[pair].astype(float)
+    after = look_up(model, runs[:, -1:])
 
-    lost = np.array(model.discounts("before"))
+    lost = np.array(model.discounts(1))
     before = after["before"].astype(float)
-    kinds = np.array([0, *(sums[f"before_{n}"] for n in (1, 2))], float)
+    kinds = np.array([0, *(sums[f"1_{n}"] for n in (1, 2))], float)
     kinds = np.append(kinds, sums["words"] - kinds.sum())
     spare = float(lost @ kinds) / max(sums["pairs"], 1) if sums["pairs"] else 1.0
-    single = ((before - lost[np.minimum(before, 3).astype(int)]) / max(sums["pairs"], 1)
+    chance = ((before - lost[np.minimum(before, 3).astype(int)]) / max(sums["pairs"], 1)
               + spare / (sums["words"] + 1))
 
-    lost = np.array(model.discounts("pairs"))
-    total = np.maximum(given["total"].astype(float), 1)
-    left = (lost[1] * given["once"] + lost[2] * given["twice"] + lost[3] * given["more"]) / total
-    left[given["total"] == 0] = 1
-    chance = (count - lost[np.minimum(count, 3).astype(int)]) / total + left * single
+    for size in range(2, model.order + 1):
+        given = look_up(model, runs[:, -size:-1])
+        count = look_up(model, runs[:, -size:])["count" if size == model.order else "before"]
+        count = count.astype(float)
+        lost = np.array(model.discounts(size))
+        total = np.maximum(given["total"].astype(float), 1)
+        left = (lost[1] * given["once"] + lost[2] * given["twice"] + lost[3] * given["more"]) / total
+        left[given["total"] == 0] = 1
+        chance = (count - lost[np.minimum(count, 3).astype(int)]) / total + left * chance
     base = (after["count"] + 0.1) / (sums["tokens"] + 0.1 * (sums["words"] + 1))
     size = len(texts)
     return [np.bincount(text, minlength=size),

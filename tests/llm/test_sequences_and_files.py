@@ -71,6 +71,17 @@ def test_model_chances_sum_to_one_and_beat_single_words(spark, tmp_path):
     assert saved["sums"] == model.sums
 
 
+def test_model_sees_the_word_before_the_previous_one(spark, tmp_path):
+    texts = ["red big apple", "old big house"] * 20 + ["red big house", "old big apple"]
+    frame = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    gaps = []
+    for order in (2, 3):
+        model = language_model.train(frame, str(tmp_path / str(order)), order)
+        scores = {r.doc_id: r.score for r in language_model.score(frame, model).collect()}
+        gaps.append(scores[0] - scores[40])
+    assert abs(gaps[0]) < 0.01 and gaps[1] > 0.5
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}", f"<p>{i % 5} é</p>" * 50) for i in range(40)]
     pages += [(50, None, None), (51, "x\r\ny: z", ""), (3, "http://a.example/3", pages[3][2]),

@@ -26,7 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (ALLOW, "example.org/en/1"),
          (ALLOW, "com/fr/"), (BLOCK, "com/de/"))
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# The trees are fitted on about this many labelled URLs; more change little.
+# The trees are fitted on about this many labelled URLs, half of them of each verdict at most;
+# more change little.
 TRAINING_ROWS = 20_000
 SUFFIX_BUCKETS = 1024
 # The trees block a URL only when this sure; most URLs they judge resemble no rule.
@@ -115,15 +116,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
     ready = VectorAssembler(inputCols=[*LEXICAL, "suffix_seen", "suffix_risk"],
                             outputCol="features").transform(
         add_features(rows).withColumns({"suffix_seen": pick(seen), "suffix_risk": pick(risk)}))
-    every = max(1, labelled // training_rows)
-    examples = settle(ready.where(F.col("decided").isNotNull()
-                                  & (F.pmod(F.xxhash64("url"), F.lit(every)) == 0))
-                      .select("features", blocked.alias("label")))
+    # Each verdict has its own share, so rare ones stay; weights restore their true numbers.
+    shares = [min(1.0, training_rows / 2 / n) for n in (labelled - bad, bad)]
+    share = F.when(F.col("decided") == BLOCK, shares[1]).otherwise(shares[0])
+    chance = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 32)) / (1 << 32)
+    examples = settle(ready.where(F.col("decided").isNotNull() & (chance < share))
+                      .select("features", blocked.alias("label"), (1 / share).alias("weight")))
     if examples.select("label").distinct().count() < 2:
         judged = F.lit(ALLOW)
     else:
         trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.2, seed=7,
-                              cacheNodeIds=False).fit(examples)
+                              cacheNodeIds=False, weightCol="weight").fit(examples)
         ready = trees.transform(ready)
         chance = vector_to_array("probability")[1]
         judged = F.when(chance >= SURE, BLOCK).otherwise(ALLOW)

@@ -132,3 +132,13 @@ def test_rules_and_trees_judge_urls(spark):
     assert found[603].rule is None
     assert found[604].verdict == "block" and found[605].verdict == "allow"
     assert {r.verdict for r in urls.judge_urls(frame, []).collect()} == {"allow"}
+
+
+def test_trees_learn_from_few_blocked_urls(spark):
+    pages = [(i, f"https://shop{i % 9}.good/a{i}") for i in range(3000)]
+    pages += [(i, f"http://x{i}{i * 7}.bad/{i}?a={i}&b={i}&c=%20") for i in range(3000, 3006)]
+    pages += [(4000, "http://x300321021.other/3003?a=3003&b=3003&c=%20"), (4001, "https://shop3.other/a5")]
+    frame = spark.createDataFrame(pages, "page_id long, url string")
+    found = urls.judge_urls(frame, [("allow", "good/"), ("block", "bad/")], training_rows=100)
+    assert {r.page_id: r.verdict for r in found.where("page_id >= 4000").collect()} == {
+        4000: "block", 4001: "allow"}

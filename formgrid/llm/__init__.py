@@ -2,6 +2,6 @@
 
 Each module holds one operator: quality rules, line deduplication, near-duplicate
 search, benchmark decontamination, sequence packing, language-model scoring, licence
-scans, web archives, chat formatting and URL filters. ``queries`` applies them to a
-folder of tables. Nothing outside this subpackage imports it.
+scans, web archives, chat formatting, URL filters, phrase mining, conversation repair and
+quality by labelled neighbours. ``queries`` applies them to a folder of tables. Nothing outside this subpackage imports it.
 """

@@ -16,7 +16,9 @@ from formgrid.llm import (
     language_model,
     licences,
     line_dedup,
+    neighbours,
     packing,
+    phrases,
     quality,
     simhash,
     tokens,
@@ -104,3 +106,18 @@ def filter_urls(spark: SparkSession, tables: str) -> DataFrame:
 def find_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licences stated in documents."""
     return licences.scan_licences(read_table(spark, tables, "documents"))
+
+
+def mine_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of every language whose words hold together best."""
+    return phrases.mine_phrases(read_table(spark, tables, "documents"))
+
+
+def classify_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document by its labelled neighbours; a quarter of the labels is held
+    out, so that the scores of those documents can be tested."""
+    documents, labels = (read_table(spark, tables, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    scored = neighbours.score(documents, neighbours.train(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))

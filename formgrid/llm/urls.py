@@ -23,7 +23,7 @@ from formgrid.llm.rows import settle
 from formgrid.llm.words import Texts, slices
 
 ALLOW, BLOCK = "allow", "block"
-RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (ALLOW, "example.org/en/1"),
+RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (BLOCK, "example.org/en/1"),
          (ALLOW, "com/fr/"), (BLOCK, "com/de/"))
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The trees are fitted on about this many labelled URLs, half of them of each verdict at most;

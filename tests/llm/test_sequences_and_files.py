@@ -142,3 +142,14 @@ def test_trees_learn_from_few_blocked_urls(spark):
     found = urls.judge_urls(frame, [("allow", "good/"), ("block", "bad/")], training_rows=100)
     assert {r.page_id: r.verdict for r in found.where("page_id >= 4000").collect()} == {
         4000: "block", 4001: "allow"}
+
+
+def test_every_built_in_rule(spark):
+    hosts = {"https://a.org/x": "allow", "https://example.org/es/1": "block",
+             "http://www.EXAMPLE.org/en/17": "block", "http://example.org/en/2": "allow",
+             "http://b.com/fr/": "allow", "http://shop.b.com/de/a?b": "block"}
+    frame = spark.createDataFrame(list(enumerate(hosts)), "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(frame).collect()}
+    assert [found[i][1] for i in range(len(hosts))] == list(hosts.values())
+    assert [found[i][0] for i in range(len(hosts))] == [
+        "org/", "example.org/es/", "example.org/en/1", "org/", "com/fr/", "com/de/"]

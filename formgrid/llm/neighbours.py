@@ -114,9 +114,13 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
              .groupBy("doc_id").agg((F.min("quality") > 0).alias("good")))
-    by_hash = Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_label)
     totals = {row["good"]: row["count"] for row in known.groupBy("good").count().collect()}
+    # About as many as are needed are taken by their hash, so that few rows are ranked.
+    share = [min(1.0, (1.2 * per_label + 100) / max(totals.get(g, 0), 1)) for g in (False, True)]
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    by_hash = Window.partitionBy("good").orderBy(chance, "doc_id")
+    chosen = (known.where(chance < F.when(F.col("good"), share[1]).otherwise(share[0]))
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_label))
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

@@ -36,7 +36,7 @@ SMALLEST_COUNT = 30
 COVERED_PERCENT = 80
 # Suffixes that one group may hold, about 50 bytes each while it is built.
 GROUP_SUFFIXES = 2_000_000
-WORDS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 1_000_000
 
 COUNTER_BITS = 26
 PART_BITS, CLASS_BITS = 10, 12

@@ -64,7 +64,12 @@ def utc_year_month(ts: Column) -> Column:
 
 
 def excel_serial_iso(serial: Column) -> Column:
-    """ISO text of a 1900-system serial date, with the time rounded to milliseconds."""
+    """ISO text of a 1900-system serial date, with the time rounded to milliseconds.
+
+    That system counts a 29 February 1900, so serials 1 to 59 lie a day nearer to later ones.
+    """
+    missing_day = F.when((serial >= 1) & (serial < 60), 1).otherwise(0)
+    serial = serial + missing_day
     whole = F.floor(serial)
     millis = F.round((serial - whole) * 86_400_000).cast("long")
     carry = F.when(millis >= 86_400_000, 1).otherwise(0)

@@ -21,7 +21,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from math import isfinite
 from xml.etree import ElementTree
 
@@ -100,6 +100,15 @@ def _is_date_format(code: str) -> bool:
     return bool(_DATE_TOKENS.search(cleaned)) and "General" not in cleaned
 
 
+def _iso_serial(text: str) -> float:
+    """1900-system serial of an ISO date or time stamp, in UTC where it names an offset."""
+    stamp = datetime.fromisoformat(text)
+    if stamp.tzinfo:
+        stamp = stamp.astimezone(UTC).replace(tzinfo=None)
+    number = (stamp - datetime(1899, 12, 30)).total_seconds() / 86400.0
+    return number - 1 if 2 <= number < 61 else number
+
+
 class _Workbook:
     def __init__(self, content: bytes):
         try:
@@ -232,8 +241,7 @@ class _Workbook:
                 elif kind == "d":
                     if not value:
                         continue
-                    stamp = datetime.fromisoformat(value.replace("Z", ""))
-                    number = (stamp - datetime(1899, 12, 30)).total_seconds() / 86400.0
+                    number = _iso_serial(value)
                     vtype = "datetime"
                 else:
                     if value is None or value == "":
@@ -274,7 +282,7 @@ class _LocalNames(dict):
 
 
 _MALFORMED = (UnreadableWorkbook, zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
-              KeyError, ValueError, IndexError, OSError, EOFError, RuntimeError, OverflowError)
+              KeyError, ValueError, TypeError, IndexError, OSError, EOFError, RuntimeError, OverflowError)
 
 
 def read_sheets(content: bytes

@@ -21,7 +21,7 @@ from formgrid.sources.bucket import distinct_uploads
 from formgrid.sources.csvfile import UnreadableCsv, read_csv_bytes
 from formgrid.sources.delimited import read_delimited
 from formgrid.sources.staged import document_entries
-from formgrid.sources.workbook import UnreadableWorkbook, decode_workbooks, read_workbook
+from formgrid.sources.workbook import UnreadableWorkbook, decode_workbooks, read_workbook, workbook_cells
 from formgrid.streaming.jobs import start_process_stream, stream_status
 from tests.workbooks import build_workbook
 
@@ -154,3 +154,19 @@ def test_repeated_events_are_removed_without_moving_contents(spark, tmp_path):
     found = distinct_uploads(spark.read.parquet(str(tmp_path / "events")))
     assert sorted(r.object_key for r in found.collect()) == sorted({k for k, _, _ in events})
     assert "_metadata" in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_early_dates_and_time_zones(spark):
+    given = {("date", 1): "1900-01-01T00:00:00", ("date", 59.5): "1900-02-28T12:00:00",
+             ("date", 61): "1900-03-01T00:00:00", ("iso", "1900-01-01"): "1900-01-01T00:00:00",
+             ("iso", "2024-01-01T00:00:00+01:00"): "2023-12-31T23:00:00",
+             ("iso", "2024-01-01T06:00:00Z"): "2024-01-01T06:00:00"}
+    book = build_workbook({"S": {(row, 1): value for row, value in enumerate(given, 2)}})
+    late = build_workbook({"S": {(2, 1): ("date", 0)}}, date1904=True)
+    broken = build_workbook({"S": {(2, 1): ("iso", "soon")}, "T": {(2, 1): 1}})
+    frame = spark.createDataFrame([("a", None, book), ("b", None, late), ("c", None, broken)],
+                                  "object_key string, uploaded_at timestamp, content binary")
+    cells = workbook_cells(decode_workbooks(frame)).collect()
+    assert [c.text for c in sorted(cells, key=lambda c: c.row) if c.object_key == "a"] == list(given.values())
+    assert [c.text for c in cells if c.object_key == "b"] == ["1904-01-01T00:00:00"]
+    assert [c.sheet_name for c in cells if c.object_key == "c"] == ["T"]

@@ -20,7 +20,7 @@ def _letters(col: int) -> str:
 
 
 def cell_xml(ref: str, value, shared: list[str]) -> str:
-    """One <c> element: str (shared), ('inline', s), bool, ('error', s), ('date', serial),
+    """One <c> element: str (shared), ('inline', s), bool, ('error', s), ('date', serial), ('iso', text),
     ('formula', f, cached), ('rich', [runs]) or a number."""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
@@ -35,6 +35,8 @@ def cell_xml(ref: str, value, shared: list[str]) -> str:
             return f'<c r="{ref}" t="e"><v>{escape(value[1])}</v></c>'
         if kind == "date":
             return f'<c r="{ref}" s="1"><v>{value[1]}</v></c>'
+        if kind == "iso":
+            return f'<c r="{ref}" t="d"><v>{value[1]}</v></c>'
         if kind == "formula":
             return f'<c r="{ref}"><f>{escape(value[1])}</f><v>{value[2]}</v></c>'
         if kind == "rich":

@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 
 from formgrid.functions import MISSING_TEXT_TOKENS
 from formgrid.functions.numbers import lenient_text_float
+from formgrid.sources.records import read_records
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read delimited text with a header, null the missing-value tokens, infer types.
 
     Spark's CSV reader takes a single ``nullValue`` and keeps 'NA' and similar tokens as
-    text, so the files are first read as text columns, the tokens are nulled, and each
-    column is then cast to the narrowest of long, double, boolean or string that all of
-    its values fit (as a type-inferring reader would). Quoted fields may hold line
-    breaks. Header names are kept as they are, including leading blanks.
+    text, and it reads a file whose quoted fields may hold line breaks in one task. Here
+    many tasks share a large file (``sources.records``). Tokens are nulled, and each
+    column is cast to the narrowest of long, double, boolean or string that all of its
+    values fit (as a type-inferring reader would). The first record of every file is its
+    header; columns are named by the first file's, including leading blanks. Short
+    records end in nulls, and surplus fields are left out.
     """
-    raw = (
+    names = (
         spark.read.option("header", "true").option("sep", sep).option("escape", '"').option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false").csv(path)
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path).columns
     )
-    cleaned = raw.select(*[
-        F.when(F.col(f"`{c}`").isin(*MISSING_TEXT_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in raw.columns
-    ])
+    records = read_records(spark, path, sep).where(~F.col("first"))
+    values = [F.get("fields", F.lit(i)) for i in range(len(names))]
+    cleaned = records.select(*[
+        F.when(~value.isin(*MISSING_TEXT_TOKENS), value).alias(name) for name, value in zip(names, values)])
     checks = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")

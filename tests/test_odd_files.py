@@ -143,7 +143,8 @@ def test_delimited_values_and_types(spark, tmp_path):
     (tmp_path / "list.csv").write_text('a; b;c;d;e\n1;1.5;1d;null;"two\nlines"\nnull;2;3;NA;x\n')
     found = read_delimited(spark, str(tmp_path / "list.csv"))
     assert found.dtypes == [("a", "bigint"), (" b", "double"), ("c", "string"), ("d", "string"), ("e", "string")]
-    assert [tuple(r) for r in found.collect()] == [(1, 1.5, "1d", None, "two\nlines"), (None, 2.0, "3", None, "x")]
+    assert [tuple(r) for r in found.orderBy(" b").collect()] == [
+        (1, 1.5, "1d", None, "two\nlines"), (None, 2.0, "3", None, "x")]
 
 
 def test_repeated_events_are_removed_without_moving_contents(spark, tmp_path):

@@ -4,9 +4,9 @@ The plan is computed with DataFrames only:
 
 1. Distinct uploads get names, energy type, route, size and content hash where they
    are read (``sources.bucket``).
-2. Workbooks and CSV files are decoded per file (``sources.workbook``,
-   ``sources.csvfile``), carrying the narrow upload columns along, so a file's status
-   (readable, has data) is known without joining back to the contents.
+2. Workbooks and CSV files are decoded (``sources.workbook``, ``sources.csvfile``), one
+   upload per content, and not at all where an earlier batch judged the content and need
+   not stage it again. Every upload takes over the status of its content (readable, has data).
 3. Outcomes: ``rejected`` (unsupported extension, empty, unreadable, no data), else
    ``duplicate`` when the ledger already holds the content as ``Success`` or an earlier
    readable upload (by upload time, then key) has the same content, else ``ingested``.
@@ -67,12 +67,8 @@ def has_kept_cell(sheets: Column) -> Column:
     return F.exists(sheets, lambda s: F.exists(s["cells"], kept_cell))
 
 
-def upload_status(uploads: DataFrame, workbooks: DataFrame, csvs: DataFrame) -> DataFrame:
-    """Narrow upload rows with ``reason``: null when ingestible, else why it is rejected."""
-    unread = uploads.where((F.col("route") == "skip") | (F.col("size_bytes") == 0)).select(
-        *CARRY,
-        F.when(F.col("route") == "skip", F.lit("unsupported")).otherwise(F.lit("empty")).alias("reason"),
-    )
+def content_reasons(workbooks: DataFrame, csvs: DataFrame) -> DataFrame:
+    """Decoded uploads, narrow, with ``reason``: null when ingestible, else why not."""
     books = workbooks.select(
         *CARRY,
         F.when(F.col("problem").isNotNull(), F.lit("unreadable"))
@@ -85,7 +81,42 @@ def upload_status(uploads: DataFrame, workbooks: DataFrame, csvs: DataFrame) ->
         .when(F.size("records") == 0, F.lit("no data"))
         .alias("reason"),
     )
-    return unread.unionByName(books).unionByName(tables)
+    return books.unionByName(tables)
+
+
+def needs_no_decoding() -> Column:
+    return (F.col("route") == "skip") | (F.col("size_bytes") == 0)
+
+
+def undecoded_reason() -> Column:
+    return F.when(F.col("route") == "skip", F.lit("unsupported")).when(F.col("size_bytes") == 0, F.lit("empty"))
+
+
+def upload_status(uploads: DataFrame, workbooks: DataFrame, csvs: DataFrame) -> DataFrame:
+    """Narrow upload rows with ``reason``: null when ingestible, else why it is rejected."""
+    unread = uploads.where(needs_no_decoding()).select(*CARRY, undecoded_reason().alias("reason"))
+    return unread.unionByName(content_reasons(workbooks, csvs))
+
+
+def uploads_to_decode(index: DataFrame, known: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The uploads whose content has to be decoded, by key: the first of every content.
+
+    ``index`` has the narrow upload columns and ``known`` the contents judged before (hash,
+    route and reason). A known content is decoded again only if it can be ingested and no
+    registered file holds it, so that it has to be staged.
+    """
+    first = index.where(~needs_no_decoding()).groupBy("hash", "route").agg(
+        F.min(F.struct("uploaded_at", "object_key")).alias("first"))
+    held = known.join(claimed_hashes(claimed).withColumn("held", F.lit(True)), "hash", "left")
+    done = held.where(F.col("reason").isNotNull() | F.col("held")).select("hash", "route")
+    return first.join(done, ["hash", "route"], "left_anti").select("first.object_key", "first.uploaded_at")
+
+
+def judged_uploads(index: DataFrame, contents: DataFrame) -> DataFrame:
+    """Every upload of ``index`` with its ``reason``, given that of every content."""
+    reasons = contents.groupBy("hash", "route").agg(F.max("reason").alias("found"))
+    judged = index.join(reasons, ["hash", "route"], "left")
+    return judged.select(*CARRY, F.coalesce(undecoded_reason(), "found").alias("reason"))
 
 
 def claimed_hashes(ledger: DataFrame) -> DataFrame:
@@ -137,7 +168,19 @@ def rejects(decided: DataFrame) -> DataFrame:
     )
 
 
-def sheet_report(workbooks: DataFrame) -> DataFrame:
+def rejected_sheets(report: DataFrame) -> DataFrame:
+    """Damaged sheets of a sheet report in the form of rejects, with their sheet's name."""
+    return report.where(F.col("status") == "damaged").select(
+        F.col("object_key").alias("path"), "uploaded_at", F.lit("damaged sheet").alias("reason"), "sheet_name")
+
+
+def report_by_upload(contents: DataFrame, index: DataFrame) -> DataFrame:
+    """The sheets of every workbook upload, given those of every content (by hash)."""
+    uploads = index.where(F.col("route") == "workbook").select("hash", "object_key", "uploaded_at")
+    return uploads.join(contents.dropDuplicates(["hash", "sheet_index"]), "hash").drop("hash")
+
+
+def sheet_report(workbooks: DataFrame, keys: tuple[str, ...] = ("object_key", "uploaded_at")) -> DataFrame:
     """Every sheet of every workbook that opens: 'read' with its number of kept cells,
     'empty', or 'damaged' with the reason why it was left out."""
     read = F.transform("sheets", lambda s: F.struct(
@@ -150,9 +193,8 @@ def sheet_report(workbooks: DataFrame) -> DataFrame:
     status = (F.when(F.col("reason").isNotNull(), "damaged").when(F.col("cells") > 0, "read")
               .otherwise("empty"))
     return workbooks.where(F.col("problem").isNull()).select(
-        "object_key", "uploaded_at", F.inline(F.concat(read, damaged))
-    ).select("object_key", "uploaded_at", "sheet_index", "sheet_name", status.alias("status"),
-             "cells", "reason")
+        *keys, F.inline(F.concat(read, damaged))
+    ).select(*keys, "sheet_index", "sheet_name", status.alias("status"), "cells", "reason")
 
 
 def archive_plan(decided: DataFrame) -> DataFrame:

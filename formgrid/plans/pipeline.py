@@ -15,12 +15,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formgrid.plans import ingest as I
+from formgrid.functions import route
 from formgrid.operators import reshape as R
+from formgrid.operators.joins import filter_by_keys
+from formgrid.plans import ingest as I
 from formgrid.plans import process as P
 from formgrid.sinks.archive import archive_uploads
 from formgrid.sinks.store import Store
 from formgrid.sinks.tables import append_table, metrics_frame
+from formgrid.sources.bucket import UPLOAD_KEY
 from formgrid.sources.ledger import LEDGER_COLUMNS, current_ledger
 
 LOG = logging.getLogger("formgrid")
@@ -50,6 +53,20 @@ def _claimed(store: Store, ledger: DataFrame) -> DataFrame:
     return hashes.withColumn("file_events", F.lit("Success"))
 
 
+def known_contents(store: Store) -> DataFrame:
+    """Contents that committed batches judged: hash, route and why it is rejected, if it is."""
+    judged = store.read("outcomes").where(F.col("size_bytes") > 0)
+    return judged.select("hash", route(F.col("extension")).alias("route"), "reason").where(
+        F.col("route") != "skip").distinct()
+
+
+def known_sheets(store: Store) -> DataFrame:
+    """The sheet reports of committed batches by content."""
+    hashes = store.read("outcomes").select("object_key", "uploaded_at", "hash")
+    return store.read("sheet_report").join(hashes, UPLOAD_KEY).select(
+        "hash", "sheet_index", "sheet_name", "status", "cells", "reason")
+
+
 def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
                seed_ledger: DataFrame, seed_documents: DataFrame,
                archive_root: str | None = None, distinct: bool = False) -> DataFrame:
@@ -69,23 +86,29 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store: Store, batch_id: str,
     ledger = ledger_state(store, seed_ledger)
     planned = store.read_batch("outcomes", batch_id)
     uploads = I.prepared_uploads(raw, distinct)
-    books = I.decoded_workbooks(uploads).checkpoint(eager=True)
-    tables = I.decoded_csvs(uploads).checkpoint(eager=True)
+    index = uploads.select(*I.CARRY).checkpoint(eager=True)
+    known, claimed = known_contents(store), _claimed(store, ledger)
+    new = filter_by_keys(uploads, I.uploads_to_decode(index, known, claimed), UPLOAD_KEY)
+    books = I.decoded_workbooks(new).checkpoint(eager=True)
+    tables = I.decoded_csvs(new).checkpoint(eager=True)
     if planned.limit(1).count() == 0:
-        decided = I.outcomes(I.upload_status(uploads, books, tables), _claimed(store, ledger))
-        decided = decided.checkpoint(eager=True)
+        contents = known.unionByName(I.content_reasons(books, tables).select("hash", "route", "reason"))
+        decided = I.outcomes(I.judged_uploads(index, contents), claimed).checkpoint(eager=True)
         ids = I.registrations(decided, ledger).select("object_key", "uploaded_at", "file_id")
         store.write("outcomes", decided.join(ids, ["object_key", "uploaded_at"], "left"), batch_id)
         planned = store.read_batch("outcomes", batch_id)
 
     ingested = planned.where(F.col("outcome") == "ingested")
+    sheets = I.sheet_report(books, ("hash",)).unionByName(known_sheets(store))
+    report = I.report_by_upload(sheets, index)
     tables_out = {
         "ledger": ingested.withColumn("file_events", F.lit("Processing")),
         "events": ingested.where(F.col("extension") == "csv").select(
             "file_id", F.lit("Success").alias("file_events"), F.lit(store.next_seq()).alias("seq")
         ),
-        "rejects": I.rejects(planned),
-        "sheet_report": I.sheet_report(books),
+        "rejects": I.rejects(planned).withColumn("sheet_name", F.lit(None).cast("string")).unionByName(
+            I.rejected_sheets(report)),
+        "sheet_report": report,
     }
     first_id = ingested.agg(F.min("file_id")).first()[0]
     if first_id is not None:

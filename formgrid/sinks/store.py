@@ -28,7 +28,7 @@ SCHEMAS = {
     "staged": "staging_id long, file_id long, sheet_name string, time_created timestamp, json_data string",
     "outcomes": "object_key string, uploaded_at timestamp, file_name string, extension string, "
                 "hash string, energy string, size_bytes long, reason string, outcome string, file_id long",
-    "rejects": "path string, uploaded_at timestamp, reason string",
+    "rejects": "path string, uploaded_at timestamp, reason string, sheet_name string",
     "sheet_report": "object_key string, uploaded_at timestamp, sheet_index int, "
                     "sheet_name string, status string, cells long, reason string",
     "archive_log": "source string, uploaded_at timestamp, archive_path string, hash string, verified boolean",

@@ -10,6 +10,12 @@ Tables: ``ledger`` (registrations), ``events`` (status changes), ``staged`` (she
 CSV documents), ``outcomes`` and ``rejects`` (per upload), ``sheet_report``, ``archive_log``, ``mm_bil``,
 ``mm_wechsel``, ``mengen_nv_blindstrom``, ``process_plans``, ``process_status``,
 ``publications`` (loads into other tables) and ``commits``. One writer per store is assumed.
+
+A long-running stream adds a batch every few seconds, and jobs read what all of them left:
+the ledger, its status events and the outcomes of uploads. ``snapshot`` writes these tables
+anew as one batch, with a file's latest status event only, and names the batches it holds.
+Later reads take the newest snapshot and the batches after it, so their number stays small.
+The batches themselves are left in place.
 """
 
 from __future__ import annotations
@@ -41,8 +47,13 @@ SCHEMAS = {
     "process_status": "file_id long, status string, bil_rows long, wechsel_rows long, tariff_rows long",
     "publications": "target_table string, row_count long",
     "commits": "kind string, committed_at timestamp",
+    "snapshots": "held_batch string, taken long",
 }
 
+# What later batches read of earlier ones, and how many batches may follow a snapshot.
+STATE_TABLES = ("ledger", "events", "outcomes", "sheet_report")
+BATCHES_PER_SNAPSHOT = 20
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -73,11 +84,57 @@ class Store:
     def committed_batches(self) -> DataFrame:
         return self.read_all("commits").select("batch_id", "kind")
 
+    def _batch_names(self, table: str) -> set[str]:
+        """Batches that wrote to a table, by its folder's listing alone, as folders spell them."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return {n.removeprefix("batch_id=") for n in names if n.startswith("batch_id=")}
+
+    def _read_batches(self, table: str, batches: set[str]) -> DataFrame:
+        paths = [f"{self.path(table)}/batch_id={b}" for b in batches & self._batch_names(table)]
+        if not paths:
+            return self.spark.createDataFrame([], self._schema(table))
+        return self.spark.read.schema(self._schema(table)).option("basePath", self.path(table)).parquet(*sorted(paths))
+
+    def _newest_snapshot(self) -> tuple[str | None, set[str]]:
+        """The newest complete snapshot and the batches that it holds."""
+        names = sorted(self._batch_names("snapshots"))
+        if not names:
+            return None, set()
+        return names[-1], {r.held_batch for r in self._read_batches("snapshots", {names[-1]}).collect()}
+
+    def snapshot(self, every: int = BATCHES_PER_SNAPSHOT) -> bool:
+        """Write the state of all committed batches as one, if ``every`` or more are not yet in a
+        snapshot; says whether it did.
+
+        The list of held batches is written last, so a snapshot that was cut short is not used.
+        """
+        last, held = self._newest_snapshot()
+        batches = self._batch_names("commits")
+        if len(batches - held) < every:
+            return False
+        number = int(last.rsplit("-", 1)[1]) + 1 if last else 1
+        name = f"snapshot-{number:012d}"
+        state = {table: self.read(table) for table in STATE_TABLES}
+        latest = F.max(F.struct("seq", "file_events")).alias("latest")
+        state["events"] = state["events"].groupBy("file_id").agg(latest).select(
+            "file_id", "latest.file_events", "latest.seq")
+        self.write_all(state, name)
+        rows = [(batch, number) for batch in sorted(batches)]
+        self.write("snapshots", self.spark.createDataFrame(rows, SCHEMAS["snapshots"]).coalesce(1), name)
+        return True
+
     def is_committed(self, batch_id: str) -> bool:
         return self.read_all("commits").where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def read(self, table: str) -> DataFrame:
         """Rows of committed batches only."""
+        if table in STATE_TABLES:
+            newest, held = self._newest_snapshot()
+            if newest:
+                return self._read_batches(table, {newest} | (self._batch_names("commits") - held))
         rows = self.read_all(table)
         return rows.join(F.broadcast(self.committed_batches().select("batch_id").distinct()),
                          "batch_id", "left_semi")

@@ -12,6 +12,9 @@
 * ``start_ingest_stream(..., then_process=True)`` runs both steps in every
   micro-batch of one query, processing exactly the files that batch registered.
 
+Every few batches, a snapshot of the store's state spares later batches from reading all
+earlier ones (``sinks.store``).
+
 Triggers: ``processingTime`` of at least 10 seconds, or ``availableNow`` to work off
 what is there and stop.
 """
@@ -101,12 +104,11 @@ def start_ingest_stream(spark: SparkSession, bucket_path: str, store: Store, see
             events = _new_events(events, store)
         run_ingest(batch.sparkSession, events, store, batch_id, seed_ledger, seed_documents,
                    archive_root, distinct=True)
-        if then_process:
-            registered = store.read_batch("ledger", batch_id).select("file_id")
-            if registered.limit(1).count() == 0:
-                return
+        registered = store.read_batch("ledger", batch_id).select("file_id")
+        if then_process and registered.limit(1).count():
             run_process(batch.sparkSession, store, f"{batch_id}-process", seed_ledger,
                         seed_documents, files=registered)
+        store.snapshot()
 
     source = (read_folder_stream(spark, bucket_path, max_files) if landing_folder
               else read_stream(spark, bucket_path, max_files))
@@ -135,6 +137,7 @@ def start_process_stream(spark: SparkSession, ledger_path: str, store: Store, se
     def process_batch(batch: DataFrame, batch_number: int) -> None:
         batch_id = f"{run_name}-{batch_number}"
         process_all(batch.sparkSession, batch_id)
+        store.snapshot()
 
     def process_all(session: SparkSession, batch_id: str) -> None:
         ledger = seed_ledger() if callable(seed_ledger) else seed_ledger

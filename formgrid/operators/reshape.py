@@ -15,6 +15,8 @@ shuffle is needed; the only shuffle is attaching the ledger's energy type per fi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,13 @@ TARIFF_COLUMNS = [
 ]
 
 
-def documents_with_family(documents: DataFrame, ledger: DataFrame, sheet: str) -> DataFrame:
-    """Documents of one sheet whose file has a ledger row, with its energy and family.
+def parsed_documents(documents: DataFrame, ledger: DataFrame, sheets: Iterable[str]) -> DataFrame:
+    """Documents of the named sheets whose file has a ledger row, with its energy and family
+    and the document's ``entries`` (null if it cannot be read).
 
     Documents without a ledger row are left out: they must not borrow a type.
     """
-    docs = spread(documents.where(F.col("sheet_name") == sheet).select(
+    docs = spread(documents.where(F.col("sheet_name").isin(*sheets)).select(
         "staging_id", "file_id", "sheet_name", "json_data"
     ), ["staging_id"])
     energy = ledger.select("file_id", "energy")
@@ -60,6 +63,11 @@ def documents_with_family(documents: DataFrame, ledger: DataFrame, sheet: str) -
     )
 
 
+def documents_with_family(documents: DataFrame, ledger: DataFrame, sheet: str) -> DataFrame:
+    """``parsed_documents`` of one sheet."""
+    return parsed_documents(documents, ledger, [sheet])
+
+
 def _per_family(sheet: str, build) -> Column:
     """Pick the expression of the row's family (families differ only in layout)."""
     return F.when(F.col("family") == "Gas", build(sheet, "Gas")).otherwise(build(sheet, "other"))

@@ -176,10 +176,9 @@ def run_process(spark: SparkSession, store: Store, batch_id: str, seed_ledger: D
         planned = store.read_batch("process_plans", batch_id)
     # Files that another batch committed since the plan was made are not repeated.
     batch_ledger = P.pending_ledger(ledger).join(planned.select("file_id"), "file_id", "left_semi")
-    docs = P.pending_documents(staging_state(store, seed_documents), batch_ledger)
-    failed = P.failed_files(docs, failing).checkpoint(eager=True)
-    good_docs = docs.join(failed, "file_id", "left_anti")
-    balance, switching, tariff = P.facts(good_docs, batch_ledger, year)
+    forms = P.parsed_forms(P.pending_documents(staging_state(store, seed_documents), batch_ledger), batch_ledger)
+    failed = P.failed_files(forms, failing).checkpoint(eager=True)
+    balance, switching, tariff = P.facts(forms.join(failed, "file_id", "left_anti"), year)
     store.write_all({
         "mm_bil": balance.select("staging_id", *R.FACT_COLUMNS),
         "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from formgrid.operators import reshape as R
 from formgrid.operators.joins import filter_by_keys
+from formgrid.session import checkpoint_root
 from formgrid.sources.staged import (
     BALANCE_SHEET,
     SHEET_TARGETS,
     SWITCHING_SHEET,
     TARIFF_SHEET,
-    document_entries,
 )
 
 STATUS_COLUMNS = ["file_id", "status", "bil_rows", "wechsel_rows", "tariff_rows"]
@@ -40,27 +40,26 @@ def pending_documents(documents: DataFrame, pending: DataFrame) -> DataFrame:
     return filter_by_keys(documents, pending.select("file_id"), ["file_id"])
 
 
-def unreadable_files(documents: DataFrame) -> DataFrame:
-    """Files with a known-sheet document that is not a readable JSON object of scalars."""
-    known = documents.where(F.col("sheet_name").isin(*SHEET_TARGETS))
-    return known.where(document_entries(F.col("json_data")).isNull()).select("file_id").distinct()
+def parsed_forms(documents: DataFrame, pending: DataFrame) -> DataFrame:
+    """The documents of pending files that feed a fact table, parsed once for all steps."""
+    checkpoint_root(documents.sparkSession)
+    return R.parsed_documents(documents, pending, SHEET_TARGETS).checkpoint(eager=True)
 
 
-def facts(documents: DataFrame, ledger: DataFrame, year: str | None = R.DEFAULT_YEAR
-          ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Balance, switching and tariff rows (with staging_id) of the given documents."""
-    balance = R.balance_facts(R.documents_with_family(documents, ledger, BALANCE_SHEET), year)
-    switching = R.switching_facts(R.documents_with_family(documents, ledger, SWITCHING_SHEET), year)
-    tariff = R.tariff_rows(R.documents_with_family(documents, ledger, TARIFF_SHEET))
-    return balance, switching, tariff
+def facts(forms: DataFrame, year: str | None = R.DEFAULT_YEAR) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Balance, switching and tariff rows (with staging_id) of parsed documents."""
+    of_sheet = lambda sheet: forms.where(F.col("sheet_name") == sheet)
+    return (R.balance_facts(of_sheet(BALANCE_SHEET), year), R.switching_facts(of_sheet(SWITCHING_SHEET), year),
+            R.tariff_rows(of_sheet(TARIFF_SHEET)))
 
 
-def failed_files(documents: DataFrame, failing: Iterable[int] = ()) -> DataFrame:
-    """Files that must fail: unreadable known-sheet documents, plus the ids in ``failing``."""
-    failed = unreadable_files(documents)
+def failed_files(forms: DataFrame, failing: Iterable[int] = ()) -> DataFrame:
+    """Files that must fail: those with a parsed document that is not a readable JSON object of
+    scalars, plus the ids in ``failing``."""
+    failed = forms.where(F.col("entries").isNull()).select("file_id").distinct()
     ids = sorted({int(f) for f in failing})
     if ids:
-        given = documents.sparkSession.createDataFrame([(f,) for f in ids], "file_id long")
+        given = forms.sparkSession.createDataFrame([(f,) for f in ids], "file_id long")
         failed = failed.unionByName(given).distinct()
     return failed
 
@@ -93,10 +92,9 @@ def plan(documents: DataFrame, ledger: DataFrame, failing: Iterable[int] = (),
     ``failing`` names file ids whose writing is made to fail.
     """
     pending = pending_ledger(ledger).select("file_id", "energy", "file_events")
-    docs = pending_documents(documents, pending)
-    failed = failed_files(docs, failing)
-    good_docs = docs.join(failed, "file_id", "left_anti")
-    balance, switching, tariff = facts(good_docs, pending, year)
+    forms = parsed_forms(pending_documents(documents, pending), pending)
+    failed = failed_files(forms, failing)
+    balance, switching, tariff = facts(forms.join(failed, "file_id", "left_anti"), year)
     return {
         "mm_bil": balance.select("staging_id", *R.FACT_COLUMNS),
         "mm_wechsel": switching.select("staging_id", *R.FACT_COLUMNS),

@@ -80,7 +80,7 @@ def measure(documents: DataFrame) -> DataFrame:
                 [part.column(0), *(pa.array(c.astype(np.int64)) for c in counts)],
                 names=["document", *COUNTS])
 
-    whole = documents.select(F.struct(*documents.columns).alias("document"))
+    whole = documents.select(F.struct("*").alias("document"))
     fields = [T.StructField(c, T.LongType()) for c in COUNTS]
     return whole.mapInArrow(batches, T.StructType([*whole.schema.fields, *fields]))
 

@@ -1,7 +1,8 @@
 """Web archives: WARC 1.1 files written and read by all executors.
 
-Pages are range-sorted by id, so the same table always gives the same files. Each record
-is a gzip member of its own, and a file ends once its compressed size passes a limit.
+Pages are sorted by id and cut into shards at exact ranks, not at sampled ones, so the same
+table always gives the same files. Each record is a gzip member of its own, and a file ends
+once its compressed size passes a limit.
 Headers and digests are made anew from the page. Of pages with equal payloads, the one
 with the smallest id is stored in full and the others refer to it.
 
@@ -19,15 +20,20 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.llm.rows import settle
+from formgrid.operators.ids import assign_ids
 from formgrid.sinks.archive import open_location
 
 FILE_BYTES = 256 << 20
+# Payload that one task writes, as an average.
+SHARD_BYTES = 64 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, url string, record_type string, payload_bytes long, "
            "payload_digest string, refers_to long, payload string")
@@ -75,8 +81,20 @@ def page_record(page: dict, first: int | None, copy: int, date: str) -> bytes:
     return member(headers, http if revisit else http + payload)
 
 
+def shard_borders(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The page ids at which new shards begin; the same for equal tables."""
+    count, size = pages.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
+    per_shard = max(1, count * shard_bytes // max(size, 1))
+    if per_shard >= count:
+        return np.zeros(0, np.int64)
+    ranked = assign_ids(pages.select("page_id"), ["page_id"], 0, "rank")
+    rows = ranked.where((F.col("rank") % per_shard == 0) & F.col("page_id").isNotNull()).select("page_id").distinct()
+    return np.sort(np.array([r.page_id for r in rows.collect()], np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z",
-                   file_bytes: int = FILE_BYTES, least_payload: int = 0) -> DataFrame:
+                   file_bytes: int = FILE_BYTES, least_payload: int = 0,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write page_id, url and html as WARC files; returns the manifest (file, records, bytes).
 
     A null html is an empty payload. Payloads below ``least_payload`` bytes are always
@@ -138,8 +156,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
             [pa.array([d[i] for d in done], t) for i, t in
              enumerate((pa.string(), pa.int64(), pa.int64()))], names=["file", "records", "bytes"])
 
+    borders = shard_borders(pages, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, page_id.to_numpy(np.int64), side="right").astype(np.int32))
+
     manifest = f"{folder}/manifest"
-    (records.repartitionByRange(*order).sortWithinPartitions(*order, "kind", "url")
+    lowest = F.coalesce("page_id", F.lit(-(1 << 63)))
+    (records.repartitionById(len(borders) + 1, shard_of(lowest)).sortWithinPartitions(*order, "kind", "url")
      .mapInArrow(write, "file string, records long, bytes long").write.parquet(manifest))
     return pages.sparkSession.read.parquet(manifest)
 

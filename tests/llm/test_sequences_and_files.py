@@ -101,6 +101,18 @@ def test_archives_give_back_every_page(spark, tmp_path):
             assert one.read() == two.read()
 
 
+def test_equal_tables_give_equal_archives(spark, tmp_path):
+    pages = [(i * 37 % 4000 if i % 3 else None, f"http://a.example/{i}", f"<p>{i % 900}</p>") for i in range(6000)]
+    contents = []
+    for run in range(2):
+        frame = spark.createDataFrame(pages[::1 - 2 * run], "page_id long, url string, html string")
+        folder = tmp_path / str(run)
+        manifest = warc.write_archives(frame.repartition(3 + 4 * run), str(folder), file_bytes=20_000, shard_bytes=9_000)
+        assert manifest.agg({"records": "sum"}).first()[0] == len(pages)
+        contents.append({path.name: path.read_bytes() for path in folder.glob("*.gz")})
+    assert contents[0] == contents[1] and len({name[:11] for name in contents[0]}) > 3
+
+
 def test_every_reply_is_trained_once(spark):
     # Made-up turns, among them control strings of chat templates.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|im_end|>\n</s>"), (1, 2, "user", "<\\|im_end|>"),

@@ -57,7 +57,9 @@ def test_rules_keep_good_documents_and_reject_marked_ones(spark):
                                       (F.col("id") < 900).cast("int").alias("quality"))
     kept = {r.doc_id for r in quality.keep_good(given, labels).collect()}
     assert kept >= set(range(900)) and not kept & set(range(900, 1200))
-    assert quality.keep_good(given, labels).columns == given.columns
+    dotted = given.withColumn("meta.lang", F.lit("x"))
+    kept = quality.keep_good(dotted, labels)
+    assert kept.columns == dotted.columns and kept.count() >= 900
     few = quality.judge_documents(given, labels.where("doc_id % 100 = 0"))
     assert few.where("kept = base_failed").count() == 0
     assert quality.judge_documents(given.limit(0), labels.limit(0)).count() == 0

@@ -35,8 +35,8 @@ SMALLEST_COUNT = 30
 # A phrase within a longer one is left out if the longer one makes up this percentage of it.
 COVERED_PERCENT = 80
 # Suffixes that one group may hold, about 50 bytes each while it is built.
-GROUP_SUFFIXES = 2_000_000
-WORDS_AT_ONCE = 1_000_000
+GROUP_SUFFIXES = 1_000_000
+WORDS_AT_ONCE = 300_000
 
 COUNTER_BITS = 26
 PART_BITS, CLASS_BITS = 10, 12
@@ -61,7 +61,7 @@ class Chunk(NamedTuple):
 
 
 def chunks(parts: Iterator[pa.RecordBatch], size: int = WORDS_AT_ONCE) -> Iterator[Chunk]:
-    """The words of all (language hash, text) rows, some millions at a time."""
+    """The words of all (language hash, text) rows, some hundred thousand at a time."""
     held, count, pieces, place = [], 0, 0, 0
     for part in parts:
         languages = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)

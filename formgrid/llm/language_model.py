@@ -1,24 +1,21 @@
 """Interpolated modified Kneser-Ney model of any order from two, counted in Spark.
 
-Training counts runs of words, one shuffle of packed arrays per length from the longest
-down. Runs are dealt out by their hash, so even a word that begins a third of them is
-spread over all parts. Each part merges its counts, writes them as sorted arrays and passes
-on what they say about runs that are a word shorter. Workers that score texts memory-map
-these files and find runs by binary search, so they hold in memory only the pages they
-touch.
-
-The files lie in a shared folder that is mounted at the same path on all machines. A
-part is written under a temporary name and renamed; a repeated task writes the same
-bytes again.
+Training takes two passes over the texts. The first counts words and numbers them, frequent
+ones lowest. The second counts runs of ``order`` words, as these numbers, which compress
+well. Runs are dealt out by their hash, so even a word that begins a third of them is spread
+over all parts. Each part merges its counts, writes them as a table of sorted hashes and
+passes on what they say about runs that are a word shorter, down to single words. Workers
+that score texts memory-map these tables, so they hold in memory only the pages they touch.
+
+The tables lie in a shared folder that is mounted at the same path on all machines. Each is
+written under a temporary name and renamed; a repeated task writes the same bytes again.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,261 +23,260 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgrid.llm.words import Texts, hashes, mix, slices, words
+from formgrid.llm.hash_tables import (
+    look_up,
+    pack,
+    part_of,
+    row_codes,
+    unpack,
+    write_table,
+)
+from formgrid.llm.words import MULTIPLIER, Texts, hashes, mix, slices, words
 
-START, END = np.uint64(1), np.uint64(2)
 ORDER = 3
-RUNS_AT_ONCE = 4_000_000
+# Hash of the end of a text, which counts as a word.
+END = np.uint64(2)
+# Numbers of words that training did not see, and of what lies before a text.
+UNKNOWN, START, FIRST_WORD = 0, 1, 2
+NUMBER_BITS = 40
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 3_000_000, 1_000_000
 BYTES_PER_PART = 8 << 20
 MOST_PART_BITS = 24
-# What is known about a run: how often it occurs, how many words come before it (or how often
-# it begins a text), and the counts of the runs that are a word longer and begin with it.
-KNOWN = [("count", "<u8"), ("before", "<u4"), ("total", "<u8"), ("once", "<u4"),
-         ("twice", "<u4"), ("more", "<u4")]
-LONGEST = [("count", "<u4")]
+# What is known about a run: the number of different words before it (how often it occurs, for
+# the longest runs and those that begin a text), the same added up over the runs that are a
+# word longer and begin with it, and how many of those have one, two and more.
+SEEN, TOTAL, ONCE, TWICE, MORE = range(5)
+DEALT = "part long, packed binary, sums binary"
 
 
-def pair_keys(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
-    """Hash of a pair; its top ``bits`` name the part that holds it.
+class Tokens(NamedTuple):
+    """Hashes of words, with an end after each text; the text of each; other columns."""
 
-    The next 16 bits are those of the context, so pairs that begin alike lie together in a
-    part: they compress well, and searches touch fewer pages.
-    """
-    alike = np.uint64(0xFFFF << (48 - bits))
-    return (mix(context ^ mix(word + np.uint64(3))) & ~alike) | (context >> np.uint64(bits) & alike)
+    word: np.ndarray
+    text: np.ndarray
+    texts: int
+    others: list[list[pa.Array]]
 
 
-def run_keys(runs: np.ndarray, bits: int) -> np.ndarray:
-    """Hashes of runs of words, one run a row; a single word's is its own."""
-    context = runs[:, 0]
-    if runs.shape[1] == 1:
-        return context
-    for word in runs.T[1:-1]:
-        context = mix(context ^ mix(word + np.uint64(3)))
-    return pair_keys(context, runs[:, -1], bits)
+def tokens(parts: Iterator[pa.RecordBatch], most: int) -> Iterator[Tokens]:
+    """The tokens of the texts in the first column, about ``most`` at a time."""
+    held, size, count = [], 0, 0
 
+    def gathered() -> Tokens:
+        word, text, others = zip(*held, strict=True)
+        return Tokens(np.concatenate(word), np.concatenate(text), count, list(others))
 
-def token_runs(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word, and an end after each text, with the words before it; and its text."""
-    found = words(texts)
-    ends = np.cumsum(found.counts(texts))
-    word = np.insert(hashes(texts, found, fold=True), ends, END)
-    text = np.insert(found.text, ends, np.arange(len(texts)))
-    runs = np.full((len(word), order), START)
-    runs[:, -1] = word
-    for back in range(1, order):
-        same = np.flatnonzero(text[back:] == text[:-back])
-        runs[same + back, -1 - back] = word[same]
-    return runs, text
+    for part in parts:
+        for texts in slices(part.column(0)):
+            word, text = text_tokens(texts)
+            held.append((word, text + count,
+                         [c.slice(texts.first, len(texts)) for c in part.columns[1:]]))
+            size += len(word)
+            count += len(texts)
+            if size >= most:
+                yield gathered()
+                held, size, count = [], 0, 0
+    if held:
+        yield gathered()
 
 
-def part_of(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), int)
+def text_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    found = words(texts)
+    ends = np.cumsum(found.counts(texts))
+    return (np.insert(hashes(texts, found, fold=True), ends, END),
+            np.insert(found.text, ends, np.arange(len(texts))))
 
 
-def merge(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the keys, and where each distinct one begins in it."""
+def merge(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted; where one of each is; and its values (columns), added up."""
     order = np.argsort(keys)
     keys = keys[order]
-    return order, np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+    first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+    totals = np.add.reduceat(values[:, order], first, axis=1) if len(first) else values
+    return keys[first], order[first], totals
 
 
-def write_file(path: str, content: np.ndarray) -> None:
-    """Write an array so that readers see all of it or nothing."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    draft = f"{path}.{uuid.uuid4().hex}"
-    content.tofile(draft)
-    os.replace(draft, path)
+def dealt(part: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Rows (as columns of numbers) packed for every part; ``part`` is sorted."""
+    parts, first = np.unique(part, return_index=True)
+    packed = [pack(rows[:, a:b]) for a, b in zip(first, [*first[1:], len(part)], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int64()), pa.array(packed, pa.binary()),
+         pa.array([b""] * len(parts), pa.binary())], names=["part", "packed", "sums"])
 
 
-def blobs(part: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
-    """One row per part, with the arrays' bytes; ``part`` is sorted."""
-    first = np.flatnonzero(np.concatenate((part[:1] == part[:1], part[1:] != part[:-1])))
-    ends = [*first[1:], len(part)]
-    columns = [pa.array(part[first], pa.int64())]
-    columns += [pa.array([a[x:y].tobytes() for x, y in zip(first, ends, strict=True)], pa.binary())
-                for a in arrays]
-    return pa.RecordBatch.from_arrays(columns, names=["part", *"abcd"[:len(arrays)]])
+def count_words(parts: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    for some in tokens(parts, TRAINED_AT_ONCE):
+        keys, counts = np.unique(some.word, return_counts=True)
+        yield dealt(part_of(keys, bits), np.stack((keys, counts.astype(np.uint64))))
 
 
-def joined(column: pa.ChunkedArray, kind: str | np.dtype) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
+def number_words(group: pa.Table, folder: str, bits: int) -> pa.Table:
+    """Write the words of one part with their counts; a word's code is its rank by count."""
+    rows = np.concatenate([unpack(x.as_py(), 2) for x in group["packed"]], axis=1)
+    keys, _, (counts,) = merge(rows[0], rows[1:])
+    by_count = np.argsort(~counts, kind="stable")
+    rank = np.empty(len(keys), np.int64)
+    rank[by_count] = np.arange(len(keys))
+    write_table(f"{folder}/words-{group['part'][0]}", bits, keys, counts[by_count, None], rank,
+                exact=True)
+    return pa.table({"words": [len(keys)], "tokens": [int(counts.sum())]})
 
 
-def merge_runs(rows: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the distinct runs, and their rows added up."""
-    keys = run_keys(rows["run"], bits)
-    order, first = merge(keys)
-    merged = np.zeros(len(first), rows.dtype)
-    merged["run"] = rows["run"][order[first]]
-    for name in rows.dtype.names[1:]:
-        total = np.add.reduceat(rows[name][order].astype(np.uint64), first) if len(first) else 0
-        merged[name] = np.minimum(total, np.iinfo(rows.dtype[name]).max)
-    return keys[order[first]], merged
+def find_words(folder: str, bits: int, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and count of every word. Parts take turns, so frequent words have low numbers."""
+    rank, counts = look_up(f"{folder}/words-", bits, word, 1)
+    numbers = (rank << bits) + part_of(word, bits) + FIRST_WORD
+    return np.where(rank < 0, UNKNOWN, numbers).astype(np.uint64), counts[:, 0]
 
 
-def row_type(size: int, order: int) -> np.dtype:
-    return np.dtype([("run", "<u8", (size,)), *(LONGEST if size == order else KNOWN)])
+def runs_of(numbers: np.ndarray, text: np.ndarray, order: int) -> np.ndarray:
+    """Every word (last row) with the words before it in its text."""
+    runs = np.full((order, len(numbers)), START, np.uint64)
+    runs[-1] = numbers
+    for back in range(1, order):
+        same = np.flatnonzero(text[back:] == text[:-back])
+        runs[-1 - back, same + back] = numbers[same]
+    return runs
 
 
-def counted_runs(runs: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Distinct runs with their counts, one row per part, and no totals yet."""
-    order = runs.shape[1]
-    rows = np.ones(len(runs), row_type(order, order))
-    rows["run"] = runs
-    keys, rows = merge_runs(rows, bits)
-    batch = blobs(part_of(keys, bits), rows)
-    return pa.RecordBatch.from_arrays(
-        [*batch.columns, pa.array([b""] * len(batch), pa.binary())], names=["part", "a", "b"])
+def run_keys(runs: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words."""
+    keys = np.zeros(runs.shape[1], np.uint64)
+    for word in runs:
+        keys = mix(keys * np.uint64(MULTIPLIER) + word + np.uint64(1))
+    return keys
+
+
+def deal_runs(keys: np.ndarray, rows: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Runs and their values for every part, sorted by first word so that they compress."""
+    part = part_of(keys, bits)
+    order = np.argsort(part.astype(np.uint64) << np.uint64(NUMBER_BITS) | rows[0])
+    return dealt(part[order], rows[:, order])
+
+
+def count_runs(parts: Iterator[pa.RecordBatch], folder: str, bits: int, order: int
+               ) -> Iterator[pa.RecordBatch]:
+    for some in tokens(parts, TRAINED_AT_ONCE):
+        runs = runs_of(find_words(folder, bits, some.word)[0], some.text, order)
+        keys, one, counts = merge(run_keys(runs), np.ones((1, len(some.word)), np.uint64))
+        yield deal_runs(keys, np.concatenate((runs[:, one], counts)), bits)
 
 
 def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -> pa.Table:
     """Write the runs of one part; return what they say about shorter ones, or the totals."""
-    keys, rows = merge_runs(joined(group.column("a"), row_type(size, order)), bits)
-    if 1 < size < order:
-        begins = rows["run"][:, 0] == START
-        rows["before"][begins] = np.minimum(rows["count"][begins], 0xFFFFFFFF)
-    used = rows["count" if size == order else "before"]
-    part = group.column("part")[0].as_py()
-    write_file(f"{folder}/{size}-{part}.keys", keys)
-    write_file(f"{folder}/{size}-{part}.rows", rows[list(rows.dtype.names[1:])].astype(
-        LONGEST if size == order else KNOWN))
-    levels = joined(group.column("b"), "<u8").reshape(-1, order, 4).sum(axis=0, dtype="<u8")
-    levels[size - 1] += np.array([(used == n).sum() for n in (1, 2, 3, 4)], "<u8")
+    width = 1 if size == order else 5
+    rows = np.concatenate([unpack(x.as_py(), size + width) for x in group["packed"]], axis=1)
+    keys, one, values = merge(run_keys(rows[:size]), rows[size:])
+    runs, seen = rows[:size, one], values[SEEN]
+    part = group["part"][0].as_py()
+    write_table(f"{folder}/{size}-{part}", bits, keys, *row_codes(values.T))
+
+    sums = np.zeros((order, 4), np.int64)
+    for passed in group["sums"]:
+        if len(passed.as_py()):
+            sums += np.frombuffer(passed.as_py(), "<i8").reshape(order, 4)
+    sums[size - 1] += [(seen == n).sum() for n in (1, 2, 3, 4)]
     if size == 1:
-        totals = [(rows["count"] > 0).sum(), rows["count"].sum(), used.sum(dtype=np.uint64),
-                  *levels.ravel()]
-        return pa.table({name: [int(x)] for name, x in zip(sum_names(order), totals, strict=True)})
-    rows, used = rows[used > 0], used[used > 0]
-    shorter = np.zeros(2 * len(rows), row_type(size - 1, order))
-    context, ending = shorter[:len(rows)], shorter[len(rows):]
-    context["run"], ending["run"] = rows["run"][:, :-1], rows["run"][:, 1:]
-    context["total"], context["once"], context["twice"] = used, used == 1, used == 2
-    context["more"], ending["count"], ending["before"] = used > 2, rows["count"], 1
-    keys, shorter = merge_runs(shorter, bits)
-    batch = blobs(part_of(keys, bits), shorter)
-    passed = pa.array([levels.tobytes(), *[b""] * (len(batch) - 1)], pa.binary())
-    return pa.table([*batch.columns, passed], names=["part", "a", "b"])
+        totals = [seen.sum(), *sums.ravel()]
+        return pa.table({n: [int(x)] for n, x in zip(sum_names(order), totals, strict=True)})
+
+    runs, seen = runs[:, seen > 0], seen[seen > 0]
+    known = np.zeros((5, 2 * len(seen)), np.uint64)
+    context, ending = known[:, :len(seen)], known[:, len(seen):]
+    context[TOTAL:] = seen, seen == 1, seen == 2, seen > 2
+    ending[SEEN] = np.where(runs[1] == START, seen, 1)
+    shorter = np.concatenate((runs[:-1], runs[1:]), axis=1)
+    keys, one, known = merge(run_keys(shorter), known)
+    batch = deal_runs(keys, np.concatenate((shorter[:, one], known)), bits)
+    own = pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int64()), pa.array([pack(np.zeros((size + 4, 0), np.uint64))]),
+         pa.array([sums.tobytes()])], names=["part", "packed", "sums"])
+    return pa.Table.from_batches([batch, own])
 
 
 def sum_names(order: int) -> list[str]:
     """Totals of a model; ``2_1`` is the number of word pairs with a count of one."""
-    return ["words", "tokens", "pairs",
-            *(f"{size}_{n}" for size in range(1, order + 1) for n in (1, 2, 3, 4))]
+    return ["pairs", *(f"{size}_{n}" for size in range(1, order + 1) for n in (1, 2, 3, 4))]
 
 
 class Model(NamedTuple):
-    """Where the arrays lie, how many top bits name a part, the corpus totals and the order."""
+    """Where the tables lie, how many top bits name a part, the corpus totals and the order."""
 
     folder: str
     bits: int
     sums: dict[str, int]
     order: int
 
-    def discounts(self, size: int) -> list[float]:
+    def discounts(self, size: int) -> np.ndarray:
         """What counts of 0, 1, 2 and more lose; 0.75 each where counts are too few."""
         one, two, three, four = (self.sums[f"{size}_{n}"] for n in (1, 2, 3, 4))
         if not (one and two and three):
-            return [0.0, 0.75, 0.75, 0.75]
+            return np.array([0, 0.75, 0.75, 0.75])
         share = one / (one + 2 * two)
         found = (1 - 2 * share * two / one, 2 - 3 * share * three / two,
                  3 - 4 * share * four / three)
-        return [0.0, *(min(max(d, 0.01), n) for n, d in enumerate(found, 1))]
+        return np.array([0, *(min(max(d, 0.01), n) for n, d in enumerate(found, 1))])
 
 
 def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
-    """Count the runs of ``order`` words of all whole texts; write the model to ``folder``."""
+    """Count the runs of ``order`` words of all whole texts; write the model to ``folder``.
+
+    Null texts count as empty ones; repeated rows count each time.
+    """
     if order < 2:
         raise ValueError(f"the order must be two or more, not {order}")
     folder = folder.removeprefix("file://")
     if "://" in folder:
         raise ValueError(f"a mounted folder is needed to map the model's files, not {folder}")
     os.makedirs(folder, exist_ok=True)
+    texts = texts.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_PART_BITS, max(0, int(size // BYTES_PER_PART)).bit_length())
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for part in parts:
-            for texts in slices(part.column(0)):
-                runs, _ = token_runs(texts, order)
-                held.append(runs)
-                size += len(runs)
-                if size >= RUNS_AT_ONCE:
-                    yield counted_runs(np.concatenate(held), bits)
-                    held, size = [], 0
-        if held:
-            yield counted_runs(np.concatenate(held), bits)
-
-    level = texts.select("text").mapInArrow(count, "part long, a binary, b binary")
+    counted = texts.mapInArrow(lambda parts: count_words(parts, bits), DEALT).groupBy(
+        "part").applyInArrow(lambda group: number_words(group, folder, bits),
+                             "words long, tokens long")
+    sums = total(counted)
+
+    level = texts.mapInArrow(lambda parts: count_runs(parts, folder, bits, order), DEALT)
     for size in range(order, 0, -1):
         level = level.groupBy("part").applyInArrow(
             lambda group, *, size=size: merge_part(group, folder, bits, size, order),
-            "part long, a binary, b binary" if size > 1 else
-            ", ".join(f"`{s}` long" for s in sum_names(order)))
-    sums = level.agg(*(F.coalesce(F.sum(f"`{s}`"), F.lit(0)).alias(s)
-                       for s in sum_names(order))).first()
-    model = Model(folder, bits, sums.asDict(), order)
+            DEALT if size > 1 else ", ".join(f"`{s}` long" for s in sum_names(order)))
+    model = Model(folder, bits, sums | total(level), order)
     with open(f"{folder}/model.json", "w", encoding="utf-8") as file:
         json.dump(model._asdict(), file)
     return model
 
 
-@lru_cache(maxsize=1 << 16)
-def mapped(path: str, kind: str | np.dtype) -> np.ndarray:
-    """The array in a file, mapped into memory; an absent or empty file holds nothing."""
-    if not os.path.exists(path) or not os.path.getsize(path):
-        return np.zeros(0, kind)
-    return np.memmap(path, kind, "r")
-
-
-def look_up(model: Model, runs: np.ndarray) -> np.ndarray:
-    """What is known about every run; zero where unknown."""
-    size = runs.shape[1]
-    kind = np.dtype(LONGEST if size == model.order else KNOWN)
-    keys, which = np.unique(run_keys(runs, model.bits), return_inverse=True)
-    found = np.zeros(len(keys), kind)
-    part = part_of(keys, model.bits)
-    for p in np.unique(part):
-        a, b = np.searchsorted(part, [p, p + 1])
-        known = mapped(f"{model.folder}/{size}-{p}.keys", np.dtype("<u8"))
-        values = mapped(f"{model.folder}/{size}-{p}.rows", kind)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-            hit = known[at] == keys[a:b]
-            found[a:b][hit] = values[at[hit]]
-    return found[which]
-
-
-def score_texts(model: Model, texts: Texts) -> list[np.ndarray]:
-    """Tokens, known tokens, unigram score and model score of every text."""
-    runs, text = token_runs(texts, model.order)
-    sums = model.sums
-    after = look_up(model, runs[:, -1:])
+def total(rows: DataFrame) -> dict[str, int]:
+    """The sum of every column."""
+    return rows.agg(*(F.coalesce(F.sum(f"`{c}`"), F.lit(0)).alias(c) for c in rows.columns)
+                    ).first().asDict()
+
 
-    lost = np.array(model.discounts(1))
-    before = after["before"].astype(float)
-    kinds = np.array([0, *(sums[f"1_{n}"] for n in (1, 2))], float)
-    kinds = np.append(kinds, sums["words"] - kinds.sum())
-    spare = float(lost @ kinds) / max(sums["pairs"], 1) if sums["pairs"] else 1.0
-    chance = ((before - lost[np.minimum(before, 3).astype(int)]) / max(sums["pairs"], 1)
-              + spare / (sums["words"] + 1))
+def chances(model: Model, runs: np.ndarray) -> np.ndarray:
+    """The chance of each run's last word after the words before it."""
 
+    def known(some: np.ndarray) -> np.ndarray:
+        width = 1 if len(some) == model.order else 5
+        return look_up(f"{model.folder}/{len(some)}-", model.bits, run_keys(some), width)[1].T
+
+    sums, lost = model.sums, model.discounts(1)
+    seen = known(runs[-1:])[SEEN].astype(np.int64)
+    kinds = np.array([0, sums["1_1"], sums["1_2"], sums["words"] - sums["1_1"] - sums["1_2"]])
+    pairs = max(sums["pairs"], 1)
+    spare = float(lost @ kinds) / pairs if sums["pairs"] else 1.0
+    chance = (seen - lost[np.minimum(seen, 3)]) / pairs + spare / (sums["words"] + 1)
     for size in range(2, model.order + 1):
-        given = look_up(model, runs[:, -size:-1])
-        count = look_up(model, runs[:, -size:])["count" if size == model.order else "before"]
-        count = count.astype(float)
-        lost = np.array(model.discounts(size))
-        total = np.maximum(given["total"].astype(float), 1)
-        left = (lost[1] * given["once"] + lost[2] * given["twice"] + lost[3] * given["more"]) / total
-        left[given["total"] == 0] = 1
-        chance = (count - lost[np.minimum(count, 3).astype(int)]) / total + left * chance
-    base = (after["count"] + 0.1) / (sums["tokens"] + 0.1 * (sums["words"] + 1))
-    size = len(texts)
-    return [np.bincount(text, minlength=size),
-            np.bincount(text[after["count"] > 0], minlength=size),
-            np.bincount(text, np.log10(base), minlength=size),
-            np.bincount(text, np.log10(chance), minlength=size)]
+        lost = model.discounts(size)
+        given = known(runs[-size:-1]).astype(float)
+        seen = known(runs[-size:])[SEEN].astype(np.int64)
+        whole = np.maximum(given[TOTAL], 1)
+        left = np.where(given[TOTAL] > 0, lost[1:] @ given[ONCE:] / whole, 1)
+        chance = (seen - lost[np.minimum(seen, 3)]) / whole + left * chance
+    return chance
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -289,16 +285,22 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     Scores are base-10 logarithms of the text's probability, its end included; the base
     score uses single words with 0.1 added to every count. A null text is empty.
     """
+    sums = model.sums
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for texts in slices(part.column(1)):
-                rows = part.column(0).slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [rows, *map(pa.array, score_texts(model, texts))],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(
+        for some in tokens(parts, SCORED_AT_ONCE):
+            numbers, counts = find_words(model.folder, model.bits, some.word)
+            base = (counts + 0.1) / (sums["tokens"] + 0.1 * (sums["words"] + 1))
+            chance = chances(model, runs_of(numbers, some.text, model.order))
+            columns = [np.bincount(some.text, minlength=some.texts),
+                       np.bincount(some.text[counts > 0], minlength=some.texts),
+                       np.bincount(some.text, np.log10(base), some.texts),
+                       np.bincount(some.text, np.log10(chance), some.texts)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([ids for ids, in some.others]), *map(pa.array, columns)],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return documents.select("text", "doc_id").mapInArrow(
         batches, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 

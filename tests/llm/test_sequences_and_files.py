@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import collections
 import glob
 import json
+import math
 import os
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from formgrid.llm import chat, language_model, packing, tokens, urls, warc
+from formgrid.llm import chat, hash_tables, language_model, packing, tokens, urls, warc
 
 DOCUMENT = "doc_id long, text string"
 # Made-up texts with marks, contractions, special strings and composed characters.
@@ -82,6 +84,56 @@ def test_model_sees_the_word_before_the_previous_one(spark, tmp_path):
     assert abs(gaps[0]) < 0.01 and gaps[1] > 0.5
 
 
+def test_chances_of_all_words_add_up_to_one(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(list("aaaabbbccdefgh"), rng.integers(0, 12))) for _ in range(400)]
+    frame = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    for order in (2, 3, 4):
+        model = language_model.train(frame, str(tmp_path / str(order)), order)
+        words = np.arange(language_model.FIRST_WORD, model.sums["words"] + language_model.FIRST_WORD)
+        words = np.append(words, language_model.UNKNOWN).astype(np.uint64)
+        for _ in range(30):
+            # Contexts of a text's beginning, seen and unseen ones, and unknown words.
+            context = rng.choice(words, order - 1)
+            context[:rng.integers(0, order)] = language_model.START
+            runs = np.stack([*(np.full(len(words), c) for c in context), words])
+            assert language_model.chances(model, runs).sum() == pytest.approx(1)
+
+
+def test_base_scores_equal_plain_counts(spark, tmp_path):
+    texts = ["The the cat", "a  B\tb", "", None, "cat " * 50]
+    frame = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], DOCUMENT)
+    model = language_model.train(frame, str(tmp_path / "m"))
+    counts = collections.Counter(w for t in [*texts, texts[0]] for w in [*(t or "").lower().split(), None])
+    asked = spark.createDataFrame([(1, "cat dog"), (None, None)], DOCUMENT)
+    rows = {r.doc_id: r for r in language_model.score(asked, model).collect()}
+    whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    for doc_id, expected in ((1, ["cat", "dog", None]), (None, [None])):
+        assert rows[doc_id].n_tokens == len(expected)
+        assert rows[doc_id].n_known == sum(w in counts for w in expected)
+        assert rows[doc_id].base_score == pytest.approx(
+            sum(math.log10((counts[w] + 0.1) / whole) for w in expected))
+
+
+def test_tables_of_hashes_find_what_they_hold(tmp_path):
+    rng = np.random.default_rng(7)
+    keys = np.unique(rng.integers(0, 1 << 64, 5000, np.uint64))
+    values = rng.integers(0, 3, (len(keys), 2)).astype(np.uint64)
+    for bits, exact in ((0, False), (2, True)):
+        prefix = str(tmp_path / f"{bits}-")
+        part = hash_tables.part_of(keys, bits)
+        for p in range(1 << bits):
+            some = part == p
+            hash_tables.write_table(f"{prefix}{p}", bits, keys[some],
+                                    *hash_tables.row_codes(values[some]), exact)
+        asked = np.concatenate((keys[::-1], keys + np.uint64(1 << 33)))
+        codes, found = hash_tables.look_up(prefix, bits, asked, 2)
+        assert (found[:len(keys)] == values[::-1]).all() and (codes[len(keys):] == -1).all()
+    rows = np.stack([keys, keys // np.uint64(1 << 40), np.zeros(len(keys), np.uint64)])
+    assert (hash_tables.unpack(hash_tables.pack(rows), 3) == rows).all()
+    assert hash_tables.unpack(hash_tables.pack(rows[:, :0]), 3).shape == (3, 0)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}", f"<p>{i % 5} é</p>" * 50) for i in range(40)]
     pages += [(50, None, None), (51, "x\r\ny: z", ""), (3, "http://a.example/3", pages[3][2]),

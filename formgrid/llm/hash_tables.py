@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from formgrid.llm.words import MULTIPLIER, mix
+from formgrid.llm.words import MULTIPLIER
 
 PER_BUCKET_BITS = 4
 # Each open table takes a file handle, and many systems allow a process about a thousand.
@@ -28,7 +28,8 @@ OPEN_TABLES = 800
 
 
 class Table(NamedTuple):
-    """``values`` has a row per code; ``first`` is where each bucket begins in ``rest``."""
+    """``values`` has a row per code, and zeros at the end; ``first`` is where each bucket
+    begins in ``rest``."""
 
     values: np.ndarray
     rest: np.ndarray
@@ -50,11 +51,24 @@ def bucket_and_rest(keys: np.ndarray, bits: int, bucket_bits: int, kind: np.dtyp
 
 def row_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of values, and which of them each row is."""
-    keys = np.zeros(len(values), np.uint64)
-    for column in values.T:
-        keys = mix(keys * np.uint64(MULTIPLIER) + column)
-    _, first, code = np.unique(keys, return_index=True, return_inverse=True)
-    return values[first], code
+    if not len(values):
+        return values, np.zeros(0, np.int64)
+    keys = fold(values.T)
+    # Most rows are alike; only the others need sorting.
+    common = np.partition(keys, len(keys) // 2)[len(keys) // 2]
+    others = np.flatnonzero(keys != common)
+    _, first, which = np.unique(keys[others], return_index=True, return_inverse=True)
+    code = np.zeros(len(keys), np.int64)
+    code[others] = which + 1
+    return values[[int(np.argmax(keys == common)), *others[first]]], code
+
+
+def fold(columns: np.ndarray) -> np.ndarray:
+    """One number for the numbers of every row, different for different rows."""
+    keys = np.zeros(columns.shape[1], np.uint64)
+    for column in columns:
+        keys = keys * np.uint64(MULTIPLIER) + column + np.uint64(1)
+    return keys
 
 
 def write_table(path: str, bits: int, keys: np.ndarray, values: np.ndarray, code: np.ndarray,
@@ -64,7 +78,8 @@ def write_table(path: str, bits: int, keys: np.ndarray, values: np.ndarray, code
     kind = np.dtype("<u8" if exact else "<u4")
     bucket, rest = bucket_and_rest(keys, bits, bucket_bits, kind)
     first = np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype("<u4")
-    code = code.astype(np.min_scalar_type(max(len(values) - 1, 0)))
+    code = code.astype(np.min_scalar_type(len(values)))
+    values = np.concatenate((values, np.zeros_like(values, shape=(1, values.shape[1]))))
     head = [len(keys), bucket_bits, kind.itemsize, code.itemsize, *values.shape]
     os.makedirs(os.path.dirname(path), exist_ok=True)
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -109,25 +124,30 @@ def search(table: Table, keys: np.ndarray, bits: int) -> np.ndarray:
 def look_up(prefix: str, bits: int, keys: np.ndarray, columns: int
             ) -> tuple[np.ndarray, np.ndarray]:
     """Codes and rows of values of keys in the tables ``prefix`` + part; -1 and zeros if absent."""
-    keys, which = np.unique(keys, return_inverse=True)
+    order = np.argsort(keys)
+    keys = keys[order]
     codes, values = np.full(len(keys), -1), np.zeros((len(keys), columns), np.uint64)
     part = part_of(keys, bits)
-    for p in np.unique(part):
-        a, b = np.searchsorted(part, [p, p + 1])
-        table = open_table(f"{prefix}{p}")
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for a, b in zip(edges, edges[1:]):
+        table = open_table(f"{prefix}{part[a]}")
         if table:
-            codes[a:b] = search(table, keys[a:b], bits)
-            hit = np.flatnonzero(codes[a:b] >= 0)
-            values[a + hit] = table.values[codes[a + hit]]
-    return codes[which], values[which]
+            found = search(table, keys[a:b], bits)
+            codes[order[a:b]] = found
+            values[order[a:b]] = table.values[found]
+    return codes, values
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Compress columns of whole numbers; the first one is sorted.
+    """Compress columns of whole numbers, sorted by the first one and best by the second too.
 
-    Equal bytes of all numbers lie together, and bytes that are zero throughout are left out.
+    Of the first column, and of the second where the first stays the same, only differences
+    are kept. Equal bytes of all numbers lie together, and bytes that are always zero are
+    left out.
     """
-    columns = [np.diff(rows[0], prepend=np.uint64(0)), *rows[1:]]
+    first = np.diff(rows[0], prepend=np.uint64(0))
+    second = np.where(first == 0, np.diff(rows[1], prepend=np.uint64(0)), rows[1])
+    columns = [first, second, *rows[2:]]
     widths = [(int(c.max(initial=0)).bit_length() + 7) // 8 for c in columns]
     body = np.array([rows.shape[1], *widths], "<u8").tobytes() + b"".join(
         np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
@@ -141,7 +161,14 @@ def unpack(packed: bytes, columns: int) -> np.ndarray:
     rows, at = np.zeros((columns, size), np.uint64), 8 * (columns + 1)
     for row, width in zip(rows, widths, strict=True):
         planes = np.frombuffer(body, np.uint8, size * width, at).reshape(width, size)
-        row.view(np.uint8).reshape(-1, 8)[:, :width] = planes.T
+        for place, plane in enumerate(planes):
+            row.view(np.uint8)[place::8] = plane
         at += size * width
-    rows[0] = np.cumsum(rows[0], dtype=np.uint64)
+    if size:
+        begins = rows[0] != 0
+        begins[0] = True
+        sums = np.cumsum(rows[1], dtype=np.uint64)
+        before = (sums - rows[1])[begins]
+        rows[1] = sums - np.repeat(before, np.diff(np.flatnonzero(begins), append=size))
+        rows[0] = np.cumsum(rows[0], dtype=np.uint64)
     return rows

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm.hash_tables import (
+    fold,
     look_up,
     pack,
     part_of,
@@ -31,14 +32,13 @@ from formgrid.llm.hash_tables import (
     unpack,
     write_table,
 )
-from formgrid.llm.words import MULTIPLIER, Texts, hashes, mix, slices, words
+from formgrid.llm.words import Texts, hashes, mix, slices, words
 
 ORDER = 3
 # Hash of the end of a text, which counts as a word.
 END = np.uint64(2)
 # Numbers of words that training did not see, and of what lies before a text.
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
-NUMBER_BITS = 40
 TRAINED_AT_ONCE, SCORED_AT_ONCE = 3_000_000, 1_000_000
 BYTES_PER_PART = 8 << 20
 MOST_PART_BITS = 24
@@ -87,13 +87,17 @@ def text_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
             np.insert(found.text, ends, np.arange(len(texts))))
 
 
-def merge(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, sorted; where one of each is; and its values (columns), added up."""
+def merge(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted; an order that sorts all; and where each key begins in it."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
-    totals = np.add.reduceat(values[:, order], first, axis=1) if len(first) else values
-    return keys[first], order[first], totals
+    return keys[first], order, first
+
+
+def add_up(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of a sorted column's values per key."""
+    return np.add.reduceat(values, first) if len(first) else values
 
 
 def dealt(part: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
@@ -114,7 +118,8 @@ def count_words(parts: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Recor
 def number_words(group: pa.Table, folder: str, bits: int) -> pa.Table:
     """Write the words of one part with their counts; a word's code is its rank by count."""
     rows = np.concatenate([unpack(x.as_py(), 2) for x in group["packed"]], axis=1)
-    keys, _, (counts,) = merge(rows[0], rows[1:])
+    keys, order, first = merge(rows[0])
+    counts = add_up(rows[1, order], first)
     by_count = np.argsort(~counts, kind="stable")
     rank = np.empty(len(keys), np.int64)
     rank[by_count] = np.arange(len(keys))
@@ -125,9 +130,11 @@ def number_words(group: pa.Table, folder: str, bits: int) -> pa.Table:
 
 def find_words(folder: str, bits: int, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number and count of every word. Parts take turns, so frequent words have low numbers."""
+    distinct = pa.array(word).dictionary_encode()
+    word, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     rank, counts = look_up(f"{folder}/words-", bits, word, 1)
     numbers = (rank << bits) + part_of(word, bits) + FIRST_WORD
-    return np.where(rank < 0, UNKNOWN, numbers).astype(np.uint64), counts[:, 0]
+    return np.where(rank < 0, UNKNOWN, numbers).astype(np.uint64)[which], counts[which, 0]
 
 
 def runs_of(numbers: np.ndarray, text: np.ndarray, order: int) -> np.ndarray:
@@ -142,16 +149,16 @@ def runs_of(numbers: np.ndarray, text: np.ndarray, order: int) -> np.ndarray:
 
 def run_keys(runs: np.ndarray) -> np.ndarray:
     """Hashes of runs of words."""
-    keys = np.zeros(runs.shape[1], np.uint64)
-    for word in runs:
-        keys = mix(keys * np.uint64(MULTIPLIER) + word + np.uint64(1))
-    return keys
+    return mix(fold(runs))
 
 
 def deal_runs(keys: np.ndarray, rows: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Runs and their values for every part, sorted by first word so that they compress."""
+    """Runs and their values for every part, sorted by their first words so that they compress."""
     part = part_of(keys, bits)
-    order = np.argsort(part.astype(np.uint64) << np.uint64(NUMBER_BITS) | rows[0])
+    first, second = (int(row.max(initial=0)).bit_length() for row in rows[:2])
+    room = 64 - bits - first
+    order = np.argsort((part.astype(np.uint64) << np.uint64(first) | rows[0]) << np.uint64(room)
+                       | rows[1] >> np.uint64(max(0, second - room)))
     return dealt(part[order], rows[:, order])
 
 
@@ -159,16 +166,18 @@ def count_runs(parts: Iterator[pa.RecordBatch], folder: str, bits: int, order: i
                ) -> Iterator[pa.RecordBatch]:
     for some in tokens(parts, TRAINED_AT_ONCE):
         runs = runs_of(find_words(folder, bits, some.word)[0], some.text, order)
-        keys, one, counts = merge(run_keys(runs), np.ones((1, len(some.word)), np.uint64))
-        yield deal_runs(keys, np.concatenate((runs[:, one], counts)), bits)
+        keys, by_key, first = merge(run_keys(runs))
+        counts = np.diff(first, append=len(by_key)).astype(np.uint64)
+        yield deal_runs(keys, np.stack((*runs[:, by_key[first]], counts)), bits)
 
 
 def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -> pa.Table:
     """Write the runs of one part; return what they say about shorter ones, or the totals."""
     width = 1 if size == order else 5
     rows = np.concatenate([unpack(x.as_py(), size + width) for x in group["packed"]], axis=1)
-    keys, one, values = merge(run_keys(rows[:size]), rows[size:])
-    runs, seen = rows[:size, one], values[SEEN]
+    keys, by_key, first = merge(run_keys(rows[:size]))
+    values = np.stack([add_up(column[by_key], first) for column in rows[size:]])
+    runs, seen = rows[:size, by_key[first]], values[SEEN]
     part = group["part"][0].as_py()
     write_table(f"{folder}/{size}-{part}", bits, keys, *row_codes(values.T))
 
@@ -182,17 +191,25 @@ def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -
         return pa.table({n: [int(x)] for n, x in zip(sum_names(order), totals, strict=True)})
 
     runs, seen = runs[:, seen > 0], seen[seen > 0]
-    known = np.zeros((5, 2 * len(seen)), np.uint64)
-    context, ending = known[:, :len(seen)], known[:, len(seen):]
-    context[TOTAL:] = seen, seen == 1, seen == 2, seen > 2
-    ending[SEEN] = np.where(runs[1] == START, seen, 1)
-    shorter = np.concatenate((runs[:-1], runs[1:]), axis=1)
-    keys, one, known = merge(run_keys(shorter), known)
-    batch = deal_runs(keys, np.concatenate((shorter[:, one], known)), bits)
+    keys, by_key, first = merge(run_keys(runs[:-1]))
+    contexts = np.zeros((size + 4, len(keys)), np.uint64)
+    contexts[:size - 1] = runs[:-1, by_key[first]]
+    counts = seen[by_key]
+    for row, column in ((TOTAL, counts), (ONCE, counts == 1), (TWICE, counts == 2), (MORE, counts > 2)):
+        contexts[size - 1 + row] = add_up(column.astype(np.uint64), first)
+    batches = [deal_runs(keys, contexts, bits)]
+
+    keys, by_key, first = merge(run_keys(runs[1:]))
+    endings = np.zeros((size + 4, len(keys)), np.uint64)
+    endings[:size - 1] = runs[1:, by_key[first]]
+    # Nothing comes before the beginning of a text, so runs there keep their counts.
+    endings[size - 1 + SEEN] = np.where(endings[0] == START, add_up(seen[by_key], first),
+                                        np.diff(first, append=len(by_key)))
+    batches.append(deal_runs(keys, endings, bits))
     own = pa.RecordBatch.from_arrays(
         [pa.array([part], pa.int64()), pa.array([pack(np.zeros((size + 4, 0), np.uint64))]),
          pa.array([sums.tobytes()])], names=["part", "packed", "sums"])
-    return pa.Table.from_batches([batch, own])
+    return pa.Table.from_batches([*batches, own])
 
 
 def sum_names(order: int) -> list[str]:
@@ -256,26 +273,33 @@ def total(rows: DataFrame) -> dict[str, int]:
                     ).first().asDict()
 
 
-def chances(model: Model, runs: np.ndarray) -> np.ndarray:
-    """The chance of each run's last word after the words before it."""
+def chances(model: Model, numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The chance of each word, given by number, after the words before it in its text."""
+    sums = model.sums
+    runs = runs_of(np.append(numbers, START), np.append(text, -1), model.order)
+    begins = np.diff(text, prepend=-1) != 0
+
+    def known(size: int) -> np.ndarray:
+        """What is known about the runs that end at each word, and last, before any text."""
+        width = 1 if size == model.order else 5
+        return look_up(f"{model.folder}/{size}-", model.bits, run_keys(runs[-size:]), width)[1].T
 
-    def known(some: np.ndarray) -> np.ndarray:
-        width = 1 if len(some) == model.order else 5
-        return look_up(f"{model.folder}/{len(some)}-", model.bits, run_keys(some), width)[1].T
+    def less(seen: np.ndarray, size: int) -> np.ndarray:
+        return seen - model.discounts(size)[np.minimum(seen, 3).astype(np.int64)]
 
-    sums, lost = model.sums, model.discounts(1)
-    seen = known(runs[-1:])[SEEN].astype(np.int64)
+    shorter = known(1)
     kinds = np.array([0, sums["1_1"], sums["1_2"], sums["words"] - sums["1_1"] - sums["1_2"]])
     pairs = max(sums["pairs"], 1)
-    spare = float(lost @ kinds) / pairs if sums["pairs"] else 1.0
-    chance = (seen - lost[np.minimum(seen, 3)]) / pairs + spare / (sums["words"] + 1)
+    spare = float(model.discounts(1) @ kinds) / pairs if sums["pairs"] else 1.0
+    chance = less(shorter[SEEN, :-1], 1) / pairs + spare / (sums["words"] + 1)
     for size in range(2, model.order + 1):
-        lost = model.discounts(size)
-        given = known(runs[-size:-1]).astype(float)
-        seen = known(runs[-size:])[SEEN].astype(np.int64)
-        whole = np.maximum(given[TOTAL], 1)
-        left = np.where(given[TOTAL] > 0, lost[1:] @ given[ONCE:] / whole, 1)
-        chance = (seen - lost[np.minimum(seen, 3)]) / whole + left * chance
+        whole = shorter[TOTAL].astype(float)
+        left = model.discounts(size)[1:] @ shorter[ONCE:] / np.maximum(whole, 1)
+        left[whole == 0] = 1
+        # The context of a word is the run that ends just before it.
+        whole, left = (np.where(begins, x[-1], np.roll(x, 1)[:-1]) for x in (whole, left))
+        shorter = known(size)
+        chance = less(shorter[SEEN, :-1], size) / np.maximum(whole, 1) + left * chance
     return chance
 
 
@@ -291,7 +315,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         for some in tokens(parts, SCORED_AT_ONCE):
             numbers, counts = find_words(model.folder, model.bits, some.word)
             base = (counts + 0.1) / (sums["tokens"] + 0.1 * (sums["words"] + 1))
-            chance = chances(model, runs_of(numbers, some.text, model.order))
+            chance = chances(model, numbers, some.text)
             columns = [np.bincount(some.text, minlength=some.texts),
                        np.bincount(some.text[counts > 0], minlength=some.texts),
                        np.bincount(some.text, np.log10(base), some.texts),

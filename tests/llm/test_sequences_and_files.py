@@ -93,11 +93,12 @@ def test_chances_of_all_words_add_up_to_one(spark, tmp_path):
         words = np.arange(language_model.FIRST_WORD, model.sums["words"] + language_model.FIRST_WORD)
         words = np.append(words, language_model.UNKNOWN).astype(np.uint64)
         for _ in range(30):
-            # Contexts of a text's beginning, seen and unseen ones, and unknown words.
-            context = rng.choice(words, order - 1)
-            context[:rng.integers(0, order)] = language_model.START
-            runs = np.stack([*(np.full(len(words), c) for c in context), words])
-            assert language_model.chances(model, runs).sum() == pytest.approx(1)
+            # Contexts at a text's beginning, seen and unseen ones, and unknown words.
+            context = rng.choice(words, rng.integers(0, order + 1))
+            texts = np.stack([*(np.full(len(words), c) for c in context), words], axis=1)
+            numbers = np.repeat(np.arange(len(words)), texts.shape[1])
+            found = language_model.chances(model, texts.ravel(), numbers)
+            assert found.reshape(texts.shape)[:, -1].sum() == pytest.approx(1)
 
 
 def test_base_scores_equal_plain_counts(spark, tmp_path):

@@ -90,6 +90,25 @@ def latest_object_versions(index: DataFrame) -> DataFrame:
     )
 
 
+def removable_uploads(index: DataFrame, status: DataFrame, until: str) -> DataFrame:
+    """Which objects may leave the bucket because the archive holds their present content.
+
+    ``status`` has the reason for which an upload was rejected, if it was. The archive took
+    all others that arrived before ``until`` (a UTC time) and holds them by hash and file
+    name. A later correction under the same key is therefore not removable, unless its
+    content was archived under that name before. Columns: object_key, uploaded_at and hash
+    of the latest upload, and removable.
+    """
+    archived = status.where(
+        F.col("reason").isNull() & (F.col("uploaded_at") < F.lit(until).cast("timestamp"))
+    ).select("hash", "file_name").distinct().withColumn("removable", F.lit(True))
+    present = index.groupBy("object_key").agg(
+        F.max(F.struct("uploaded_at", "hash", "file_name")).alias("latest")
+    ).select("object_key", "latest.*")
+    return present.join(archived, ["hash", "file_name"], "left").select(
+        "object_key", "uploaded_at", "hash", F.coalesce("removable", F.lit(False)).alias("removable"))
+
+
 def uploads_per_account(index: DataFrame) -> DataFrame:
     return index.groupBy("uploaded_by", utc_year_month(F.col("uploaded_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("uploads"),

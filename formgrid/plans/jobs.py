@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.functions import lenient_float as to_float
-from formgrid.operators import reports, reshape
+from formgrid.operators import market, reports, reshape
 from formgrid.operators.forms import detect_form_family as detect
 from formgrid.operators.tabular import filter_contains as keep
 from formgrid.operators.tabular import rename_select as project
@@ -208,6 +208,12 @@ def list_rejects(spark: SparkSession, root: str) -> DataFrame:
     return I.rejects(I.upload_status(*_decoded(spark, root)))
 
 
+def removable_uploads(spark: SparkSession, root: str,
+                      until: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """Which objects may leave the bucket, as the archive run at ``until`` took their content."""
+    return reports.removable_uploads(_index(spark, root), I.upload_status(*_decoded(spark, root)), until)
+
+
 def _ingested(spark: SparkSession, root: str, archive: bool = False) -> Store:
     """A new store into which every upload was ingested."""
     store = Store(spark, new_run_dir(spark, "ingest"))
@@ -366,6 +372,17 @@ def balance_total_check(spark: SparkSession, root: str) -> DataFrame:
     return reports.balance_total_check(reshape.balance_facts(docs), reshape.balance_totals(docs))
 
 
+def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of months for which a network operator's report is missing."""
+    return market.reporting_gaps(market.cover_reports(_documents(spark, root), _ledger(spark, root)))
+
+
+def market_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of all network operators per year, key and month, each operator's latest once."""
+    covers = market.cover_reports(_documents(spark, root), _ledger(spark, root))
+    return market.market_totals(covers, _balance(spark, root), _switching(spark, root))
+
+
 def switching_totals(spark: SparkSession, root: str) -> DataFrame:
     """Switching figures totalled over all files per family, key and month."""
     return reports.switching_totals(_switching(spark, root))

@@ -348,6 +348,35 @@ SELECT stored, row, col,
 FROM parsed
 """
 
+_COVERS = """
+WITH covers AS (
+    SELECT staging_id, file_id, json_data::JSON ->> '$.B4' AS operator,
+        try_cast(left(json_data::JSON ->> '$.B5', 10) AS DATE) AS reported
+    FROM staged_sheets JOIN file_registry USING (file_id)
+    WHERE sheet_name = 'Deckblatt' AND json_type(json_data::JSON, '$.B4') = 'VARCHAR'
+        AND json_type(json_data::JSON, '$.B5') = 'VARCHAR'
+)
+"""
+
+REPORTING_GAPS_SQL = _COVERS + """
+, reported AS (
+    SELECT DISTINCT operator, date_trunc('month', reported) AS month FROM covers
+    WHERE reported IS NOT NULL
+), owed AS (
+    SELECT operator, unnest(generate_series(min(month), (SELECT max(month) FROM reported),
+        INTERVAL 1 MONTH)) AS month
+    FROM reported GROUP BY operator
+), missing AS (
+    SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY operator ORDER BY month)
+        AS INTEGER)) AS run
+    FROM owed ANTI JOIN reported USING (operator, month)
+)
+SELECT operator, strftime(min(month), '%Y-%m') AS first_missing,
+    strftime(max(month), '%Y-%m') AS last_missing, count(*) AS months,
+    max(month) = (SELECT max(month) FROM reported) AS ongoing
+FROM missing GROUP BY operator, run
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "read_staged_sheets": READ_STAGED_SHEETS_SQL,
     "lenient_float": LENIENT_FLOAT_SQL,
@@ -378,6 +407,7 @@ ORACLE_SQL: dict[str, str] = {
     "form_coverage": FORM_COVERAGE_SQL,
     "last_reported_month": LAST_REPORTED_MONTH_SQL,
     "unpivot_switching": UNPIVOT_SWITCHING_SQL,
+    "reporting_gaps": REPORTING_GAPS_SQL,
     "switching_totals": SWITCHING_TOTALS_SQL,
     "extract_tariff_blocks": EXTRACT_TARIFF_BLOCKS_SQL,
     "tariff_level_totals": TARIFF_LEVEL_TOTALS_SQL,

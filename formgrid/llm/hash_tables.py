@@ -14,7 +14,6 @@ from __future__ import annotations
 import mmap
 import os
 import uuid
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,6 @@ import pyarrow as pa
 from formgrid.llm.words import MULTIPLIER
 
 PER_BUCKET_BITS = 4
-# Each open table takes a file handle, and many systems allow a process about a thousand.
-OPEN_TABLES = 800
 
 
 class Table(NamedTuple):
@@ -89,9 +86,12 @@ def write_table(path: str, bits: int, keys: np.ndarray, values: np.ndarray, code
     os.replace(draft, path)
 
 
-@lru_cache(maxsize=OPEN_TABLES)
 def open_table(path: str) -> Table | None:
-    """Map a table into memory; None if no key fell into its part."""
+    """Map a table into memory; None if no key fell into its part.
+
+    The mapping ends with the last use of the table. Opening it again is cheap, as its pages
+    stay in the system's file cache, while mappings that are kept count as the worker's memory.
+    """
     if not os.path.exists(path):
         return None
     with open(path, "rb") as file:

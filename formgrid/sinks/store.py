@@ -62,6 +62,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that starts no Python worker, unlike one made of Python rows."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 class Store:
     """Batch-atomic Parquet tables under one folder (any Hadoop file system URI)."""
 
@@ -78,7 +83,7 @@ class Store:
     def read_all(self, table: str) -> DataFrame:
         """Every row of a table, committed or not (for replays of the same batch)."""
         if not _exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], self._schema(table))
+            return _no_rows(self.spark, self._schema(table))
         return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
 
     def committed_batches(self) -> DataFrame:
@@ -95,7 +100,7 @@ class Store:
     def _read_batches(self, table: str, batches: set[str]) -> DataFrame:
         paths = [f"{self.path(table)}/batch_id={b}" for b in batches & self._batch_names(table)]
         if not paths:
-            return self.spark.createDataFrame([], self._schema(table))
+            return _no_rows(self.spark, self._schema(table))
         return self.spark.read.schema(self._schema(table)).option("basePath", self.path(table)).parquet(*sorted(paths))
 
     def _newest_snapshot(self) -> tuple[str | None, set[str]]:
@@ -168,9 +173,7 @@ class Store:
 
     def commit(self, batch_id: str, kind: str) -> None:
         """Mark a batch committed; written after all of its other rows."""
-        marker = self.spark.createDataFrame(
-            [(kind,)], "kind string"
-        ).withColumn("committed_at", F.current_timestamp())
+        marker = self.spark.range(1).select(F.lit(kind).alias("kind"), F.current_timestamp().alias("committed_at"))
         self.write("commits", marker, batch_id)
 
     def next_seq(self) -> int:

@@ -44,3 +44,9 @@ def test_snapshot_and_newer_batches(spark, monkeypatch):
     add(store, "cut", (2, "Failed", 6))
     assert states(store) == ({1: "Success", 2: "Failed"}, 2)
     assert not store.snapshot()
+
+
+def test_missing_tables_are_read_without_python_workers(spark, tmp_path):
+    ledger = Store(spark, str(tmp_path)).read("ledger")
+    assert ledger.count() == 0
+    assert "ExistingRDD" not in ledger._jdf.queryExecution().executedPlan().toString()

@@ -85,11 +85,17 @@ def read_csv_bytes(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     return header, records
 
 
+_RECORDS_TYPE = pa.list_(pa.list_(pa.string()))
+
+# Emit an Arrow batch once this many fields are buffered.
+_FIELDS_PER_BATCH = 200_000
+
+
 def _decoder(carry: list[str]):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content")
-            problems, headers, records = [], [], []
+            start, problems, headers, records, buffered = 0, [], [], [], 0
             for i in range(batch.num_rows):
                 try:
                     header, rows = read_csv_bytes(contents[i].as_py() or b"")
@@ -98,13 +104,19 @@ def _decoder(carry: list[str]):
                     header, rows, problem = [], [], str(exc) or "unreadable"
                 problems.append(problem)
                 headers.append(header)
-                records.append(rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in carry]
-                + [pa.array(problems, pa.string()), pa.array(headers, pa.list_(pa.string())),
-                   pa.array(records, pa.list_(pa.list_(pa.string())))],
-                names=carry + ["problem", "header", "records"],
-            )
+                # Columns are compact; only one file at a time is held as Python objects.
+                records.append(pa.array([rows], _RECORDS_TYPE))
+                buffered += len(header) * (len(rows) + 1) + 1
+                rows = None
+                if buffered >= _FIELDS_PER_BATCH or i == batch.num_rows - 1:
+                    part = batch.slice(start, i + 1 - start)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(c) for c in carry]
+                        + [pa.array(problems, pa.string()), pa.array(headers, pa.list_(pa.string())),
+                           pa.concat_arrays(records)],
+                        names=carry + ["problem", "header", "records"],
+                    )
+                    start, problems, headers, records, buffered = i + 1, [], [], [], 0
     return decode
 
 

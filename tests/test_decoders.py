@@ -168,3 +168,16 @@ def test_correction_diff_between_versions(spark):
         ("C13", "removed"): ("2024", "1", None, None, "n.v."),
         ("C14", "added"): ("2025", "1", None, 7.0, None),
     }
+
+
+def test_csv_files_are_handed_over_in_parts_of_bounded_size():
+    import pyarrow as pa
+
+    from formgrid.sources import csvfile
+    lines = 30_000
+    content = b"a,b\n" + b"1,2\n" * lines
+    batch = pa.RecordBatch.from_pydict({"object_key": [f"{i}.csv" for i in range(9)], "content": [content] * 8 + [b""]})
+    parts = list(csvfile._decoder(["object_key"])(iter([batch])))
+    assert [key for p in parts for key in p.column("object_key").to_pylist()] == [f"{i}.csv" for i in range(9)]
+    assert [len(r) for p in parts for r in p.column("records")] == [lines] * 8 + [0]
+    assert max(p.num_rows for p in parts) <= 4

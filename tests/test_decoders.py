@@ -181,3 +181,24 @@ def test_csv_files_are_handed_over_in_parts_of_bounded_size():
     assert [key for p in parts for key in p.column("object_key").to_pylist()] == [f"{i}.csv" for i in range(9)]
     assert [len(r) for p in parts for r in p.column("records")] == [lines] * 8 + [0]
     assert max(p.num_rows for p in parts) <= 4
+
+
+def test_decoding_a_workbook_starts_no_garbage_collection():
+    import gc
+    book = build_workbook({"S": {(r, c): r * c for r in range(2, 400) for c in range(1, 30)}})
+    runs = []
+    note = lambda phase, info: runs.append(phase)
+    gc.callbacks.append(note)
+    try:
+        sheets = read_workbook(book)
+    finally:
+        gc.callbacks.remove(note)
+    assert len(sheets[0][2][0]) == 398 * 29
+    assert runs == [] and gc.isenabled()
+
+
+def test_large_parts_are_decoded_like_small_ones(monkeypatch):
+    from formgrid.sources import workbook
+    at_once = read_workbook(BOOK)
+    monkeypatch.setattr(workbook, "_WHOLE_PART_BYTES", 0)
+    assert read_workbook(BOOK) == at_once

@@ -70,6 +70,14 @@ def current_figures(workbooks: DataFrame) -> DataFrame:
         *UPLOAD_KEY, "sheet_name", "key_data", "monat", value.alias("value"))
 
 
+def corrected_uploads(uploads: DataFrame, index: DataFrame) -> DataFrame:
+    """The workbook uploads whose key arrived with more than one content; no others can differ
+    from a previous version. ``index`` has their narrow columns."""
+    keys = index.where(F.col("route") == "workbook").groupBy("object_key").agg(
+        F.min("hash").alias("least"), F.max("hash").alias("most"))
+    return filter_by_keys(uploads, keys.where(F.col("least") != F.col("most")), ["object_key"])
+
+
 def correction_diff(workbooks: DataFrame) -> DataFrame:
     """Changed cells between each workbook version and the previous one of its key.
 
@@ -89,14 +97,16 @@ def correction_diff(workbooks: DataFrame) -> DataFrame:
     pairs = ordered.where(
         F.col("previous_uploaded_at").isNotNull() & (F.col("previous_hash") != F.col("hash"))
     ).select("object_key", "previous_uploaded_at", "uploaded_at")
-    cells = workbook_cells(workbooks).select(
-        "object_key", "uploaded_at", "sheet_name", "row", "col", "cell", *CELL_VALUE
-    )
-    new = cells.join(pairs, ["object_key", "uploaded_at"])
-    old = cells.withColumnRenamed("uploaded_at", "previous_uploaded_at").join(
-        pairs, ["object_key", "previous_uploaded_at"]
-    )
-    position = ["object_key", "previous_uploaded_at", "uploaded_at", "sheet_name", "row", "col"]
+
+    # Versions are paired as whole rows, so that only the cells of pairs are listed.
+    pair = ["object_key", "previous_uploaded_at", "uploaded_at"]
+    listed = lambda books: workbook_cells(books, pair).select(
+        *pair, "sheet_name", "row", "col", "cell", *CELL_VALUE)
+    books = workbooks.select(*UPLOAD_KEY, "problem", "sheets")
+    new = listed(books.join(pairs, UPLOAD_KEY))
+    old = listed(books.withColumnRenamed("uploaded_at", "previous_uploaded_at").join(
+        pairs, ["object_key", "previous_uploaded_at"]))
+    position = [*pair, "sheet_name", "row", "col"]
     joined = new.alias("n").join(old.alias("o"), position, "full_outer")
     same = (
         F.col("n.value_type").eqNullSafe(F.col("o.value_type"))

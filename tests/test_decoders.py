@@ -202,3 +202,10 @@ def test_large_parts_are_decoded_like_small_ones(monkeypatch):
     at_once = read_workbook(BOOK)
     monkeypatch.setattr(workbook, "_WHOLE_PART_BYTES", 0)
     assert read_workbook(BOOK) == at_once
+
+
+def test_only_keys_with_several_contents_are_compared(spark):
+    from formgrid.plans.corrections import corrected_uploads
+    up = uploads(spark, [("a.xlsx", b"1"), ("a.xlsx", b"2"), ("b.xlsx", b"1"), ("c.xlsx", b"3"),
+                         ("c.xlsx", b"3"), ("d.csv", b"1"), ("d.csv", b"2")])
+    assert [r.object_key for r in corrected_uploads(up, up).collect()] == ["a.xlsx", "a.xlsx"]

@@ -13,17 +13,23 @@ machine. It is therefore built in parts, none of which needs another:
 3. A second pass deals suffixes out to these groups, equal ones of a task as one. Each group
    sorts its suffixes into a tree, and the leaves below a node add up to its phrase's count.
 
+Every word of a text begins a suffix, so suffixes take several times the space of the texts if
+their words are written as hashes. The first pass therefore also finds the commonest words. They
+are written as numbers of two bytes, and only the others as hashes.
+
 The counts then decide how well the words of a phrase hold together, with plain joins.
 Words are told apart by 64-bit hashes, which differ between languages.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +43,15 @@ COVERED_PERCENT = 80
 # Suffixes that one group may hold, about 50 bytes each while it is built.
 GROUP_SUFFIXES = 1_000_000
 WORDS_AT_ONCE = 300_000
+# Counted words, and the bytes of their texts, that a task may hold before it deals them out.
+HELD_WORDS, HELD_BYTES = 300_000, 1 << 25
 
 COUNTER_BITS = 26
-PART_BITS, CLASS_BITS = 10, 12
+PART_BITS, CLASS_BITS = 10, 16
 PER_PART, PER_CLASS = 1 << (COUNTER_BITS - PART_BITS), 1 << (COUNTER_BITS - CLASS_BITS)
+# Words count in half of the parts. Each numbers so many words that all numbers fit two bytes.
+COMMON_PER_PART = 127
+NO_NUMBER = 0xFFFF
 
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 GAPS = PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
@@ -82,13 +93,15 @@ def chunks(parts: Iterator[pa.RecordBatch], size: int = WORDS_AT_ONCE) -> Iterat
         yield Chunk(*map(np.concatenate, zip(*held, strict=True)))
 
 
-def counters(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's counter, the positions that begin a pair, and each pair's counter."""
-    shift = np.uint64(65 - COUNTER_BITS)
+def word_counters(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(65 - COUNTER_BITS)).astype(np.int64)
+
+
+def pair_counters(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that begin a pair of words, and each pair's counter."""
     first = np.flatnonzero(chunk.piece[1:] == chunk.piece[:-1])
     pairs = mix(chunk.words[first] * np.uint64(MULTIPLIER) + chunk.words[first + 1])
-    half = 1 << (COUNTER_BITS - 1)
-    return (chunk.words >> shift).astype(np.int64), first, (pairs >> shift).astype(np.int64) + half
+    return first, word_counters(pairs) + (1 << (COUNTER_BITS - 1))
 
 
 def pack_counts(at: np.ndarray, counts: np.ndarray) -> bytes:
@@ -112,35 +125,58 @@ def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_prefixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs by counter, one row per part of the table."""
+    """Counts of words and pairs by counter, and words found several times, one row per part of
+    the table."""
+    words, pairs = [], []
     for chunk in chunks(parts):
-        words, _, pairs = counters(chunk)
-        at, counts = np.unique(np.concatenate((words, pairs)).astype(np.uint32), return_counts=True)
-        at = at.astype(np.int64)
-        edges = np.searchsorted(at, np.arange(0, (1 << COUNTER_BITS) + 1, PER_PART))
-        rows = [(p, pack_counts(at[a:b] - p * PER_PART, counts[a:b]))
-                for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-            names=["part", "counts"])
-
-
-def merge_counts(groups: Iterator[pa.RecordBatch], smallest: int) -> tuple[bytes, bytes]:
-    """Which counters of a part reach ``smallest``, as bits, and how much its classes hold."""
-    totals = np.zeros(PER_PART, np.int64)
+        words.append(chunk.words)
+        pairs.append(pair_counters(chunk)[1].astype(np.uint32))
+        if sum(map(len, words)) >= 3 * WORDS_AT_ONCE:
+            yield packed_parts(np.concatenate(words), np.concatenate(pairs))
+            words, pairs = [], []
+    if words:
+        yield packed_parts(np.concatenate(words), np.concatenate(pairs))
+
+
+def packed_parts(words: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    at, counts = np.unique(np.concatenate((word_counters(words).astype(np.uint32), pairs)),
+                           return_counts=True)
+    at = at.astype(np.int64)
+    words, times = np.unique(words, return_counts=True)
+    words = words[times > 2]
+    limits = np.arange(0, (1 << COUNTER_BITS) + 1, PER_PART)
+    edges, word_edges = np.searchsorted(at, limits), np.searchsorted(word_counters(words), limits)
+    rows = [(p, pack_counts(at[a:b] - p * PER_PART, counts[a:b]),
+             words[word_edges[p]:word_edges[p + 1]].tobytes())
+            for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
+         pa.array([r[2] for r in rows], pa.binary())], names=["part", "counts", "words"])
+
+
+def merge_counts(groups: Iterator[pa.RecordBatch], smallest: int) -> tuple[bytes, bytes, bytes]:
+    """Which counters of a part reach ``smallest``, as bits, how much its classes hold, and its
+    commonest words."""
+    totals, words = np.zeros(PER_PART, np.int64), np.zeros(0, np.uint64)
     for batch in groups:
         for packed in batch.column("counts"):
             at, counts = unpack_counts(packed.as_py())
             totals += np.bincount(at, counts, PER_PART).astype(np.int64)
+        words = np.unique(np.concatenate(
+            [words, *(np.frombuffer(w.as_py(), np.uint64) for w in batch.column("words"))]))
     frequent = totals >= smallest
     sizes = np.where(frequent, totals, 0).reshape(-1, PER_CLASS).sum(axis=1)
-    return np.packbits(frequent).tobytes(), sizes.astype("<i8").tobytes()
+    order = np.argsort(-totals[word_counters(words) % PER_PART], kind="stable")
+    return (np.packbits(frequent).tobytes(), sizes.astype("<i8").tobytes(),
+            words[order[:COMMON_PER_PART]].tobytes())
 
 
 class Plan(NamedTuple):
     """Counters that reach the smallest count, and the first group and number of groups of
-    every class of prefixes; groups below ``shared`` hold parts of extended prefixes."""
+    every class of prefixes; groups below ``shared`` hold parts of extended prefixes. The
+    place of a word in ``common``, which is sorted and begins with 0, is its number."""
 
+    common: np.ndarray
     frequent: np.ndarray
     group: np.ndarray
     groups: np.ndarray
@@ -164,13 +200,15 @@ def group_prefixes(sizes: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarr
     for kind in np.flatnonzero(groups > 1):
         group[kind] = used
         used += int(groups[kind])
-    room: list[int] = []
+    room: list[tuple[int, int]] = []
     for kind in sorted(np.flatnonzero(groups == 1), key=lambda k: -sizes[k]):
-        fits = next((i for i, left in enumerate(room) if left >= sizes[kind]), None)
-        if fits is None:
+        size = int(sizes[kind])
+        if room and -room[0][0] >= size:
+            left, fits = room[0]
+            heapq.heapreplace(room, (left + size, fits))
+        else:
             fits = len(room)
-            room.append(budget)
-        room[fits] -= int(sizes[kind])
+            heapq.heappush(room, (size - budget, fits))
         group[kind] = used + fits
     return group, groups, used
 
@@ -180,25 +218,29 @@ def plan_groups(texts: DataFrame, smallest: int, budget: int) -> Plan:
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
               ) -> Iterator[pa.RecordBatch]:
-        bits, sizes = merge_counts(batches, smallest)
+        bits, sizes, common = merge_counts(batches, smallest)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int64()), pa.array([bits]), pa.array([sizes])],
-            names=["part", "frequent", "sizes"])
+            [pa.array([key[0].as_py()], pa.int64()), pa.array([bits]), pa.array([sizes]),
+             pa.array([common])], names=["part", "frequent", "sizes", "common"])
 
-    merged = texts.mapInArrow(count_prefixes, "part long, counts binary").groupBy("part").applyInArrow(
-        merge, "part long, frequent binary, sizes binary")
+    counted = texts.mapInArrow(count_prefixes, "part long, counts binary, words binary")
+    merged = counted.groupBy("part").applyInArrow(
+        merge, "part long, frequent binary, sizes binary, common binary")
+    common = [np.zeros(1, np.uint64)]
     frequent = np.zeros((1 << PART_BITS, PER_PART // 8), np.uint8)
     sizes = np.zeros((1 << PART_BITS, PER_PART // PER_CLASS), np.int64)
     for row in merged.collect():
         frequent[row["part"]] = np.frombuffer(row["frequent"], np.uint8)
         sizes[row["part"]] = np.frombuffer(row["sizes"], "<i8")
-    return Plan(frequent.ravel(), *group_prefixes(sizes.ravel(), budget))
+        common.append(np.frombuffer(row["common"], np.uint64))
+    return Plan(np.unique(np.concatenate(common)), frequent.ravel(), *group_prefixes(sizes.ravel(), budget))
 
 
 def distinct_suffixes(chunk: Chunk, plan: Plan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, words (0 after the end) and count of every distinct suffix of two words or more."""
-    _, first, pairs = counters(chunk)
-    known = plan.is_frequent(pairs)
+    first, pairs = pair_counters(chunk)
+    frequent = plan.is_frequent(word_counters(chunk.words))
+    known = plan.is_frequent(pairs) & frequent[first] & frequent[first + 1]
     goes_on = np.zeros(len(chunk.words) + DEPTH, bool)
     goes_on[first[known]] = True
     first, pairs = first[known], pairs[known]
@@ -216,42 +258,107 @@ def distinct_suffixes(chunk: Chunk, plan: Plan) -> tuple[np.ndarray, np.ndarray,
     return plan.group_of(pairs[kept], rest[kept]), suffixes[kept], counts
 
 
-def distinct_words(chunk: Chunk, plan: Plan) -> tuple[np.ndarray, ...]:
-    """Group, word, count, language and text of every frequent word, and, as a word without
-    text, the number of words in each language."""
-    counter, _, _ = counters(chunk)
-    some = np.flatnonzero(plan.is_frequent(counter))
+def number_words(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The number of every common word; others get ``NO_NUMBER``."""
+    numbers = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    return np.where(common[numbers] == words, numbers, NO_NUMBER).astype(np.uint16)
+
+
+def pack_suffixes(suffixes: np.ndarray, numbers: np.ndarray) -> bytes:
+    """Numbers of all first words, then of all second ones and so on, low bytes before high
+    bytes, and after them the words without a number.
+
+    First words are written as steps, which are small if suffixes are sorted by number.
+    """
+    steps = numbers.T.astype("<u2", order="C")
+    steps[0, 1:] -= numbers[:-1, 0]
+    planes = steps.view(np.uint8).reshape(DEPTH, len(numbers), 2).transpose(0, 2, 1)
+    return planes.tobytes() + suffixes.T[numbers.T == NO_NUMBER].tobytes()
+
+
+def unpack_suffixes(packed: bytes, count: int, common: np.ndarray) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, 2 * DEPTH * count).reshape(DEPTH, 2, count)
+    numbers = planes[:, 0] + planes[:, 1].astype(np.uint16) * np.uint16(256)
+    numbers[0] = np.cumsum(numbers[0], dtype=np.uint16)
+    suffixes = common[np.minimum(numbers, len(common) - 1)]
+    suffixes[numbers == NO_NUMBER] = np.frombuffer(packed, np.uint64, offset=2 * DEPTH * count)
+    return suffixes.T
+
+
+class Words(NamedTuple):
+    """Distinct words in the order of their hashes. The number of words in a language is held
+    as the count of a word without text."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    languages: np.ndarray
+    texts: pa.Array
+
+
+NO_WORDS = Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64),
+                 pa.array([], pa.binary()))
+
+
+def add_words(held: Words, chunk: Chunk, plan: Plan) -> Words:
+    """Count the frequent words of a chunk together with those held."""
+    some = np.flatnonzero(plan.is_frequent(word_counters(chunk.words)))
     words, first, counts = np.unique(chunk.words[some], return_index=True, return_counts=True)
-    first = some[first]
-    data = LOWER[chunk.data]
-    texts = [data[a:b].tobytes() for a, b in zip(chunk.starts[first], chunk.ends[first])]
     languages, totals = np.unique(chunk.language, return_counts=True)
-    group = plan.group_of(np.concatenate((counter[first], np.zeros(len(languages), np.int64))),
-                          np.concatenate((words, languages)))
-    return (group, np.concatenate((words, languages)), np.concatenate((counts, totals)),
-            np.concatenate((chunk.language[first], languages)), texts + [b""] * len(languages))
+    first, nowhere = some[first], np.zeros(len(languages), np.int64)
+    words, counts = np.concatenate((words, languages)), np.concatenate((counts, totals))
+    new = np.flatnonzero(~np.isin(words, held.words))
+    starts, ends = (np.concatenate((x[first], nowhere))[new] for x in (chunk.starts, chunk.ends))
+    data = LOWER[chunk.data]
+    texts = pa.array([data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+
+    every = np.concatenate((held.words, words[new]))
+    order = np.argsort(every)
+    every = every[order]
+    sums = np.concatenate((held.counts, np.zeros(len(new), np.int64)))[order]
+    sums[np.searchsorted(every, words)] += counts
+    language = np.concatenate((held.languages, np.concatenate((chunk.language[first], languages))[new]))
+    return Words(every, sums, language[order], pa.concat_arrays([held.texts, texts]).take(pa.array(order)))
+
+
+def deal(columns: dict[str, pa.Array], size: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [columns.get(name, pa.nulls(size, kind)) for name, kind in DEALT_TYPES.items()],
+        names=list(DEALT_TYPES))
+
+
+def deal_words(held: Words, plan: Plan) -> pa.RecordBatch:
+    """The words of every group, one row per group."""
+    group = plan.group_of(word_counters(held.words), held.words)
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    offsets = pa.array(np.append(first, len(order)), pa.int32())
+    columns = {"words": held.words.view(np.int64), "word_counts": held.counts,
+               "languages": held.languages.view(np.int64), "texts": held.texts}
+    return deal({"group": pa.array(groups, pa.int64())} | {
+        name: pa.ListArray.from_arrays(offsets, pa.array(column).take(pa.array(order)))
+        for name, column in columns.items()}, len(groups))
 
 
 def deal_suffixes(parts: Iterator[pa.RecordBatch], plan: Plan) -> Iterator[pa.RecordBatch]:
     """Suffixes and words for every group, sorted so that equal beginnings compress."""
+    held = NO_WORDS
     for chunk in chunks(parts):
         group, suffixes, counts = distinct_suffixes(chunk, plan)
-        order = np.lexsort((*suffixes.T[::-1], group))
-        group, suffixes, counts = group[order], suffixes[order], counts[order].astype("<i8")
-        word_group, words, word_counts, languages, texts = distinct_words(chunk, plan)
-        order = np.argsort(word_group, kind="stable")
-        word_group = word_group[order]
-        rows = []
-        for g in np.union1d(group, word_group):
-            a, b = np.searchsorted(group, [g, g + 1])
-            part = suffixes[a:b].T.copy()
-            part[:, 1:] ^= suffixes[a:b].T[:, :-1]
-            some = order[slice(*np.searchsorted(word_group, [g, g + 1]))]
-            rows.append((int(g), part.tobytes(), counts[a:b].tobytes(), words[some].view(np.int64),
-                         word_counts[some], languages[some].view(np.int64), [texts[i] for i in some]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*rows), DEALT_TYPES.values())]
-            if rows else [pa.array([], kind) for kind in DEALT_TYPES.values()], names=list(DEALT_TYPES))
+        numbers = number_words(suffixes, plan.common)
+        order = np.lexsort((numbers[:, 1], numbers[:, 0], group))
+        group, suffixes, numbers = group[order], suffixes[order], numbers[order]
+        counts = counts[order].astype("<i8")
+        groups, first = np.unique(group, return_index=True)
+        edges = list(zip(first, np.append(first[1:], len(group))))
+        yield deal({
+            "group": pa.array(groups, pa.int64()),
+            "suffixes": pa.array([pack_suffixes(suffixes[a:b], numbers[a:b]) for a, b in edges], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in edges], pa.binary())}, len(groups))
+        held = add_words(held, chunk, plan)
+        if len(held.words) >= HELD_WORDS or held.texts.nbytes >= HELD_BYTES:
+            yield deal_words(held, plan)
+            held = NO_WORDS
+    yield deal_words(held, plan)
 
 
 LONGS = pa.list_(pa.int64())
@@ -280,17 +387,17 @@ def tree_counts(suffixes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.n
         yield suffixes[nodes[deep], :depth], totals[deep]
 
 
-def build_group(table: pa.Table, smallest: int, shared: int) -> pa.Table:
+def build_group(table: pa.Table, smallest: int, shared: int, common: np.ndarray) -> pa.Table:
     """Counts of all phrases and words of one group.
 
     A phrase of an extended prefix can have leaves in other groups, unless it has full
     depth, so it stays in however rare it is here.
     """
     leaves, counts = [np.zeros((0, DEPTH), np.uint64)], [np.zeros(0, np.int64)]
-    for packed, count in zip(table["suffixes"], table["counts"]):
-        part = np.frombuffer(packed.as_py(), np.uint64).reshape(DEPTH, -1)
-        leaves.append(np.bitwise_xor.accumulate(part, axis=1).T)
+    dealt = table.filter(pc.is_valid(table["suffixes"]))
+    for packed, count in zip(dealt["suffixes"], dealt["counts"]):
         counts.append(np.frombuffer(count.as_py(), "<i8"))
+        leaves.append(unpack_suffixes(packed.as_py(), len(counts[-1]), common))
     columns = [[], [], [], []]
     is_shared = len(table) and table["group"][0].as_py() < shared
     for phrases, totals in tree_counts(np.concatenate(leaves), np.concatenate(counts)):
@@ -301,10 +408,9 @@ def build_group(table: pa.Table, smallest: int, shared: int) -> pa.Table:
         columns[1].append(pa.array(totals[some]))
         columns[2].append(pa.nulls(size, pa.int64()))
         columns[3].append(pa.nulls(size, pa.binary()))
-    words, count, language = (np.concatenate(
-        [np.zeros(0, np.int64), *(np.asarray(x.values) for x in table[c])])
-        for c in ("words", "word_counts", "languages"))
-    texts = pa.concat_arrays([pa.array([], pa.binary()), *(x.values for x in table["texts"])])
+    words, count, language = (pc.list_flatten(table[c]).to_numpy()
+                              for c in ("words", "word_counts", "languages"))
+    texts = pc.list_flatten(table["texts"]).combine_chunks()
     words, first, which = np.unique(words, return_index=True, return_inverse=True)
     columns[0].append(pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), words))
     columns[1].append(pa.array(np.bincount(which, count, len(words)).astype(np.int64)))
@@ -323,10 +429,10 @@ def phrase_counts(documents: DataFrame, smallest: int = SMALLEST_COUNT,
     """
     texts = documents.select(language_key(F.col("lang")).alias("language"), "text")
     plan = plan_groups(texts, smallest, budget)
-    shared = plan.shared
+    shared, common = plan.shared, plan.common
     dealt = texts.mapInArrow(lambda parts: deal_suffixes(parts, plan), DEALT)
     counted = dealt.groupBy("group").applyInArrow(
-        lambda table: build_group(table, smallest, shared), COUNTED)
+        lambda table: build_group(table, smallest, shared, common), COUNTED)
     return counted.groupBy("words").agg(
         F.sum("count").alias("count"), F.max("language").alias("language"),
         F.max("text").alias("text")

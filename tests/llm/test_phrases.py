@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formgrid.llm import phrases
@@ -74,3 +75,29 @@ def test_counts_survive_packing():
     places, found = phrases.unpack_counts(phrases.pack_counts(at, counts))
     assert (np.bincount(places, found, 1 << 16)[at] == np.minimum(counts, 65535)).all()
     assert found.sum() == np.minimum(counts, 65535).sum()
+
+
+def test_suffixes_survive_packing():
+    draw = np.random.default_rng(2)
+    words = np.unique(draw.integers(1, 1 << 63, 300).astype(np.uint64))
+    common = np.concatenate((np.zeros(1, np.uint64), words[::2]))
+    suffixes = draw.choice(np.append(words, np.uint64(0)), (500, phrases.DEPTH))
+    for some in (common, common[:1]):
+        numbers = phrases.number_words(suffixes, some)
+        packed = phrases.pack_suffixes(suffixes, numbers)
+        assert (phrases.unpack_suffixes(packed, 500, some) == suffixes).all()
+
+
+def test_suffixes_take_little_more_space_than_texts(spark):
+    """Even if no word pair is too rare to be dealt out."""
+    draw = random.Random(5)
+    # Made-up words of five letters.
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(3000)]
+    rows = [(1, " ".join(draw.choices(words, k=500))) for _ in range(400)]
+    texts = spark.createDataFrame(rows, "language long, text string").coalesce(1)
+    plan = phrases.plan_groups(texts, 1, phrases.GROUP_SUFFIXES)
+    batch = pa.RecordBatch.from_pylist([{"language": a, "text": b} for a, b in rows])
+    dealt = pa.Table.from_batches(phrases.deal_suffixes(iter([batch]), plan))
+    size = sum(len(pa.compress(b.as_py(), "lz4", asbytes=True))
+               for name in ("suffixes", "counts") for b in dealt[name] if b.is_valid)
+    assert size < 1.5 * sum(len(text) for _, text in rows)

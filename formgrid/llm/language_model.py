@@ -7,6 +7,9 @@ over all parts. Each part merges its counts, writes them as a table of sorted ha
 passes on what they say about runs that are a word shorter, down to single words. Workers
 that score texts memory-map these tables, so they hold in memory only the pages they touch.
 
+A worker keeps one number per word of the texts at hand. Whole runs, which take several, are
+put together for a few of them at a time, just before they are packed.
+
 The tables lie in a shared folder that is mounted at the same path on all machines. Each is
 written under a temporary name and renamed; a repeated task writes the same bytes again.
 """
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +45,8 @@ UNKNOWN, START, FIRST_WORD = 0, 1, 2
 TRAINED_AT_ONCE, SCORED_AT_ONCE = 3_000_000, 1_000_000
 BYTES_PER_PART = 8 << 20
 MOST_PART_BITS = 24
+# Runs are hashed so many at a time, and merged in 2**TURN_BITS turns.
+HASHED_AT_ONCE, TURN_BITS = 1 << 18, 3
 # What is known about a run: the number of different words before it (how often it occurs, for
 # the longest runs and those that begin a text), the same added up over the runs that are a
 # word longer and begin with it, and how many of those have one, two and more.
@@ -64,6 +69,7 @@ def tokens(parts: Iterator[pa.RecordBatch], most: int) -> Iterator[Tokens]:
 
     def gathered() -> Tokens:
         word, text, others = zip(*held, strict=True)
+        held.clear()
         return Tokens(np.concatenate(word), np.concatenate(text), count, list(others))
 
     for part in parts:
@@ -75,7 +81,7 @@ def tokens(parts: Iterator[pa.RecordBatch], most: int) -> Iterator[Tokens]:
             count += len(texts)
             if size >= most:
                 yield gathered()
-                held, size, count = [], 0, 0
+                size, count = 0, 0
     if held:
         yield gathered()
 
@@ -100,10 +106,13 @@ def add_up(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first) if len(first) else values
 
 
-def dealt(part: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """Rows (as columns of numbers) packed for every part; ``part`` is sorted."""
+def dealt(part: np.ndarray, rows: Callable[[slice], np.ndarray]) -> pa.RecordBatch:
+    """Rows (as columns of numbers) packed for every part; ``part`` is sorted.
+
+    ``rows`` makes those of one part when they are needed.
+    """
     parts, first = np.unique(part, return_index=True)
-    packed = [pack(rows[:, a:b]) for a, b in zip(first, [*first[1:], len(part)], strict=True)]
+    packed = [pack(rows(slice(a, b))) for a, b in zip(first, [*first[1:], len(part)], strict=True)]
     return pa.RecordBatch.from_arrays(
         [pa.array(parts, pa.int64()), pa.array(packed, pa.binary()),
          pa.array([b""] * len(parts), pa.binary())], names=["part", "packed", "sums"])
@@ -112,7 +121,8 @@ def dealt(part: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
 def count_words(parts: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for some in tokens(parts, TRAINED_AT_ONCE):
         keys, counts = np.unique(some.word, return_counts=True)
-        yield dealt(part_of(keys, bits), np.stack((keys, counts.astype(np.uint64))))
+        rows = np.stack((keys, counts.astype(np.uint64)))
+        yield dealt(part_of(keys, bits), lambda part, rows=rows: rows[:, part])
 
 
 def number_words(group: pa.Table, folder: str, bits: int) -> pa.Table:
@@ -137,13 +147,15 @@ def find_words(folder: str, bits: int, word: np.ndarray) -> tuple[np.ndarray, np
     return np.where(rank < 0, UNKNOWN, numbers).astype(np.uint64)[which], counts[which, 0]
 
 
-def runs_of(numbers: np.ndarray, text: np.ndarray, order: int) -> np.ndarray:
-    """Every word (last row) with the words before it in its text."""
-    runs = np.full((order, len(numbers)), START, np.uint64)
-    runs[-1] = numbers
+def runs_of(numbers: np.ndarray, text: np.ndarray, order: int, at: np.ndarray | None = None
+            ) -> np.ndarray:
+    """Every word, or those ``at`` some places (last row), with the words before it in its text."""
+    at = np.arange(len(numbers)) if at is None else at
+    runs = np.full((order, len(at)), START, np.uint64)
+    runs[-1] = numbers[at]
     for back in range(1, order):
-        same = np.flatnonzero(text[back:] == text[:-back])
-        runs[-1 - back, same + back] = numbers[same]
+        same = np.flatnonzero((at >= back) & (text[np.maximum(at - back, 0)] == text[at]))
+        runs[-1 - back, same] = numbers[at[same] - back]
     return runs
 
 
@@ -152,23 +164,47 @@ def run_keys(runs: np.ndarray) -> np.ndarray:
     return mix(fold(runs))
 
 
-def deal_runs(keys: np.ndarray, rows: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Runs and their values for every part, sorted by their first words so that they compress."""
-    part = part_of(keys, bits)
-    first, second = (int(row.max(initial=0)).bit_length() for row in rows[:2])
-    room = 64 - bits - first
-    order = np.argsort((part.astype(np.uint64) << np.uint64(first) | rows[0]) << np.uint64(room)
-                       | rows[1] >> np.uint64(max(0, second - room)))
-    return dealt(part[order], rows[:, order])
+def deal_runs(keys: np.ndarray, rows: Callable[[slice], np.ndarray], bits: int) -> pa.RecordBatch:
+    """Runs and their values for every part, sorted by their first words so that they compress.
+
+    ``keys`` are the sorted hashes of the runs, and ``rows`` makes the rows of a slice of them.
+    """
+    def compressible(some: slice) -> np.ndarray:
+        own = rows(some)
+        first, second = (int(row.max(initial=0)).bit_length() for row in own[:2])
+        room = 64 - max(first, 1)
+        return own[:, np.argsort(own[0] << np.uint64(room)
+                                 | own[1] >> np.uint64(max(0, second - room)))]
+
+    return dealt(part_of(keys, bits), compressible)
 
 
 def count_runs(parts: Iterator[pa.RecordBatch], folder: str, bits: int, order: int
                ) -> Iterator[pa.RecordBatch]:
     for some in tokens(parts, TRAINED_AT_ONCE):
-        runs = runs_of(find_words(folder, bits, some.word)[0], some.text, order)
-        keys, by_key, first = merge(run_keys(runs))
-        counts = np.diff(first, append=len(by_key)).astype(np.uint64)
-        yield deal_runs(keys, np.stack((*runs[:, by_key[first]], counts)), bits)
+        numbers, text = find_words(folder, bits, some.word)[0], some.text
+        del some
+        keys = np.empty(len(numbers), np.uint64)
+        for start in range(0, len(keys), HASHED_AT_ONCE):
+            at = np.arange(start, min(start + HASHED_AT_ONCE, len(keys)))
+            keys[at] = run_keys(runs_of(numbers, text, order, at))
+        # A turn takes whole parts.
+        turn_bits = min(bits, TURN_BITS)
+        turns = part_of(keys, turn_bits).astype(np.uint8)
+        for turn in range(1 << turn_bits):
+            at = np.flatnonzero(turns == turn)
+            if len(at):
+                yield count_some(numbers, text, keys[at], at, bits, order)
+
+
+def count_some(numbers: np.ndarray, text: np.ndarray, keys: np.ndarray, at: np.ndarray, bits: int,
+               order: int) -> pa.RecordBatch:
+    """Count the runs that end ``at`` some places and have these hashes."""
+    keys, by_key, first = merge(keys)
+    counts = np.diff(first, append=len(by_key)).astype(np.uint64)
+    at = at[by_key[first]]
+    return deal_runs(keys, lambda some: np.stack(
+        (*runs_of(numbers, text, order, at[some]), counts[some])), bits)
 
 
 def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -> pa.Table:
@@ -178,6 +214,7 @@ def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -
     keys, by_key, first = merge(run_keys(rows[:size]))
     values = np.stack([add_up(column[by_key], first) for column in rows[size:]])
     runs, seen = rows[:size, by_key[first]], values[SEEN]
+    del rows
     part = group["part"][0].as_py()
     write_table(f"{folder}/{size}-{part}", bits, keys, *row_codes(values.T))
 
@@ -192,20 +229,22 @@ def merge_part(group: pa.Table, folder: str, bits: int, size: int, order: int) -
 
     runs, seen = runs[:, seen > 0], seen[seen > 0]
     keys, by_key, first = merge(run_keys(runs[:-1]))
-    contexts = np.zeros((size + 4, len(keys)), np.uint64)
-    contexts[:size - 1] = runs[:-1, by_key[first]]
-    counts = seen[by_key]
+    at, counts = by_key[first], seen[by_key]
+    after = np.zeros((5, len(keys)), np.uint64)
     for row, column in ((TOTAL, counts), (ONCE, counts == 1), (TWICE, counts == 2), (MORE, counts > 2)):
-        contexts[size - 1 + row] = add_up(column.astype(np.uint64), first)
-    batches = [deal_runs(keys, contexts, bits)]
+        after[row] = add_up(column.astype(np.uint64), first)
+    batches = [deal_runs(keys, lambda some: np.concatenate((runs[:-1, at[some]], after[:, some])),
+                         bits)]
+    del after
 
     keys, by_key, first = merge(run_keys(runs[1:]))
-    endings = np.zeros((size + 4, len(keys)), np.uint64)
-    endings[:size - 1] = runs[1:, by_key[first]]
+    ends = by_key[first]
     # Nothing comes before the beginning of a text, so runs there keep their counts.
-    endings[size - 1 + SEEN] = np.where(endings[0] == START, add_up(seen[by_key], first),
-                                        np.diff(first, append=len(by_key)))
-    batches.append(deal_runs(keys, endings, bits))
+    before = np.where(runs[1, ends] == START, add_up(seen[by_key], first),
+                      np.diff(first, append=len(by_key))).astype(np.uint64)
+    batches.append(deal_runs(keys, lambda some: np.concatenate(
+        (runs[1:, ends[some]], before[None, some], np.zeros((4, len(before[some])), np.uint64))),
+        bits))
     own = pa.RecordBatch.from_arrays(
         [pa.array([part], pa.int64()), pa.array([pack(np.zeros((size + 4, 0), np.uint64))]),
          pa.array([sums.tobytes()])], names=["part", "packed", "sums"])
@@ -279,27 +318,30 @@ def chances(model: Model, numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
     runs = runs_of(np.append(numbers, START), np.append(text, -1), model.order)
     begins = np.diff(text, prepend=-1) != 0
 
-    def known(size: int) -> np.ndarray:
-        """What is known about the runs that end at each word, and last, before any text."""
+    def known(size: int) -> list[np.ndarray]:
+        """The lessened count of the run that ends at each word. Unless it is the longest, also
+        how often words follow the run just before it, and the share left for unseen ones."""
         width = 1 if size == model.order else 5
-        return look_up(f"{model.folder}/{size}-", model.bits, run_keys(runs[-size:]), width)[1].T
-
-    def less(seen: np.ndarray, size: int) -> np.ndarray:
-        return seen - model.discounts(size)[np.minimum(seen, 3).astype(np.int64)]
+        # The last one is the run before any text.
+        values = look_up(f"{model.folder}/{size}-", model.bits, run_keys(runs[-size:]), width)[1].T
+        seen = values[SEEN, :-1]
+        seen = seen - model.discounts(size)[np.minimum(seen, 3).astype(np.int64)]
+        if size == model.order:
+            return [seen]
+        whole = values[TOTAL].astype(float)
+        left = model.discounts(size + 1)[1:] @ values[ONCE:] / np.maximum(whole, 1)
+        left[whole == 0] = 1
+        return [seen, *(np.where(begins, x[-1], np.roll(x, 1)[:-1]) for x in (whole, left))]
 
-    shorter = known(1)
+    seen, *context = known(1)
     kinds = np.array([0, sums["1_1"], sums["1_2"], sums["words"] - sums["1_1"] - sums["1_2"]])
     pairs = max(sums["pairs"], 1)
     spare = float(model.discounts(1) @ kinds) / pairs if sums["pairs"] else 1.0
-    chance = less(shorter[SEEN, :-1], 1) / pairs + spare / (sums["words"] + 1)
+    chance = seen / pairs + spare / (sums["words"] + 1)
     for size in range(2, model.order + 1):
-        whole = shorter[TOTAL].astype(float)
-        left = model.discounts(size)[1:] @ shorter[ONCE:] / np.maximum(whole, 1)
-        left[whole == 0] = 1
-        # The context of a word is the run that ends just before it.
-        whole, left = (np.where(begins, x[-1], np.roll(x, 1)[:-1]) for x in (whole, left))
-        shorter = known(size)
-        chance = less(shorter[SEEN, :-1], size) / np.maximum(whole, 1) + left * chance
+        whole, left = context
+        seen, *context = known(size)
+        chance = seen / np.maximum(whole, 1) + left * chance
     return chance
 
 

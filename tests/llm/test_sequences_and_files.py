@@ -7,8 +7,10 @@ import glob
 import json
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -101,6 +103,37 @@ def test_chances_of_all_words_add_up_to_one(spark, tmp_path):
             assert found.reshape(texts.shape)[:, -1].sum() == pytest.approx(1)
 
 
+def test_counting_runs_takes_little_memory_per_word(tmp_path):
+    rng, folder, bits = np.random.default_rng(7), str(tmp_path), 4
+    texts = [" ".join(row) for row in rng.integers(0, 3000, (1000, 999)).astype(str)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    for counted in language_model.count_words(iter([batch]), bits):
+        for part in range(counted.num_rows):
+            language_model.number_words(pa.Table.from_batches([counted.slice(part, 1)]), folder, bits)
+    tracemalloc.start()
+    dealt = list(language_model.count_runs(iter([batch]), folder, bits, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 1_000_000
+
+    found = [hash_tables.unpack(x.as_py(), 4) for some in dealt for x in some["packed"]]
+    found = np.concatenate(found, axis=1)
+    numbers = language_model.find_words(folder, bits, next(language_model.tokens(
+        iter([batch]), 2_000_000)).word)[0].reshape(1000, 1000)
+    before = np.pad(numbers, ((0, 0), (2, 0)), constant_values=language_model.START)
+    runs = np.stack((before[:, :-2], before[:, 1:-1], numbers)).reshape(3, -1)
+    expected, counts = np.unique(runs, axis=1, return_counts=True)
+    order = np.lexsort(found[2::-1])
+    assert (found[:3, order] == expected).all() and (found[3, order] == counts).all()
+
+
+def test_runs_stay_within_their_text():
+    word, text = np.array([5, 6, 7], np.uint64), np.array([0, 0, 1])
+    assert language_model.runs_of(word, text, 3).T.tolist() == [[1, 1, 5], [1, 5, 6], [1, 1, 7]]
+    assert language_model.runs_of(word, text, 3, np.array([1])).T.tolist() == [[1, 5, 6]]
+    assert language_model.runs_of(word[:1], text[:1], 4).T.tolist() == [[1, 1, 1, 5]]
+
+
 def test_base_scores_equal_plain_counts(spark, tmp_path):
     texts = ["The the cat", "a  B\tb", "", None, "cat " * 50]
     frame = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], DOCUMENT)

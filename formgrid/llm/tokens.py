@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct word being tokenized once per worker.
+"""Token ids of whole texts; a worker tokenizes a word once for as long as it remembers it.
 
 The tokenizer never joins characters across white space, nor across the border between
 an ASCII letter or digit and ASCII punctuation (apostrophes apart). Texts are cut at
@@ -19,36 +19,71 @@ from tokenizers import Tokenizer
 from formgrid.llm.words import BYTES, SPACE, UPPER, Texts, hashes, slices, spans
 
 END_OF_DOCUMENT = 1
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
+# New words are tokenized many at a time, with this control character after each.
+MARK = "\x01"
+JOINED_WORDS = 100
 ALNUM = UPPER | ((BYTES >= 97) & (BYTES <= 122)) | ((BYTES >= 48) & (BYTES <= 57))
 PUNCTUATION = (BYTES > 32) & (BYTES < 127) & ~ALNUM & (BYTES != 39)
 
 
+def ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Consecutive numbers from each begin on, as many as its length says, end to end."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(begins - before, lengths) + np.arange(lengths.sum())
+
+
 class WordTokenizer:
-    """A tokenizer with the ids of words it has met."""
+    """A tokenizer with the ids of words it has met lately."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in
                         self.tokenizer.get_added_tokens_decoder().values()]
-        self.clear()
-
-    def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.begins = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-
-    def _learn(self, keys: list[int], found: list[str]) -> None:
-        new = [x.ids for x in self.tokenizer.encode_batch(found, add_special_tokens=False)]
-        known = len(self.place)
-        ends = self.begins[known] + np.cumsum([len(x) for x in new])
-        while known + len(new) + 1 > len(self.begins):
-            self.begins = np.concatenate((self.begins, np.zeros_like(self.begins)))
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.begins[known]:ends[-1]] = [i for x in new for i in x]
-        self.begins[known + 1:known + 1 + len(new)] = ends
-        self.place.update(zip(keys, range(known, known + len(new)), strict=True))
+        self.mark = self._plain([MARK])[0]
+        self.turn = 0
+        # Hashes of the words in order, and each word's place in the arrays below.
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        # By place: the turn a word was last met in, and where its ids begin and end.
+        self.met, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts end to end, and the number of ids of each text."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.concatenate([np.array(x, np.uint32) for x in found]),
+                np.array([len(x) for x in found], np.int64))
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, which takes far less time when they are joined."""
+        if len(self.mark) == 1:
+            ids, _ = self._plain([f" {MARK} ".join([*words[i:i + JOINED_WORDS], ""])
+                                  for i in range(0, len(words), JOINED_WORDS)])
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(words):  # there are more if a word holds the mark itself
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._plain(words)
+
+    def _forget(self) -> None:
+        """Drop at least half of the words, those not met for longest."""
+        middle = len(self.met) // 2
+        recent = self.met > np.partition(self.met, middle)[middle]
+        kept = recent[self.place]
+        self.keys, place = self.keys[kept], self.place[kept]
+        lengths = self.begins[place + 1] - self.begins[place]
+        self.ids = self.ids[ranges(self.begins[place], lengths)]
+        self.begins = np.concatenate(([0], np.cumsum(lengths)))
+        self.met, self.place = self.met[place], np.arange(len(place), dtype=np.int32)
+
+    def _learn(self, keys: np.ndarray, at: np.ndarray, words: list[str]) -> None:
+        """Remember new words; ``at`` says where their hashes belong."""
+        ids, lengths = self._words(words)
+        self.keys = np.insert(self.keys, at, keys)
+        self.place = np.insert(self.place, at, np.arange(len(keys)) + len(self.met))
+        self.met = np.concatenate((self.met, np.zeros(len(keys), np.int32)))
+        self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
@@ -56,33 +91,33 @@ class WordTokenizer:
         raw = data.tobytes()
         if any(s in raw for s in self.special):
             # Their strings stand for single ids and may hold punctuation: no cutting.
-            parts = [raw[a:b].decode() for a, b in
-                     zip(texts.offsets[:-1], texts.offsets[1:], strict=True)]
-            ids = [x.ids for x in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-            return (np.array([i for x in ids for i in x], np.uint32),
-                    np.array([len(x) for x in ids], np.int64))
+            return self._plain([raw[a:b].decode() for a, b in
+                                zip(texts.offsets[:-1], texts.offsets[1:], strict=True)])
         breaks = np.zeros(len(data), bool)
         letter, mark = ALNUM[data], PUNCTUATION[data]
         breaks[1:] = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
         found = spans(texts, SPACE[data], breaks)
         if not len(found.starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        keys, first, which = np.unique(hashes(texts, found, fold=True), return_index=True,
-                                       return_inverse=True)
-        if len(self.place) + len(keys) > CACHE_WORDS:
-            self.clear()
-        listed = keys.tolist()
-        unknown = [i for i, k in enumerate(listed) if k not in self.place]
-        if unknown:
-            at = first[unknown]
-            self._learn([listed[i] for i in unknown],
-                        [raw[a:b].decode() for a, b in
-                         zip(found.starts[at].tolist(), found.ends[at].tolist(), strict=True)])
-        place = np.fromiter(map(self.place.__getitem__, listed), np.int64, len(listed))[which]
+        keys, which = np.unique(hashes(texts, found, fold=True), return_inverse=True)
+        if self.keys.size and self.keys.size + len(keys) > CACHE_WORDS:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.searchsorted(self.keys, keys, side="right") == at)
+        if len(new):
+            shown = np.zeros(len(keys), np.int64)
+            shown[which] = np.arange(len(which))  # any one place of every word
+            begin, end = found.starts[shown[new]].tolist(), found.ends[shown[new]].tolist()
+            self._learn(keys[new], at[new],
+                        [raw[a:b].decode() for a, b in zip(begin, end, strict=True)])
+            at = np.searchsorted(self.keys, keys)
+        place = self.place[at]
+        self.turn += 1
+        self.met[place] = self.turn
         begins = self.begins[place]
-        lengths = self.begins[place + 1] - begins
+        lengths = (self.begins[place + 1] - begins)[which]
+        ids = self.ids[ranges(begins[which], lengths)]
         ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
         totals = np.concatenate(([0], ends))
         words_before = np.searchsorted(found.text, np.arange(len(texts) + 1))
         return ids, np.diff(totals[words_before])

@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from formgrid.llm import chat, hash_tables, language_model, packing, tokens, urls, warc
+from formgrid.llm.words import slices
 
 DOCUMENT = "doc_id long, text string"
 # Made-up texts with marks, contractions, special strings and composed characters.
@@ -22,6 +23,19 @@ ODD = ["a<|endoftext|>b c", "it's 3.5km... don't!!'s x.'s", "é.a «b» c…. d
        " \n ", "a≮ b", "日本語。abc", "a b c\x1cd \x85e", "word " * 9000]
 
 
+class Recorder:
+    """Passes texts on to a tokenizer and keeps them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def __getattr__(self, name):
+        def call(texts, **options):
+            self.texts += texts
+            return getattr(self.tokenizer, name)(texts, **options)
+        return call
+
+
 def test_pieces_hold_the_tokenizers_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
@@ -35,6 +49,25 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(p.length == 4096 for p in own[:-1])
 
 
+def test_common_words_are_tokenized_once_and_new_ones_together(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 1000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = tokens.WordTokenizer(file.read())
+    plain, words.tokenizer = words.tokenizer, Recorder(words.tokenizer)
+    letters = np.array(list("abcdefghij"))
+    for turn in range(20):
+        rare = ["".join(letters[list(map(int, str(n)))]) for n in range(300 * turn, 300 * turn + 300)]
+        # Made-up words; the last text of some turns holds control characters as words.
+        texts = ["Commonest " + " ".join(rare), "", "commonest é.\x01x \x01\x01 \x01." * (turn % 7 == 6)]
+        ids, counts = words.encode(next(slices(pa.array(texts))))
+        expected = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+        assert len(words.place) <= 1000
+        if turn == 5:  # so far no word has held a control character
+            assert len(words.tokenizer.texts) < 100
+    assert sum("ommonest" in text for text in words.tokenizer.texts) == 1
+
+
 @pytest.mark.parametrize("group_size", [50_000, 200])
 def test_packing_is_gapless_and_near_its_bound(spark, group_size):
     lengths = np.random.default_rng(3).integers(1, 101, 700).tolist() + [100] * 20
